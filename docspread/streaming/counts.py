@@ -9,9 +9,11 @@ the current result is, per group, the row of the latest epoch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,6 +22,10 @@ from ..functions.json import get_string
 from ..session import configure, fresh_location
 from ..sources.tables import table_path
 
+# The per-key state function runs in executor Python workers; shipping this
+# module's functions by value means executors need pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Read one table of a folder as a stream of its Parquet files."""
