@@ -227,7 +227,7 @@ class CommunityViews:
 
 def _wide_views(manifest_rows: dict[str, list[tuple[str, str | None]]], client: DocumentSource,
                 event: DocumentSource) -> list[WideView]:
-    ev_rel = event_relation(event)
+    ev_rel = event_relation(event) if event is not None else None
     out = []
     for view, cols in manifest_rows.items():
         columns = [ViewColumn(name, key, quote_ident(name) if key is None else _cell_expr(section, key), section)
