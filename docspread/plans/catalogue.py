@@ -49,16 +49,19 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_document_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of document length, per resource type and event type."""
-    def summary(df: DataFrame, source: str, group: str, text: str) -> DataFrame:
-        q = F.percentile_approx(F.length(text), list(QUANTILES), accuracy)
+    def summary(df: DataFrame, source: str, group: str, text: str, measured: bool = False) -> DataFrame:
+        size = F.col(text) if measured else F.length(text)
+        q = F.percentile_approx(size, list(QUANTILES), accuracy)
         return (df.groupBy(F.col(group).alias("group_value"))
                 .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
                 .select(F.lit(source).alias("source"), "group_value", "n",
                         *[F.col("q")[i].cast("double").alias(f"p{int(p * 100)}") for i, p in enumerate(QUANTILES)]))
 
     res = read_table(spark, base_dir, "hfj_res_ver").where("res_text_vc IS NOT NULL AND res_type IS NOT NULL")
-    ev = E.events(spark, base_dir).where("_type IS NOT NULL")
-    return summary(res, "resource", "res_type", "res_text_vc").unionByName(summary(ev, "event", "_type", "json"))
+    ev = (E.events(spark, base_dir).where("_type IS NOT NULL")
+          .select("id", "_type", F.length("json").alias("json_length")).distinct())
+    return summary(res, "resource", "res_type", "res_text_vc").unionByName(
+        summary(ev, "event", "_type", "json_length", measured=True))
 
 
 def all_views(spark: SparkSession, base_dir: str) -> list:

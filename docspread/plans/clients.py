@@ -108,7 +108,7 @@ def client_event_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     entity's events over several tasks instead of sending them to one.
     """
     ev = events(spark, base_dir).selectExpr(
-        "id", "_type AS event_type", f"{get_string(DOC, ['baseEntityId'])} AS base_entity_id")
+        "id", "_type AS event_type", f"{get_string(DOC, ['baseEntityId'])} AS base_entity_id").distinct()
     clients = current_clients(spark, base_dir).where("date_deleted IS NULL").selectExpr(
         f"{get_string(DOC, ['baseEntityId'])} AS base_entity_id", "id AS client_id",
         f"{get_text(DOC, ['firstName'])} AS first_name", f"{get_text(DOC, ['gender'])} AS gender",

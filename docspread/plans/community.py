@@ -19,7 +19,7 @@ reaches the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
     type; those only count towards ``event_view``.
     """
     configure(spark)
-    rel = spark.sql(event_relation(source))
+    rel = spark.sql(event_relation(replace(source, rows="all")))
     visit = f"_type = {quote_str(CONTACT_VISIT)}"
     sections = [
         D.section_keys("top", key_set(DOC)),
@@ -97,10 +97,12 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
         f"{D.section_keys('attention_f_facts', 'map_keys(_aff)')}, "
         f"{D.section_keys(TASKS_SECTION, 'map_keys(_tasks)')}), {_empty_sections()})",
     ]
-    entries = rel.selectExpr("_type AS event_type", "id", "server_version",
-                             f"explode(concat({', '.join(sections)})) AS e")
+    entries = (rel.selectExpr("_type AS event_type", "id", "server_version",
+                              f"explode(concat({', '.join(sections)})) AS e")
+               .selectExpr("event_type", "id", "server_version", "e.section AS section", "e.key AS key")
+               .distinct())
     aggs = [F.count(F.lit(1)).alias("events")] + list(extra_aggs or [])
-    return entries.groupBy("event_type", F.col("e.section").alias("section"), F.col("e.key").alias("key")).agg(*aggs)
+    return entries.groupBy("event_type", "section", "key").agg(*aggs)
 
 
 def client_catalogue(spark: SparkSession, source: DocumentSource) -> DataFrame:
@@ -280,7 +282,7 @@ def event_type_cells(spark: SparkSession, views: list[WideView], event: Document
         f"concat(coalesce(transform(map_entries({as_object(DOC)}), kv -> {entry.format(s=quote_str('top'))}), array()), "
         f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
     )
-    return keyed_cells(spark, typed, event_relation(event), "id", "_type", entries)
+    return keyed_cells(spark, typed, event_relation(replace(event, rows="all")), "id", "_type", entries).distinct()
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
@@ -351,7 +353,8 @@ def refresh_views(spark: SparkSession, client: DocumentSource, event: DocumentSo
     client_counts = clients.select(F.explode(F.array(
         F.struct(F.lit(CLIENT_VIEW).alias("view"), F.col("n").alias("row_count")),
         F.struct(F.lit(CLIENT_DETAILED_VIEW).alias("view"), F.col("n").alias("row_count")))).alias("c")).select("c.*")
-    typed = spark.sql(f"SELECT _type FROM ({event_relation(event)})").groupBy("_type").agg(F.count(F.lit(1)).alias("n"))
+    typed = (spark.sql(f"SELECT DISTINCT id, _type FROM ({event_relation(replace(event, rows='all'))})")
+             .groupBy("_type").agg(F.count(F.lit(1)).alias("n")))
     event_counts = typed.select(F.explode(F.array(
         F.struct(F.lit(EVENT_VIEW).alias("view"), F.col("n").alias("row_count")),
         F.struct(F.when(F.col("_type").isNotNull(), F.concat(F.lit("event_"), F.col("_type"), F.lit("_view"))).alias("view"),

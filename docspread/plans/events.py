@@ -16,7 +16,7 @@ from ..functions import structure as S
 from ..functions.json import as_array, as_object, get, get_string, get_text, quote_str
 from ..operators import skew
 from ..session import configure
-from ..sources.tables import PARSED, event_source
+from ..sources.tables import PARSED, event_source, raw_event_source
 from . import community as C
 
 DOC = PARSED
@@ -25,15 +25,20 @@ LATE_AFTER_DAYS = 7
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct events with ``_doc``, ``_type`` and the decoded observation and detail maps."""
+    """Every stored event row with ``_doc``, ``_type`` and the decoded observation and detail maps.
+
+    Rows sharing an id are identical copies, so jobs project the few values
+    they need first and drop duplicate tuples afterwards: the shuffle that
+    removes copies then moves those small tuples, never whole documents.
+    """
     configure(spark)
-    return spark.sql(C.event_relation(event_source(base_dir)))
+    return spark.sql(C.event_relation(raw_event_source(base_dir)))
 
 
 def events_of_type(spark: SparkSession, base_dir: str, event_type: str = C.CONTACT_VISIT) -> DataFrame:
     """Events whose top-level ``eventType`` is exactly ``event_type``, with their regular columns and text."""
     return events(spark, base_dir).where(F.col("_type") == F.lit(event_type)).select(
-        "id", "date_deleted", "server_version", "json")
+        "id", "date_deleted", "server_version", "json").distinct()
 
 
 # Keys pulled by ``extract_event_keys`` and their column names.
@@ -46,7 +51,8 @@ EVENT_KEYS = (
 
 def extract_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """One text column per listed top-level key, one row per event."""
-    return events(spark, base_dir).selectExpr("id", *[f"{get_text(DOC, [k])} AS {c}" for k, c in EVENT_KEYS])
+    return events(spark, base_dir).selectExpr(
+        "id", *[f"{get_text(DOC, [k])} AS {c}" for k, c in EVENT_KEYS]).distinct()
 
 
 VISIT_DETAIL_FIELDS = (
@@ -59,7 +65,7 @@ VISIT_DETAIL_FIELDS = (
 def extract_visit_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fixed details fields of every contact visit, as text; other details fields are ignored."""
     return events(spark, base_dir).where(VISIT).selectExpr(
-        "id", *[f"{get_text(DOC, ['details', k])} AS {c}" for k, c in VISIT_DETAIL_FIELDS])
+        "id", *[f"{get_text(DOC, ['details', k])} AS {c}" for k, c in VISIT_DETAIL_FIELDS]).distinct()
 
 
 def decode_visit_embedded_objects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def decode_visit_embedded_objects(spark: SparkSession, base_dir: str) -> DataFra
     for section, column in (("prev_cntcts", "_prev"), ("attention_f_facts", "_aff")):
         parts.append(visits.selectExpr("id", f"{quote_str(section)} AS section", f"explode({column}) AS (key, v)")
                      .selectExpr("id", "section", "key", "CAST(v AS STRING) AS value"))
-    return parts[0].unionByName(parts[1]).where("value IS NOT NULL")
+    return parts[0].unionByName(parts[1]).where("value IS NOT NULL").distinct()
 
 
 def decode_open_test_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,13 +86,14 @@ def decode_open_test_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
              f"'key', named_struct('task', e.task, 'attribute', e.attribute), 'value', e.value)))")
     return (events(spark, base_dir).where(VISIT)
             .selectExpr("id", f"explode({keyed}) AS (k, v)")
-            .selectExpr("id", "k.task AS task", "k.attribute AS attribute", "CAST(v AS STRING) AS value"))
+            .selectExpr("id", "k.task AS task", "k.attribute AS attribute", "CAST(v AS STRING) AS value")
+            .distinct())
 
 
 def explode_event_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ``(id, key, value)`` row per top-level entry of every event document."""
     return (events(spark, base_dir).selectExpr("id", f"explode({as_object(DOC)}) AS (key, v)")
-            .selectExpr("id", "key", "CAST(v AS STRING) AS value"))
+            .selectExpr("id", "key", "CAST(v AS STRING) AS value").distinct())
 
 
 def explode_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,13 +109,14 @@ def explode_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
             f"transform({as_array(get('el', ['values']))}, x -> CAST(x AS STRING)) AS `values`",
             "CAST(el AS STRING) AS element",
         )
+        .distinct()
     )
 
 
 def flatten_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event's observation map ``obs.<field>.<attribute>`` as ``(id, key, value)`` rows."""
     return (events(spark, base_dir).selectExpr("id", "explode(_obs) AS (key, v)")
-            .selectExpr("id", "key", "CAST(v AS STRING) AS value"))
+            .selectExpr("id", "key", "CAST(v AS STRING) AS value").distinct())
 
 
 # ---------------------------------------------------------------- catalogues
@@ -154,11 +162,12 @@ def event_key_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _entity_and_type(df: DataFrame) -> DataFrame:
+    """One small row per distinct event: ids, type, entity, date, provider and submission id."""
     return df.selectExpr("id", "server_version", "_type AS event_type",
                          f"{get_string(DOC, ['baseEntityId'])} AS base_entity_id",
                          f"{get_string(DOC, ['eventDate'])} AS event_date",
                          f"{get_string(DOC, ['providerId'])} AS provider_id",
-                         f"{get_string(DOC, ['formSubmissionId'])} AS form_submission_id")
+                         f"{get_string(DOC, ['formSubmissionId'])} AS form_submission_id").distinct()
 
 
 def entity_event_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,7 +216,7 @@ def contact_visit_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     visits = events(spark, base_dir).where(VISIT).selectExpr(
         "id", f"{get_string(DOC, ['baseEntityId'])} AS base_entity_id",
         f"{get_string(DOC, ['eventDate'])} AS event_date",
-        f"{get_string(DOC, ['details', 'Contact'])} AS contact").where("base_entity_id IS NOT NULL")
+        f"{get_string(DOC, ['details', 'Contact'])} AS contact").where("base_entity_id IS NOT NULL").distinct()
     # An absent date sorts first, as NULL does in ascending order.
     visits = visits.withColumn("_date_order", F.coalesce(F.col("event_date"), F.lit("")))
     visits = visits.withColumn("_has_date", F.col("event_date").isNotNull())
@@ -223,11 +232,12 @@ def obs_value_type_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     values = as_array("try_element_at(m, 'values')")
     items = (
         events(spark, base_dir).where("_type IS NOT NULL")
-        .selectExpr("_type AS event_type", f"explode({S.object_elements(get(DOC, [C.OBS_TITLE]))}) AS m")
-        .selectExpr("event_type", f"CAST(try_element_at(m, {quote_str(C.OBS_ITEM)}) AS STRING) AS field",
-                    f"explode({values}) AS item")
+        .selectExpr("id", "_type AS event_type", f"posexplode({S.object_elements(get(DOC, [C.OBS_TITLE]))}) AS (e, m)")
+        .selectExpr("id", "e", "event_type", f"CAST(try_element_at(m, {quote_str(C.OBS_ITEM)}) AS STRING) AS field",
+                    f"posexplode({values}) AS (i, item)")
         .where("schema_of_variant(item) = 'STRING'")
-        .selectExpr("event_type", "field", "trim(CAST(item AS STRING)) AS v")
+        .selectExpr("id", "e", "i", "event_type", "field", "trim(CAST(item AS STRING)) AS v")
+        .distinct()
     )
     cls = (F.when(F.col("v").rlike(r"^-?[0-9]+$"), "integer")
            .when(F.col("v").rlike(r"^-?[0-9]+\.[0-9]+$"), "decimal")
@@ -253,8 +263,8 @@ def event_key_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event type view and column: rows, rows with a value, and their ratio."""
     views, cells = _type_view_cells(spark, base_dir)
     filled = cells.groupBy("view", "key").agg(F.count(F.lit(1)).alias("filled"))
-    totals = events(spark, base_dir).where("_type IS NOT NULL").groupBy(F.col("_type").alias("event_type")).agg(
-        F.count(F.lit(1)).alias("total"))
+    totals = (events(spark, base_dir).where("_type IS NOT NULL").select("id", F.col("_type").alias("event_type"))
+              .distinct().groupBy("event_type").agg(F.count(F.lit(1)).alias("total")))
     columns = F.broadcast(_view_columns(spark, views))
     return (columns.join(totals, "event_type").join(filled, ["view", "key"], "left")
             .select("view", "key", "total", F.coalesce("filled", F.lit(0)).alias("filled"))

@@ -120,6 +120,11 @@ def event_source(base_dir: str) -> DocumentSource:
                           rows="distinct")
 
 
+def raw_event_source(base_dir: str) -> DocumentSource:
+    """Every stored event row, copies included; jobs drop copies after projecting."""
+    return DocumentSource(parquet_relation(table_path(base_dir, "core_event")), COMMUNITY_REGULAR, "json")
+
+
 def resource_source(base_dir: str) -> DocumentSource:
     """Every stored version of every clinical resource, deleted ones included."""
     return DocumentSource(parquet_relation(table_path(base_dir, "hfj_res_ver")), RESOURCE_REGULAR, "res_text_vc")

@@ -85,7 +85,8 @@ def test_approximations_within_bounds(spark, mid_dir):
         n = exact[(r["event_type"], r["month"])]
         assert (r["entities"] == n) if n < 100 else abs(r["entities"] - n) <= 0.03 * n
     lengths = {}
-    for r in E.events(spark, mid_dir).where("_type IS NOT NULL").select("_type", F.length("json").alias("n")).collect():
+    distinct = E.events(spark, mid_dir).where("_type IS NOT NULL").select("id", "_type", F.length("json").alias("n")).distinct()
+    for r in distinct.collect():
         lengths.setdefault(r["_type"], []).append(r["n"])
     for r in K.approx_document_size_quantiles(spark, mid_dir).where("source = 'event'").collect():
         vals = sorted(lengths[r["group_value"]])
