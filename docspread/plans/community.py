@@ -14,7 +14,7 @@ Sources: ``core_client`` (current row per client id) and ``core_event``
 
 Key discovery reads each table once for all groups and sections; only the
 resulting column manifest, which grows with the number of distinct keys,
-reaches the driver.
+reaches the Spark driver.
 """
 
 from __future__ import annotations

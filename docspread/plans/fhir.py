@@ -31,7 +31,7 @@ from ..sources.tables import (PARSED, RESOURCE_REGULAR, forced_id_frame, parquet
 DOC = PARSED
 TEXT = "res_text_vc"
 REFERENCE_KEY = "referenceString"
-DELETED = "(res_deleted_at IS NOT NULL OR res_encoding = 'DEL')"
+DELETED = "(res_deleted_at IS NOT NULL OR coalesce(res_encoding, '') = 'DEL')"
 
 
 def resources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,6 +49,37 @@ def leaf_map_view_name(res_type: str) -> str:
 
 # ---------------------------------------------------------------- selections
 
+# Plain SQL (over the ``hfj_res_ver`` and ``hfj_forced_id`` tables) stating
+# what the selection jobs below return; the tests run it in
+# DuckDB and compare.
+RESOURCE_VERSIONS_OF_TYPE_SQL = """
+SELECT pid, res_id, res_ver, res_deleted_at, res_text_vc
+FROM hfj_res_ver
+WHERE res_type = 'Patient'
+"""
+
+CURRENT_VERSIONS_SQL = """
+SELECT res_id, res_type, res_ver, pid, res_updated
+FROM (SELECT *, row_number() OVER (PARTITION BY res_id ORDER BY res_ver DESC) AS rn FROM hfj_res_ver) v
+WHERE rn = 1 AND res_deleted_at IS NULL AND coalesce(res_encoding, '') <> 'DEL'
+"""
+
+STATE_AS_OF_SQL = """
+SELECT res_id, res_type, res_ver, pid, res_text_vc
+FROM (SELECT *, row_number() OVER (PARTITION BY res_id ORDER BY res_ver DESC) AS rn
+      FROM hfj_res_ver WHERE res_updated <= TIMESTAMP '2023-01-01 00:00:00') v
+WHERE rn = 1 AND res_deleted_at IS NULL AND coalesce(res_encoding, '') <> 'DEL'
+"""
+
+REFERENCE_STRINGS_SQL = """
+SELECT v.pid,
+       CASE WHEN f.n = 1 THEN v.res_type || '/' || coalesce(f.forced_id, '')
+            ELSE v.res_type || '/' || CAST(v.res_id AS VARCHAR) END AS reference_string
+FROM hfj_res_ver v
+LEFT JOIN (SELECT resource_pid, count(*) AS n, min(forced_id) AS forced_id
+           FROM hfj_forced_id GROUP BY resource_pid) f ON f.resource_pid = v.res_id
+"""
+
 def resource_versions_of_type(spark: SparkSession, base_dir: str, res_type: str = "Patient") -> DataFrame:
     """All stored versions of one resource type, deleted versions included."""
     return read_table(spark, base_dir, "hfj_res_ver").where(F.col("res_type") == F.lit(res_type)).select(

@@ -117,6 +117,22 @@ def form_version_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("submissions"))
 
 
+# Plain SQL stating what ``form_validation_summary`` returns over ``logger_instance``,
+# using DuckDB's JSON functions; the tests run it and compare.
+VALIDATION_SUMMARY_SQL = """
+SELECT xform_id, label, count(*) AS submissions
+FROM (SELECT xform_id,
+             CASE WHEN json_valid(validation_status)
+                   AND json_type(validation_status) = 'OBJECT'
+                   AND json_type(validation_status, '$.uid') = 'VARCHAR'
+                  THEN json_extract_string(validation_status, '$.uid')
+                  ELSE 'unreviewed' END AS label
+      FROM logger_instance
+      WHERE xform_id IS NOT NULL) s
+GROUP BY xform_id, label
+"""
+
+
 def form_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per form, submissions by review outcome (the validation ``uid``), or ``unreviewed``."""
     uid = get_string("try_parse_json(validation_status)", ["uid"])
