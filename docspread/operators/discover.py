@@ -38,10 +38,10 @@ def catalogue(parsed: DataFrame, group_sql: str | None, sections: Sequence[str],
     number of rows holding the key.
     """
     group = group_sql if group_sql is not None else "CAST(NULL AS STRING)"
-    entries = f"explode(concat({', '.join(sections)}))" if len(sections) > 1 else f"explode({sections[0]})"
+    entries = f"explode_outer(concat({', '.join(sections)}))" if len(sections) > 1 else f"explode_outer({sections[0]})"
     df = parsed if where is None else parsed.where(where)
     return (
-        df.selectExpr(f"{group} AS group_value", f"{entries} AS e")
+        df.selectExpr(f"{group} AS group_value", f"{entries} AS e").where("e IS NOT NULL")
         .groupBy("group_value", F.col("e.section").alias("section"), F.col("e.key").alias("key"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -86,7 +86,8 @@ def discover_leaf_paths(parsed: DataFrame, text_col: str, group_sql: str | None
     """
     group = group_sql if group_sql is not None else "CAST(NULL AS STRING)"
     return (
-        parsed.selectExpr(f"{group} AS group_value", f"explode({S.leaves(DOC, text_col)}) AS leaf")
+        parsed.selectExpr(f"{group} AS group_value", f"explode_outer({S.leaves(DOC, text_col)}) AS leaf")
+        .where("leaf IS NOT NULL")
         .groupBy("group_value", F.col("leaf.path").alias("path"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("label", F.array_join("path", "."))

@@ -147,9 +147,9 @@ def keyed_cells(spark: SparkSession, views: Sequence[WideView], relation: str, i
         return spark.createDataFrame([], LONG_SCHEMA.format(id=id_column, id_type=id_type))
     manifest = spark.createDataFrame(rows, schema)
     cells = spark.sql(
-        f"SELECT {group_expr} AS group_value, {quote_ident(id_column)}, explode({entries_sql}) AS e "
+        f"SELECT {group_expr} AS group_value, {quote_ident(id_column)}, explode_outer({entries_sql}) AS e "
         f"FROM ({relation}) src"
-    ).selectExpr("group_value", quote_ident(id_column), "e.section AS section", "e.key AS key",
+    ).where("e IS NOT NULL").selectExpr("group_value", quote_ident(id_column), "e.section AS section", "e.key AS key",
                  "e.value AS value").where("value IS NOT NULL AND group_value IS NOT NULL")
     return (cells.join(F.broadcast(manifest), ["group_value", "section", "key"])
             .select("view", id_column, "key", "value"))

@@ -124,7 +124,7 @@ def client_family_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     family = as_array(get(DOC, ["relationships", "family"]))
     links = clients.selectExpr(
         f"{get_string(DOC, ['baseEntityId'])} AS src",
-        f"explode(transform({family}, x -> CASE WHEN schema_of_variant(x) = 'STRING' THEN CAST(x AS STRING) END)) AS dst",
+        f"explode_outer(transform({family}, x -> CASE WHEN schema_of_variant(x) = 'STRING' THEN CAST(x AS STRING) END)) AS dst",
     ).where("src IS NOT NULL AND dst IS NOT NULL")
     labels = graph.connected_components(spark, nodes, links)
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))

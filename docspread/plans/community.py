@@ -88,7 +88,7 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
     type; those only count towards ``event_view``.
     """
     configure(spark)
-    rel = spark.sql(event_relation(replace(source, rows="all")))
+    rel = spark.sql(event_relation(replace(source, rows="all").spread(spark)))
     visit = f"_type = {quote_str(CONTACT_VISIT)}"
     sections = [
         D.section_keys("top", key_set(DOC)),
@@ -98,7 +98,8 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
         f"{D.section_keys(TASKS_SECTION, 'map_keys(_tasks)')}), {_empty_sections()})",
     ]
     entries = (rel.selectExpr("_type AS event_type", "id", "server_version",
-                              f"explode(concat({', '.join(sections)})) AS e")
+                              f"explode_outer(concat({', '.join(sections)})) AS e")
+               .where("e IS NOT NULL")
                .selectExpr("event_type", "id", "server_version", "e.section AS section", "e.key AS key")
                .distinct())
     aggs = [F.count(F.lit(1)).alias("events")] + list(extra_aggs or [])
@@ -113,7 +114,7 @@ def client_catalogue(spark: SparkSession, source: DocumentSource) -> DataFrame:
         D.section_keys(p, f"map_keys({as_object(get(DOC, [p]))})") for p in CLIENT_PARENTS
     ]
     return (
-        parsed.selectExpr(f"explode(concat({', '.join(sections)})) AS e")
+        parsed.selectExpr(f"explode_outer(concat({', '.join(sections)})) AS e").where("e IS NOT NULL")
         .groupBy(F.col("e.section").alias("section"), F.col("e.key").alias("key"))
         .agg(F.count(F.lit(1)).alias("clients"))
     )
@@ -282,7 +283,8 @@ def event_type_cells(spark: SparkSession, views: list[WideView], event: Document
         f"concat(coalesce(transform(map_entries({as_object(DOC)}), kv -> {entry.format(s=quote_str('top'))}), array()), "
         f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
     )
-    return keyed_cells(spark, typed, event_relation(replace(event, rows="all")), "id", "_type", entries).distinct()
+    relation = event_relation(replace(event, rows="all").spread(spark))
+    return keyed_cells(spark, typed, relation, "id", "_type", entries).distinct()
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
@@ -353,7 +355,7 @@ def refresh_views(spark: SparkSession, client: DocumentSource, event: DocumentSo
     client_counts = clients.select(F.explode(F.array(
         F.struct(F.lit(CLIENT_VIEW).alias("view"), F.col("n").alias("row_count")),
         F.struct(F.lit(CLIENT_DETAILED_VIEW).alias("view"), F.col("n").alias("row_count")))).alias("c")).select("c.*")
-    typed = (spark.sql(f"SELECT DISTINCT id, _type FROM ({event_relation(replace(event, rows='all'))})")
+    typed = (spark.sql(f"SELECT DISTINCT id, _type FROM ({event_relation(replace(event, rows='all').spread(spark))})")
              .groupBy("_type").agg(F.count(F.lit(1)).alias("n")))
     event_counts = typed.select(F.explode(F.array(
         F.struct(F.lit(EVENT_VIEW).alias("view"), F.col("n").alias("row_count")),

@@ -32,7 +32,7 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
     removes copies then moves those small tuples, never whole documents.
     """
     configure(spark)
-    return spark.sql(C.event_relation(raw_event_source(base_dir)))
+    return spark.sql(C.event_relation(raw_event_source(base_dir).spread(spark)))
 
 
 def events_of_type(spark: SparkSession, base_dir: str, event_type: str = C.CONTACT_VISIT) -> DataFrame:
@@ -73,7 +73,7 @@ def decode_visit_embedded_objects(spark: SparkSession, base_dir: str) -> DataFra
     visits = events(spark, base_dir).where(VISIT)
     parts = []
     for section, column in (("prev_cntcts", "_prev"), ("attention_f_facts", "_aff")):
-        parts.append(visits.selectExpr("id", f"{quote_str(section)} AS section", f"explode({column}) AS (key, v)")
+        parts.append(visits.selectExpr("id", f"{quote_str(section)} AS section", f"explode_outer({column}) AS (key, v)")
                      .selectExpr("id", "section", "key", "CAST(v AS STRING) AS value"))
     return parts[0].unionByName(parts[1]).where("value IS NOT NULL").distinct()
 
@@ -85,14 +85,15 @@ def decode_open_test_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed = (f"map_from_entries(transform({entries}, e -> named_struct("
              f"'key', named_struct('task', e.task, 'attribute', e.attribute), 'value', e.value)))")
     return (events(spark, base_dir).where(VISIT)
-            .selectExpr("id", f"explode({keyed}) AS (k, v)")
+            .selectExpr("id", f"explode_outer({keyed}) AS (k, v)").where("k IS NOT NULL")
             .selectExpr("id", "k.task AS task", "k.attribute AS attribute", "CAST(v AS STRING) AS value")
             .distinct())
 
 
 def explode_event_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ``(id, key, value)`` row per top-level entry of every event document."""
-    return (events(spark, base_dir).selectExpr("id", f"explode({as_object(DOC)}) AS (key, v)")
+    return (events(spark, base_dir).selectExpr("id", f"explode_outer({as_object(DOC)}) AS (key, v)")
+            .where("key IS NOT NULL")
             .selectExpr("id", "key", "CAST(v AS STRING) AS value").distinct())
 
 
@@ -101,7 +102,7 @@ def explode_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
     elements = as_array(get(DOC, [C.OBS_TITLE]))
     return (
         events(spark, base_dir)
-        .selectExpr("id", f"posexplode({elements}) AS (pos, el)")
+        .selectExpr("id", f"posexplode_outer({elements}) AS (pos, el)")
         .where(f"{as_object('el')} IS NOT NULL")
         .selectExpr(
             "id", "CAST(pos + 1 AS INT) AS position",
@@ -115,7 +116,7 @@ def explode_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event's observation map ``obs.<field>.<attribute>`` as ``(id, key, value)`` rows."""
-    return (events(spark, base_dir).selectExpr("id", "explode(_obs) AS (key, v)")
+    return (events(spark, base_dir).selectExpr("id", "explode_outer(_obs) AS (key, v)").where("key IS NOT NULL")
             .selectExpr("id", "key", "CAST(v AS STRING) AS value").distinct())
 
 
@@ -232,9 +233,10 @@ def obs_value_type_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     values = as_array("try_element_at(m, 'values')")
     items = (
         events(spark, base_dir).where("_type IS NOT NULL")
-        .selectExpr("id", "_type AS event_type", f"posexplode({S.object_elements(get(DOC, [C.OBS_TITLE]))}) AS (e, m)")
+        .selectExpr("id", "_type AS event_type", f"posexplode_outer({S.object_elements(get(DOC, [C.OBS_TITLE]))}) AS (e, m)")
+        .where("m IS NOT NULL")
         .selectExpr("id", "e", "event_type", f"CAST(try_element_at(m, {quote_str(C.OBS_ITEM)}) AS STRING) AS field",
-                    f"posexplode({values}) AS (i, item)")
+                    f"posexplode_outer({values}) AS (i, item)")
         .where("schema_of_variant(item) = 'STRING'")
         .selectExpr("id", "e", "i", "event_type", "field", "trim(CAST(item AS STRING)) AS v")
         .distinct()

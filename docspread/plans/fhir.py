@@ -36,7 +36,7 @@ DELETED = "(res_deleted_at IS NOT NULL OR coalesce(res_encoding, '') = 'DEL')"
 
 def resources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every resource version with its parsed document ``_doc``."""
-    return resource_source(base_dir).parsed_frame(spark)
+    return resource_source(base_dir).spread(spark).parsed_frame(spark)
 
 
 def json_view_name(res_type: str) -> str:
@@ -139,7 +139,8 @@ def fhir_json_views(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- leaves
 
 def _leaves(df: DataFrame) -> DataFrame:
-    return df.selectExpr("pid", "res_id", "res_ver", "res_type", f"explode({S.leaves(DOC, TEXT)}) AS leaf")
+    return df.selectExpr("pid", "res_id", "res_ver", "res_type",
+                         f"explode_outer({S.leaves(DOC, TEXT)}) AS leaf").where("leaf IS NOT NULL")
 
 
 def flatten_resource_leaves(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,9 +153,9 @@ def path_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaf paths per resource type, one pass: ``(res_type, path, label, versions)``."""
     labels = f"array_distinct(transform({S.leaves(DOC, TEXT)}, l -> array_join(l.path, '.')))"
     rows = resources(spark, base_dir).where("res_type IS NOT NULL")
-    by_path = (rows.selectExpr("res_type", f"explode({S.leaves(DOC, TEXT)}) AS leaf")
+    by_path = (rows.selectExpr("res_type", f"explode_outer({S.leaves(DOC, TEXT)}) AS leaf").where("leaf IS NOT NULL")
                .groupBy("res_type", F.col("leaf.path").alias("path")).agg(F.count(F.lit(1)).alias("rows")))
-    by_label = (rows.selectExpr("res_type", f"explode({labels}) AS label")
+    by_label = (rows.selectExpr("res_type", f"explode_outer({labels}) AS label").where("label IS NOT NULL")
                 .groupBy("res_type", "label").agg(F.count(F.lit(1)).alias("versions")))
     return by_path.withColumn("label", F.array_join("path", ".")).join(by_label, ["res_type", "label"]).select(
         "res_type", "path", "label", "versions")
@@ -164,7 +165,7 @@ def discover_resource_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaf paths per resource type with the number of versions holding each."""
     labels = f"array_distinct(transform({S.leaves(DOC, TEXT)}, l -> array_join(l.path, '.')))"
     return (resources(spark, base_dir).where("res_type IS NOT NULL")
-            .selectExpr("res_type", f"explode({labels}) AS path")
+            .selectExpr("res_type", f"explode_outer({labels}) AS path").where("path IS NOT NULL")
             .groupBy("res_type", "path").agg(F.count(F.lit(1)).alias("versions")))
 
 
@@ -196,7 +197,8 @@ def fhir_leaf_map_views(spark: SparkSession, base_dir: str) -> DataFrame:
     publish_views(spark, views)
     types = [v.group for v in views]
     return (resources(spark, base_dir).where(F.col("res_type").isin(*types))
-            .selectExpr("res_type", "pid", f"explode({_sorted_leaf_map(S.leaves(DOC, TEXT))}) AS (path, v)")
+            .selectExpr("res_type", "pid", f"explode_outer({_sorted_leaf_map(S.leaves(DOC, TEXT))}) AS (path, v)")
+            .where("path IS NOT NULL")
             .selectExpr("concat('z_flattened_', res_type, '_all_versions_view') AS view", "pid", "path",
                         "CAST(v AS STRING) AS value"))
 
@@ -239,7 +241,7 @@ def reference_edges(spark: SparkSession, base_dir: str, rows: DataFrame) -> Data
     of all documents, so both lookups salt those targets.
     """
     found = rows.selectExpr("pid", "res_id AS src_res_id",
-                            f"explode({S.keyed_values(DOC, TEXT)}) AS kv").where("kv.key = 'reference'")
+                            f"explode_outer({S.keyed_values(DOC, TEXT)}) AS kv").where("kv.key = 'reference'")
     refs = (found.selectExpr("pid", "src_res_id", f"{string_value('kv.value')} AS ref")
             .where(F.col("ref").rlike(r"^[^/]+/[^/]+$"))
             .select("pid", "src_res_id", F.split("ref", "/").getItem(0).alias("target_type"),
@@ -406,7 +408,7 @@ def fhir_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     docs = resources(spark, base_dir).where(f"{DOC} IS NOT NULL")
     ranked = skew.rank_within_groups(docs.select("pid", "res_id", "res_ver"), ["res_id"], ["res_ver"], name="seq")
-    leaves = (docs.selectExpr("pid", f"explode({S.leaves(DOC, TEXT)}) AS leaf")
+    leaves = (docs.selectExpr("pid", f"explode_outer({S.leaves(DOC, TEXT)}) AS leaf").where("leaf IS NOT NULL")
               .join(ranked, "pid")
               .selectExpr("res_id", "seq", "leaf.path AS path", "CAST(leaf.value AS STRING) AS value"))
     cur = leaves.select("res_id", "seq", "path", F.col("value").alias("new"), F.lit(True).alias("in_new"))

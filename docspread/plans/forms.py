@@ -29,7 +29,7 @@ def form_view_name(xform_id: int) -> str:
 
 def submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every submission with its parsed answers ``_doc``."""
-    return submission_source(base_dir).parsed_frame(spark)
+    return submission_source(base_dir).spread(spark).parsed_frame(spark)
 
 
 def form_key_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def form_answer_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each form's submissions answering each question (not null, not blank)."""
     subs = submissions(spark, base_dir).where("xform_id IS NOT NULL")
     totals = subs.groupBy("xform_id").agg(F.count(F.lit(1)).alias("total"))
-    entries = subs.selectExpr("xform_id", f"explode({as_object(DOC)}) AS (key, v)")
+    entries = subs.selectExpr("xform_id", f"explode_outer({as_object(DOC)}) AS (key, v)").where("key IS NOT NULL")
     blank = "(schema_of_variant(v) = 'VOID' OR (schema_of_variant(v) = 'STRING' AND trim(CAST(v AS STRING)) = ''))"
     answered = entries.groupBy("xform_id", "key").agg(F.count(F.when(~F.expr(blank), F.lit(1))).alias("answered"))
     return (answered.join(totals, "xform_id")
@@ -100,9 +100,10 @@ def form_answer_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 def form_repeat_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per answer inside each repeated entry of every repeat group."""
     groups = (submissions(spark, base_dir)
-              .selectExpr("id", f"explode({as_object(DOC)}) AS (group, v)")
-              .selectExpr("id", "group", f"posexplode({as_array('v')}) AS (pos, el)"))
-    return (groups.selectExpr("id", "group", "CAST(pos + 1 AS INT) AS position", f"explode({as_object('el')}) AS (key, v)")
+              .selectExpr("id", f"explode_outer({as_object(DOC)}) AS (group, v)").where("group IS NOT NULL")
+              .selectExpr("id", "group", f"posexplode_outer({as_array('v')}) AS (pos, el)").where("pos IS NOT NULL"))
+    return (groups.selectExpr("id", "group", "CAST(pos + 1 AS INT) AS position",
+                              f"explode_outer({as_object('el')}) AS (key, v)").where("key IS NOT NULL")
             .selectExpr("id", "group", "position", "key", "CAST(v AS STRING) AS value")
             .where("value IS NOT NULL"))
 
@@ -111,7 +112,7 @@ def form_version_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which answer keys each form version uses, with first and last submission time."""
     rows = submissions(spark, base_dir).where("xform_id IS NOT NULL").selectExpr(
         "xform_id", f"{get_string(DOC, ['__version__'])} AS version", "date_created",
-        f"explode({key_set(DOC)}) AS key")
+        f"explode_outer({key_set(DOC)}) AS key").where("key IS NOT NULL")
     return rows.groupBy("xform_id", "version", "key").agg(
         F.min("date_created").alias("first_seen"), F.max("date_created").alias("last_seen"),
         F.count(F.lit(1)).alias("submissions"))

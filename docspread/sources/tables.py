@@ -58,10 +58,23 @@ class DocumentSource:
     rows: str = "all"
     key: str | None = None
     version: str | None = None
+    spread_to: int | None = None
 
     def with_relation(self, relation: str) -> DocumentSource:
         return replace(self, relation=relation)
 
+    def spread(self, spark: SparkSession) -> DocumentSource:
+        """Spread the rows over the session's cores when the scan yields fewer splits.
+
+        Parsing and flattening are CPU-bound and run in the scan stage, so an
+        input of one or a few large files would otherwise be processed by as
+        many tasks as it has splits. Inputs that already scan into enough
+        splits are left alone and pay no shuffle.
+        """
+        splits = spark.sql(f"SELECT * FROM {self.relation}").rdd.getNumPartitions()
+        cores = spark.sparkContext.defaultParallelism
+        return replace(self, spread_to=cores) if splits < cores else self
+
     @property
     def columns(self) -> tuple[str, ...]:
         return self.regular + ((self.doc,) if self.doc not in self.regular else ())
@@ -69,7 +82,8 @@ class DocumentSource:
     def rows_sql(self) -> str:
         cols = ", ".join(quote_ident(c) for c in self.columns)
         if self.rows == "all":
-            return f"SELECT {cols} FROM {self.relation}"
+            hint = f"/*+ REPARTITION({self.spread_to}) */ " if self.spread_to else ""
+            return f"SELECT {hint}{cols} FROM {self.relation}"
         if self.rows == "distinct":
             return f"SELECT DISTINCT {cols} FROM {self.relation}"
         if self.rows == "latest":

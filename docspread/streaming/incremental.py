@@ -34,7 +34,7 @@ def event_cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
         f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
     )
     return (spark.sql(C.event_relation(src)).where("_type IS NOT NULL")
-            .selectExpr("_type AS event_type", "id", f"explode({entries}) AS e")
+            .selectExpr("_type AS event_type", "id", f"explode_outer({entries}) AS e").where("e IS NOT NULL")
             .selectExpr("event_type", "id", "e.section AS section", "e.key AS key", "e.value AS value"))
 
 
