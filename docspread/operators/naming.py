@@ -96,3 +96,52 @@ def manifest_by_view(manifest: DataFrame, max_columns: int = 20000) -> dict[str,
     for row in rows:
         out.setdefault(row["view"], []).append((row["column"], row["key"], row["section"]))
     return out
+
+
+def collect_columns(views: DataFrame, entries: DataFrame, regular: Sequence[str], order: Sequence[str],
+                    max_columns: int = 20000, extra: Sequence[str] = ()) -> dict[str, list[tuple]]:
+    """The same manifest as ``column_manifest``, named on the driver from one collect.
+
+    ``entries`` holds ``view, key, name, section`` and the ``order`` columns.
+    View and entry rows grow with the number of distinct keys, not with the
+    data, and are size-checked before they are collected; naming them in
+    Python spares the window shuffles that tiny inputs do not need.
+    Returns ``{view: [(column, key, section, *extra), ...]}`` in position order.
+    """
+    fields = list(dict.fromkeys(["key", "name", "section", *order, *extra]))
+    marks = views.select("view", F.lit(True).alias("_view_only"))
+    rows_df = entries.select("view", *fields, F.lit(False).alias("_view_only"))
+    rows = marks.unionByName(rows_df, allowMissingColumns=True).limit(max_columns + 1).collect()
+    if len(rows) > max_columns:
+        raise ValueError(f"views would have over {max_columns} columns in total; "
+                         "use the long-form operators instead")
+    by_view: dict[str, list] = {}
+    for r in rows:
+        items = by_view.setdefault(r["view"], [])
+        if not r["_view_only"]:
+            items.append(r)
+    return assign_columns(by_view, regular, order, extra)
+
+
+def assign_columns(by_view: dict[str, list], regular: Sequence[str], order: Sequence[str],
+                   extra: Sequence[str] = ()) -> dict[str, list[tuple]]:
+    """Order each view's entries (mappings with ``key``, ``name``, ``section``) and name its columns."""
+    out = {}
+    for view in sorted(by_view):
+        items = sorted(by_view[view], key=lambda r: tuple(r[c] for c in order))
+        names = dedupe_names(list(regular) + [r["name"] for r in items])
+        cols = [(n, None, None, *[None for _ in extra]) for n in names[: len(regular)]]
+        cols += [(n, r["key"], r["section"], *[r[c] for c in extra]) for n, r in zip(names[len(regular):], items)]
+        out[view] = cols
+    return out
+
+
+def dedupe_names(names: Sequence[str]) -> list[str]:
+    """A name equal, ignoring case, to an earlier one gets ``_2``, ``_3`` ... in order."""
+    seen: dict[str, int] = {}
+    out = []
+    for n in names:
+        k = n.lower()
+        seen[k] = seen.get(k, 0) + 1
+        out.append(n if seen[k] == 1 else f"{n}_{seen[k]}")
+    return out

@@ -28,7 +28,7 @@ from ..functions import structure as S
 from ..functions.json import as_object, get, get_string, get_text, key_set, quote_ident, quote_str
 from ..operators import discover as D
 from ..operators import naming as N
-from ..operators.views import ViewColumn, WideView, keyed_cells, long_form, publish_views
+from ..operators.views import ViewColumn, WideView, keyed_cells, long_form, manifest_frame, publish_views
 from ..session import configure
 from ..sources.tables import COMMUNITY_REGULAR, PARSED, DocumentSource, client_source, event_source
 
@@ -55,11 +55,12 @@ def event_type_view_name(event_type: str) -> str:
     return f"event_{event_type}_view"
 
 
-def event_relation(source: DocumentSource) -> str:
+def event_relation(source: DocumentSource, maps: tuple[str, ...] = ("obs", "visit")) -> str:
     """Parsed events plus their type, observation map and decoded visit details.
 
-    Columns a query does not use are pruned by the optimizer, so each view
-    only pays for the maps it reads; each map is built once per row.
+    ``maps`` picks the derived maps to include (``obs``: ``_obs``;
+    ``visit``: ``_prev``, ``_aff`` and ``_tasks``); each is built once per
+    row, and leaving out the ones a view never reads keeps its SQL short.
     """
     def details(field: str) -> str:
         return get(DOC, ["details", field])
@@ -67,12 +68,12 @@ def event_relation(source: DocumentSource) -> str:
     prev = S.embedded_object(details(EMBEDDED_OBJECTS[0][1]))
     aff = S.embedded_object(details(EMBEDDED_OBJECTS[1][1]))
     tasks = S.named_map(S.embedded_object_list(details(TASKS_FIELD)), TASK_NAME_KEY, TASKS_SECTION)
-    return (
-        f"SELECT p.*, {get_string(DOC, ['eventType'])} AS _type, "
-        f"{S.keyed_map(get(DOC, [OBS_TITLE]), OBS_TITLE, OBS_ITEM)} AS _obs, "
-        f"{prev} AS _prev, {aff} AS _aff, {tasks} AS _tasks "
-        f"FROM ({source.parsed_sql()}) p"
-    )
+    derived = [f"{get_string(DOC, ['eventType'])} AS _type"]
+    if "obs" in maps:
+        derived.append(f"{S.keyed_map(get(DOC, [OBS_TITLE]), OBS_TITLE, OBS_ITEM)} AS _obs")
+    if "visit" in maps:
+        derived += [f"{prev} AS _prev", f"{aff} AS _aff", f"{tasks} AS _tasks"]
+    return f"SELECT p.*, {', '.join(derived)} FROM ({source.parsed_sql()}) p"
 
 
 def _empty_sections() -> str:
@@ -133,15 +134,23 @@ def _rank(section: F.Column) -> F.Column:
     return expr
 
 
-def _manifest(views: DataFrame, entries: DataFrame) -> DataFrame:
-    """entries: ``view, section, key`` (key = the column label)."""
+def _named(entries: DataFrame) -> DataFrame:
+    """entries: ``view, section, key`` (key = the column label), plus ``name`` and ``rank``."""
     named = entries.withColumn("name", N.prefix_reserved(F.col("key"), F.col("key"), COMMUNITY_REGULAR))
-    named = named.withColumn("rank", _rank(F.col("section")))
-    return N.column_manifest(views, named, COMMUNITY_REGULAR, [F.col("rank"), F.col("key")])
+    return named.withColumn("rank", _rank(F.col("section")))
+
+
+def _manifest(views: DataFrame, entries: DataFrame) -> DataFrame:
+    return N.column_manifest(views, _named(entries), COMMUNITY_REGULAR, [F.col("rank"), F.col("key")])
 
 
 def client_manifests(clients: DataFrame) -> DataFrame:
     """Manifests of ``client_view`` and ``client_detailed_view`` from the client catalogue."""
+    return _manifest(*client_entries(clients))
+
+
+def client_entries(clients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(views, entries)`` of the two client views from the client catalogue."""
     keys = clients.select("section", "key")
     flat = keys.where("section = 'top'").select(F.lit(CLIENT_VIEW).alias("view"), "section", "key")
     nested_top = keys.where(f"section = 'top' AND key NOT IN ({', '.join(quote_str(p) for p in CLIENT_PARENTS)})")
@@ -150,11 +159,16 @@ def client_manifests(clients: DataFrame) -> DataFrame:
     nested = nested_top.unionByName(nested_sub).select(F.lit(CLIENT_DETAILED_VIEW).alias("view"), "section", "key")
     entries = flat.unionByName(nested)
     views = keys.limit(1).select(F.explode(F.array(F.lit(CLIENT_VIEW), F.lit(CLIENT_DETAILED_VIEW))).alias("view"))
-    return _manifest(views, entries)
+    return views, entries
 
 
 def event_manifests(events: DataFrame, include: tuple[str, ...] = ("flat", "types", "visit")) -> DataFrame:
     """Manifests of ``event_view``, every event type view and the contact visit view."""
+    return _manifest(*event_entries(events, include))
+
+
+def event_entries(events: DataFrame, include: tuple[str, ...] = ("flat", "types", "visit")) -> tuple[DataFrame, DataFrame]:
+    """``(views, entries)`` of the event views from the event catalogue."""
     parts = []
     views = []
     if "flat" in include:
@@ -189,7 +203,7 @@ def event_manifests(events: DataFrame, include: tuple[str, ...] = ("flat", "type
     all_views = views[0]
     for v in views[1:]:
         all_views = all_views.unionByName(v)
-    return _manifest(all_views, entries)
+    return all_views, entries
 
 
 # ---------------------------------------------------------------- views
@@ -230,7 +244,8 @@ class CommunityViews:
 
 def _wide_views(manifest_rows: dict[str, list[tuple[str, str | None]]], client: DocumentSource,
                 event: DocumentSource) -> list[WideView]:
-    ev_rel = event_relation(event) if event is not None else None
+    type_rel = event_relation(event, ("obs",)) if event is not None else None
+    visit_rel = event_relation(event, ("visit",)) if event is not None else None
     out = []
     for view, cols in manifest_rows.items():
         columns = [ViewColumn(name, key, quote_ident(name) if key is None else _cell_expr(section, key), section)
@@ -240,11 +255,11 @@ def _wide_views(manifest_rows: dict[str, list[tuple[str, str | None]]], client:
         elif view == EVENT_VIEW:
             out.append(WideView(view, event.parsed_sql(), columns, "id"))
         elif view == CONTACT_VIEW:
-            out.append(WideView(view, ev_rel, columns, "id", where=f"_type = {quote_str(CONTACT_VISIT)}",
+            out.append(WideView(view, visit_rel, columns, "id", where=f"_type = {quote_str(CONTACT_VISIT)}",
                                 group=CONTACT_VISIT))
         else:
             event_type = view[len("event_"):-len("_view")]
-            out.append(WideView(view, ev_rel, columns, "id", where=f"_type = {quote_str(event_type)}",
+            out.append(WideView(view, type_rel, columns, "id", where=f"_type = {quote_str(event_type)}",
                                 group=event_type))
     return out
 
@@ -253,20 +268,67 @@ def build_views(spark: SparkSession, client: DocumentSource | None, event: Docum
                 include: tuple[str, ...] = ("client", "nested", "flat", "types", "visit")) -> CommunityViews:
     """Discover keys (one pass per table) and build the requested views without publishing them."""
     configure(spark)
-    manifests = []
+    by_view: dict[str, list] = {}
     if client is not None and ({"client", "nested"} & set(include)):
-        m = client_manifests(client_catalogue(spark, client))
-        wanted = [v for flag, v in (("client", CLIENT_VIEW), ("nested", CLIENT_DETAILED_VIEW)) if flag in include]
-        manifests.append(m.where(F.col("view").isin(*wanted)))
+        keys = _collect(client_catalogue(spark, client).select("section", "key"))
+        for view, items in _client_view_entries(keys).items():
+            if (view == CLIENT_VIEW and "client" in include) or (view == CLIENT_DETAILED_VIEW and "nested" in include):
+                by_view[view] = items
     if event is not None and ({"flat", "types", "visit"} & set(include)):
-        ev_include = tuple(x for x in include if x in ("flat", "types", "visit"))
-        manifests.append(event_manifests(event_catalogue(spark, event), ev_include))
-    manifest = manifests[0]
-    for m in manifests[1:]:
-        manifest = manifest.unionByName(m)
-    rows = N.manifest_by_view(manifest)
-    views = _wide_views(rows, client, event)
-    return CommunityViews(client, event, views, manifest)
+        keys = _collect(event_catalogue(spark, event).select("event_type", "section", "key"))
+        by_view.update(_event_view_entries(keys, include))
+    rows = N.assign_columns(by_view, COMMUNITY_REGULAR, ["rank", "key"])
+    built = _wide_views(rows, client, event)
+    return CommunityViews(client, event, built, manifest_frame(spark, built))
+
+
+def _collect(catalogue: DataFrame, max_keys: int = 20000) -> list:
+    """Collect a key catalogue, which grows with the number of distinct keys; its size is checked first."""
+    rows = catalogue.limit(max_keys + 1).collect()
+    if len(rows) > max_keys:
+        raise ValueError(f"over {max_keys} distinct keys; use the long-form operators instead")
+    return rows
+
+
+def _entry(section: str, key: str) -> dict:
+    name = f"json.{key}" if key in COMMUNITY_REGULAR else key
+    return {"section": section, "key": key, "name": name, "rank": _SECTION_RANK[section]}
+
+
+def _client_view_entries(keys: list) -> dict[str, list[dict]]:
+    """The entries ``client_entries`` defines, from collected ``(section, key)`` rows."""
+    if not keys:
+        return {}
+    flat = [_entry("top", r["key"]) for r in keys if r["section"] == "top"]
+    nested = [_entry("top", r["key"]) for r in keys if r["section"] == "top" and r["key"] not in CLIENT_PARENTS]
+    nested += [_entry(r["section"], f"{r['section']}.{r['key']}") for r in keys if r["section"] in CLIENT_PARENTS]
+    return {CLIENT_VIEW: flat, CLIENT_DETAILED_VIEW: nested}
+
+
+def _event_view_entries(keys: list, include: tuple[str, ...]) -> dict[str, list[dict]]:
+    """The entries ``event_entries`` defines, from collected ``(event_type, section, key)`` rows."""
+    out: dict[str, list[dict]] = {}
+    if "flat" in include:
+        top = sorted({r["key"] for r in keys if r["section"] == "top"})
+        if top:
+            out[EVENT_VIEW] = [_entry("top", k) for k in top]
+    typed = [r for r in keys if r["event_type"] is not None]
+    if "types" in include:
+        with_obs = {r["event_type"] for r in typed if r["section"] == "obs"}
+        for r in typed:
+            items = out.setdefault(event_type_view_name(r["event_type"]), [])
+            if r["section"] == "obs" or (r["section"] == "top" and not (r["key"] == "obs" and r["event_type"] in with_obs)):
+                items.append(_entry(r["section"], r["key"]))
+    if "visit" in include:
+        visit = [r for r in typed if r["event_type"] == CONTACT_VISIT]
+        if visit:
+            items = [_entry("top", r["key"]) for r in visit if r["section"] == "top" and r["key"] != "details"]
+            items += [_entry("details", k) for k in DETAIL_TEXT_FIELDS]
+            items += [_entry(r["section"], f"{r['section']}.{r['key']}") for r in visit
+                      if r["section"] in ("prev_cntcts", "attention_f_facts")]
+            items += [_entry(r["section"], r["key"]) for r in visit if r["section"] == TASKS_SECTION]
+            out[CONTACT_VIEW] = items
+    return out
 
 
 def publish_community_views(spark: SparkSession, built: CommunityViews, persistent: bool = False,
@@ -283,7 +345,7 @@ def event_type_cells(spark: SparkSession, views: list[WideView], event: Document
         f"concat(coalesce(transform(map_entries({as_object(DOC)}), kv -> {entry.format(s=quote_str('top'))}), array()), "
         f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
     )
-    relation = event_relation(replace(event, rows="all").spread(spark))
+    relation = event_relation(replace(event, rows="all").spread(spark), ("obs",))
     return keyed_cells(spark, typed, relation, "id", "_type", entries).distinct()
 
 
@@ -355,7 +417,7 @@ def refresh_views(spark: SparkSession, client: DocumentSource, event: DocumentSo
     client_counts = clients.select(F.explode(F.array(
         F.struct(F.lit(CLIENT_VIEW).alias("view"), F.col("n").alias("row_count")),
         F.struct(F.lit(CLIENT_DETAILED_VIEW).alias("view"), F.col("n").alias("row_count")))).alias("c")).select("c.*")
-    typed = (spark.sql(f"SELECT DISTINCT id, _type FROM ({event_relation(replace(event, rows='all').spread(spark))})")
+    typed = (spark.sql(f"SELECT DISTINCT id, _type FROM ({event_relation(replace(event, rows='all').spread(spark), ())})")
              .groupBy("_type").agg(F.count(F.lit(1)).alias("n")))
     event_counts = typed.select(F.explode(F.array(
         F.struct(F.lit(EVENT_VIEW).alias("view"), F.col("n").alias("row_count")),

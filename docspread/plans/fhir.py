@@ -151,14 +151,10 @@ def flatten_resource_leaves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def path_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaf paths per resource type, one pass: ``(res_type, path, label, versions)``."""
-    labels = f"array_distinct(transform({S.leaves(DOC, TEXT)}, l -> array_join(l.path, '.')))"
     rows = resources(spark, base_dir).where("res_type IS NOT NULL")
     by_path = (rows.selectExpr("res_type", f"explode_outer({S.leaves(DOC, TEXT)}) AS leaf").where("leaf IS NOT NULL")
-               .groupBy("res_type", F.col("leaf.path").alias("path")).agg(F.count(F.lit(1)).alias("rows")))
-    by_label = (rows.selectExpr("res_type", f"explode_outer({labels}) AS label").where("label IS NOT NULL")
-                .groupBy("res_type", "label").agg(F.count(F.lit(1)).alias("versions")))
-    return by_path.withColumn("label", F.array_join("path", ".")).join(by_label, ["res_type", "label"]).select(
-        "res_type", "path", "label", "versions")
+               .groupBy("res_type", F.col("leaf.path").alias("path")).agg(F.count(F.lit(1)).alias("versions")))
+    return by_path.select("res_type", "path", F.array_join("path", ".").alias("label"), "versions")
 
 
 def discover_resource_paths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,6 +285,14 @@ def fhir_patient_compartment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deep_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered columns of every deep view: ``(view, position, column, key, section, path)``."""
+    views, entries = deep_entries(spark, base_dir)
+    manifest = N.column_manifest(views, entries, RESOURCE_REGULAR, [F.col("rank"), F.col("key"), F.col("path")])
+    with_paths = entries.select("view", "key", "section", "path", "rank")
+    return manifest.join(with_paths, ["view", "key", "section"], "left")
+
+
+def deep_entries(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(views, entries)``: one deep view per type with documents, its reference and leaf path columns."""
     paths = path_catalogue(spark, base_dir)
     types = resource_types(spark, base_dir)
     views = types.select(F.concat("res_type", F.lit("_all_versions_view")).alias("view"), "res_type")
@@ -300,10 +304,7 @@ def deep_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     entries = (ref.unionByName(leaf)
                .withColumn("view", F.concat("res_type", F.lit("_all_versions_view")))
                .withColumn("name", F.col("key")))
-    manifest = N.column_manifest(views.select("view"), entries, RESOURCE_REGULAR,
-                                 [F.col("rank"), F.col("key"), F.col("path")])
-    with_paths = entries.select("view", "key", "section", "path", "rank")
-    return manifest.join(with_paths, ["view", "key", "section"], "left")
+    return views.select("view"), entries
 
 
 def fhir_deep_view_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,24 +315,20 @@ def fhir_deep_view_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def deep_views(spark: SparkSession, base_dir: str) -> list[WideView]:
     """Build (without publishing) one deep view per resource type that has documents."""
     configure(spark)
-    rows = deep_manifest(spark, base_dir).limit(20001).collect()
-    if len(rows) > 20000:
-        raise ValueError("deep views would have over 20000 columns in total")
-    by_view: dict[str, list] = {}
-    for r in sorted(rows, key=lambda r: (r["view"], r["position"])):
-        by_view.setdefault(r["view"], []).append(r)
+    by_view = N.collect_columns(*deep_entries(spark, base_dir), RESOURCE_REGULAR, ["rank", "key", "path"],
+                                extra=["path"])
     relation = deep_relation(spark, base_dir)
     out = []
     for view, cols in by_view.items():
         t = view[: -len("_all_versions_view")]
         columns = []
-        for r in cols:
-            if r["key"] is None:
-                columns.append(ViewColumn(r["column"], None, quote_ident(r["column"])))
-            elif r["section"] == "ref":
-                columns.append(ViewColumn(r["column"], r["key"], "_reference", "ref"))
+        for name, key, section, path in cols:
+            if key is None:
+                columns.append(ViewColumn(name, None, quote_ident(name)))
+            elif section == "ref":
+                columns.append(ViewColumn(name, key, "_reference", "ref"))
             else:
-                columns.append(ViewColumn(r["column"], r["key"], get_text(DOC, list(r["path"])), "path"))
+                columns.append(ViewColumn(name, key, get_text(DOC, list(path)), "path"))
         out.append(WideView(view, relation, columns, "pid", where=f"res_type = {quote_str(t)}", group=t))
     return out
 

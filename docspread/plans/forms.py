@@ -48,13 +48,19 @@ def form_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def form_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered columns of every form view: ``(view, position, column, key, section)``."""
+    forms, entries = form_entries(spark, base_dir)
+    return N.column_manifest(forms, entries, SUBMISSION_REGULAR, [F.col("name"), F.col("key")])
+
+
+def form_entries(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(views, entries)``: every form view, and each answer key with its new name."""
     keys = form_key_catalogue(spark, base_dir).select("xform_id", "key")
     named = N.prefix_reserved_keys(N.shorten_keys(keys), SUBMISSION_REGULAR)
     view = F.concat(F.lit("logger_instance_xform_id_"), F.col("xform_id").cast("string"), F.lit("_view"))
     entries = named.select(view.alias("view"), "key", "name", F.lit("top").alias("section"))
     forms = (read_table(spark, base_dir, "logger_instance").where("xform_id IS NOT NULL")
              .select(view.alias("view")).distinct())
-    return N.column_manifest(forms, entries, SUBMISSION_REGULAR, [F.col("name"), F.col("key")])
+    return forms, entries
 
 
 def form_view_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def form_views_built(spark: SparkSession, base_dir: str) -> list[WideView]:
     """Build (without publishing) one view per form."""
     configure(spark)
     src = submission_source(base_dir)
-    rows = N.manifest_by_view(form_manifest(spark, base_dir))
+    rows = N.collect_columns(*form_entries(spark, base_dir), SUBMISSION_REGULAR, ["name", "key"])
     out = []
     for view, cols in rows.items():
         xform_id = int(view[len("logger_instance_xform_id_"):-len("_view")])

@@ -116,3 +116,15 @@ def test_catalogue_covers_view_keys(spark, odd_dir):
     view_keys = {r["key"] for r in manifest.where("view = 'event_view'").collect()}
     assert view_keys <= event_keys | {r["key"] for r in E.explode_event_documents(spark, odd_dir).collect()}
     assert cat.count() == cat.distinct().count()
+
+
+def test_driver_naming_matches_spark_manifest(spark, odd_dir):
+    from docspread.plans import fhir as R
+    from docspread.plans import forms as FM
+    built = C.build_views(spark, C.client_source(odd_dir), event_source(odd_dir))
+    want = {(r["view"], r["position"], r["column"], r["key"]) for r in C.community_view_manifest(spark, odd_dir).collect()}
+    assert {m for v in built.views for m in v.manifest()} == want
+    want = {(r["view"], r["position"], r["column"], r["key"]) for r in FM.form_view_manifest(spark, odd_dir).collect()}
+    assert {m for v in FM.form_views_built(spark, odd_dir) for m in v.manifest()} == want
+    want = {(r["view"], r["position"], r["column"], r["key"]) for r in R.fhir_deep_view_manifest(spark, odd_dir).collect()}
+    assert {m for v in R.deep_views(spark, odd_dir) for m in v.manifest()} == want
