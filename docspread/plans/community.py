@@ -392,12 +392,8 @@ def event_type_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def community_view_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered columns of every client and event view: ``(view, position, column, key)``."""
-    configure(spark)
-    client = client_source(base_dir)
-    event = event_source(base_dir)
-    manifest = client_manifests(client_catalogue(spark, client)).unionByName(
-        event_manifests(event_catalogue(spark, event)))
-    return manifest.select(*N.MANIFEST_COLUMNS)
+    built = build_views(spark, client_source(base_dir), event_source(base_dir))
+    return built.manifest
 
 
 def refresh_views(spark: SparkSession, client: DocumentSource, event: DocumentSource,

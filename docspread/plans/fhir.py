@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ..functions import structure as S
 from ..functions.json import as_text, get_text, is_single_object, quote_ident, quote_str, string_value
 from ..operators import graph, naming as N, skew
-from ..operators.views import ViewColumn, WideView, catalog_name, keyed_cells, publish_view, publish_views
+from ..operators.views import (ViewColumn, WideView, catalog_name, keyed_cells, manifest_frame, publish_view,
+                               publish_views)
 from ..session import configure, fresh_location
 from ..sources.tables import (PARSED, RESOURCE_REGULAR, forced_id_frame, parquet_relation, read_table,
                              resource_source, table_path)
@@ -309,7 +310,7 @@ def deep_entries(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 
 def fhir_deep_view_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered column list of every deep resource view."""
-    return deep_manifest(spark, base_dir).select(*N.MANIFEST_COLUMNS)
+    return manifest_frame(spark, deep_views(spark, base_dir))
 
 
 def deep_views(spark: SparkSession, base_dir: str) -> list[WideView]:

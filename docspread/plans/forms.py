@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.json import as_array, as_object, get_string, get_text, is_single_object, key_set
 from ..operators import discover as D
 from ..operators import naming as N
-from ..operators.views import ViewColumn, WideView, keyed_cells, publish_views, quote_ident
+from ..operators.views import ViewColumn, WideView, keyed_cells, manifest_frame, publish_views, quote_ident
 from ..session import configure, fresh_location
 from ..sources.tables import PARSED, SUBMISSION_REGULAR, read_table, submission_source
 
@@ -65,7 +65,7 @@ def form_entries(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 
 def form_view_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered column list, with renamed columns, of every survey form view."""
-    return form_manifest(spark, base_dir).select(*N.MANIFEST_COLUMNS)
+    return manifest_frame(spark, form_views_built(spark, base_dir))
 
 
 def form_views_built(spark: SparkSession, base_dir: str) -> list[WideView]:

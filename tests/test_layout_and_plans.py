@@ -119,12 +119,16 @@ def test_catalogue_covers_view_keys(spark, odd_dir):
 
 
 def test_driver_naming_matches_spark_manifest(spark, odd_dir):
+    from docspread.operators import naming as N
     from docspread.plans import fhir as R
     from docspread.plans import forms as FM
-    built = C.build_views(spark, C.client_source(odd_dir), event_source(odd_dir))
-    want = {(r["view"], r["position"], r["column"], r["key"]) for r in C.community_view_manifest(spark, odd_dir).collect()}
-    assert {m for v in built.views for m in v.manifest()} == want
-    want = {(r["view"], r["position"], r["column"], r["key"]) for r in FM.form_view_manifest(spark, odd_dir).collect()}
-    assert {m for v in FM.form_views_built(spark, odd_dir) for m in v.manifest()} == want
-    want = {(r["view"], r["position"], r["column"], r["key"]) for r in R.fhir_deep_view_manifest(spark, odd_dir).collect()}
-    assert {m for v in R.deep_views(spark, odd_dir) for m in v.manifest()} == want
+
+    def spark_rows(df):
+        return {(r["view"], r["position"], r["column"], r["key"]) for r in df.select(*N.MANIFEST_COLUMNS).collect()}
+
+    client = C.client_catalogue(spark, C.client_source(odd_dir))
+    events = C.event_catalogue(spark, event_source(odd_dir))
+    want = spark_rows(C.client_manifests(client).unionByName(C.event_manifests(events)))
+    assert spark_rows(C.community_view_manifest(spark, odd_dir)) == want
+    assert spark_rows(FM.form_view_manifest(spark, odd_dir)) == spark_rows(FM.form_manifest(spark, odd_dir))
+    assert spark_rows(R.fhir_deep_view_manifest(spark, odd_dir)) == spark_rows(R.deep_manifest(spark, odd_dir))
