@@ -21,17 +21,21 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     their endpoints count as nodes too. Each round takes, for every node, the
     least label among itself and its neighbours, then jumps each label to
     its own label, which halves the remaining distance; it stops when no
-    label changes.
+    label changes. Rounds combine frames with joins rather than unions.
     """
     ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where("src IS NOT NULL AND dst IS NOT NULL AND src != dst").distinct().checkpoint()
-    every = (nodes.select("node").unionByName(both.select(F.col("src").alias("node")))
-             .where("node IS NOT NULL").distinct())
+    # Inputs are written once before they meet in unions: every round reads
+    # them, and the written copies carry no derived constraints to rewrite.
+    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL AND src != dst").checkpoint()
+    listed = nodes.select("node").where("node IS NOT NULL").checkpoint()
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    every = listed.distinct().join(both.select(F.col("src").alias("node")).distinct(), "node", "full_outer")
     labels = every.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        least = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        offered = (both.join(labels, both.src == labels.node)
+                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
+        least = labels.join(offered, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
         jumped = (least.alias("a").join(least.alias("b"), F.col("a.label") == F.col("b.node"), "left")
                   .select(F.col("a.node").alias("node"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))

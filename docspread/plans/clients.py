@@ -24,6 +24,11 @@ def current_clients(spark: SparkSession, base_dir: str) -> DataFrame:
     return client_source(base_dir).parsed_frame(spark)
 
 
+def current_values(spark: SparkSession, base_dir: str, exprs: list[tuple[str, str]]) -> DataFrame:
+    """Named values of the latest row of every client id; only these values are shuffled."""
+    return client_source(base_dir).values_frame(spark, exprs)
+
+
 def _current_state(rows: DataFrame) -> DataFrame:
     """Latest row per id of a client feed, with the promoted entity id."""
     latest = rows.groupBy("id").agg(F.max_by(F.struct("id", "date_deleted", "server_version", "json"),
@@ -86,15 +91,14 @@ CLIENT_SUB_KEYS = (
 
 def extract_client_sub_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Given identifier and attribute keys of current clients as text columns."""
-    return current_clients(spark, base_dir).selectExpr(
-        "id", *[f"{get_text(DOC, [p, k])} AS {c}" for p, k, c in CLIENT_SUB_KEYS])
+    return current_values(spark, base_dir, [("id", "id")] + [(c, get_text(DOC, [p, k])) for p, k, c in CLIENT_SUB_KEYS])
 
 
 def client_duplicate_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base entity ids held by several current client rows, ranked by server version then id."""
-    rows = current_clients(spark, base_dir).selectExpr(
-        f"{get_string(DOC, ['baseEntityId'])} AS base_entity_id", "id", "server_version").where(
-        "base_entity_id IS NOT NULL")
+    rows = current_values(spark, base_dir, [
+        ("base_entity_id", get_string(DOC, ["baseEntityId"])), ("id", "id"), ("server_version", "server_version"),
+    ]).where("base_entity_id IS NOT NULL")
     shared = rows.groupBy("base_entity_id").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("base_entity_id")
     dup = rows.join(shared, "base_entity_id")
     ranked = skew.rank_within_groups(dup, ["base_entity_id"], ["server_version", "id"], name="rank")
@@ -109,23 +113,24 @@ def client_event_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ev = events(spark, base_dir).selectExpr(
         "id", "_type AS event_type", f"{get_string(DOC, ['baseEntityId'])} AS base_entity_id").distinct()
-    clients = current_clients(spark, base_dir).where("date_deleted IS NULL").selectExpr(
-        f"{get_string(DOC, ['baseEntityId'])} AS base_entity_id", "id AS client_id",
-        f"{get_text(DOC, ['firstName'])} AS first_name", f"{get_text(DOC, ['gender'])} AS gender",
-        f"{get_text(DOC, ['birthdate'])} AS birthdate").where("base_entity_id IS NOT NULL")
+    clients = current_values(spark, base_dir, [
+        ("base_entity_id", get_string(DOC, ["baseEntityId"])), ("client_id", "id"),
+        ("first_name", get_text(DOC, ["firstName"])), ("gender", get_text(DOC, ["gender"])),
+        ("birthdate", get_text(DOC, ["birthdate"])), ("deleted", "date_deleted IS NOT NULL"),
+    ]).where("base_entity_id IS NOT NULL AND NOT deleted").drop("deleted")
     joined = skew.salted_left_join(ev, clients, "base_entity_id", salt_of=["id"])
     return joined.select("id", "event_type", "client_id", "first_name", "gender", "birthdate")
 
 
 def client_family_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected family groups over ``relationships.family`` links, named by their least entity id."""
-    clients = current_clients(spark, base_dir)
-    nodes = clients.selectExpr(f"{get_string(DOC, ['baseEntityId'])} AS node").where("node IS NOT NULL")
     family = as_array(get(DOC, ["relationships", "family"]))
-    links = clients.selectExpr(
-        f"{get_string(DOC, ['baseEntityId'])} AS src",
-        f"explode_outer(transform({family}, x -> CASE WHEN schema_of_variant(x) = 'STRING' THEN CAST(x AS STRING) END)) AS dst",
-    ).where("src IS NOT NULL AND dst IS NOT NULL")
+    nodes = current_values(spark, base_dir, [("node", get_string(DOC, ["baseEntityId"]))]).where("node IS NOT NULL")
+    linked = current_values(spark, base_dir, [
+        ("src", get_string(DOC, ["baseEntityId"])),
+        ("family", f"transform({family}, x -> CASE WHEN schema_of_variant(x) = 'STRING' THEN CAST(x AS STRING) END)"),
+    ])
+    links = linked.selectExpr("src", "explode_outer(family) AS dst").where("src IS NOT NULL AND dst IS NOT NULL")
     labels = graph.connected_components(spark, nodes, links)
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "group_id").select(F.col("node").alias("base_entity_id"), "group_id", "size")

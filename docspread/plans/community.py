@@ -110,12 +110,12 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
 def client_catalogue(spark: SparkSession, source: DocumentSource) -> DataFrame:
     """One pass over current clients: ``(section, key, clients)`` for top keys and sub-object keys."""
     configure(spark)
-    parsed = source.parsed_frame(spark)
     sections = [D.section_keys("top", key_set(DOC))] + [
         D.section_keys(p, f"map_keys({as_object(get(DOC, [p]))})") for p in CLIENT_PARENTS
     ]
+    keys = source.values_frame(spark, [("id", "id"), ("keys", f"concat({', '.join(sections)})")])
     return (
-        parsed.selectExpr(f"explode_outer(concat({', '.join(sections)})) AS e").where("e IS NOT NULL")
+        keys.selectExpr("explode_outer(keys) AS e").where("e IS NOT NULL")
         .groupBy(F.col("e.section").alias("section"), F.col("e.key").alias("key"))
         .agg(F.count(F.lit(1)).alias("clients"))
     )

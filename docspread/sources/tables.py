@@ -100,6 +100,29 @@ class DocumentSource:
         cols = ", ".join(quote_ident(c) for c in self.columns)
         return f"SELECT {cols}, {parse(quote_ident(self.doc))} AS {PARSED} FROM ({self.rows_sql()}) rows"
 
+    def values_frame(self, spark: SparkSession, exprs: list[tuple[str, str]]) -> DataFrame:
+        """Only the named SQL values (over ``_doc`` and the regular columns) of every kept row.
+
+        The values are derived before rows are de-duplicated or the latest
+        row per key is picked, so that step shuffles these values instead of
+        whole documents. Kept rows sharing a key are identical by the table's
+        promise, so picking among their values picks the same values.
+        """
+        configure(spark)
+        raw = replace(self, rows="all").spread(spark)
+        if self.rows == "latest":
+            # Each value is picked on its own: rows sharing a key and version are identical.
+            version = quote_ident(self.version)
+            picked = ", ".join(f"max_by({quote_ident('_v_' + n)}, {version}) AS {quote_ident(n)}" for n, _ in exprs)
+            values = ", ".join(f"{e} AS {quote_ident('_v_' + n)}" for n, e in exprs)
+            sql = (f"SELECT {picked} FROM (SELECT {quote_ident(self.key)} AS _key, {version}, {values} "
+                   f"FROM ({raw.parsed_sql()}) p) v GROUP BY _key")
+        else:
+            distinct = "DISTINCT " if self.rows == "distinct" else ""
+            select = ", ".join(f"{e} AS {quote_ident(n)}" for n, e in exprs)
+            sql = f"SELECT {distinct}{select} FROM ({raw.parsed_sql()}) p"
+        return spark.sql(sql)
+
     def rows_frame(self, spark: SparkSession) -> DataFrame:
         configure(spark)
         return spark.sql(self.rows_sql())
