@@ -42,12 +42,27 @@ class WideView:
     where: str | None = None
     group: object = None
     registered: str | None = field(default=None)
+    one_row_per_id: bool = False
 
     def select_sql(self) -> str:
-        select = ", ".join(f"{c.expr} AS {quote_ident(c.name)}" for c in self.columns)
+        """The view's SELECT.
+
+        With ``one_row_per_id`` the relation may hold identical copies of a
+        row; the view groups by the id column and reads every other column
+        with ``any_value``. A query reading a few columns then aggregates and
+        shuffles only those, because unused aggregates are pruned.
+        """
+        if self.one_row_per_id:
+            select = ", ".join(
+                f"{c.expr} AS {quote_ident(c.name)}" if c.name == self.id_column
+                else f"any_value({c.expr}) AS {quote_ident(c.name)}" for c in self.columns)
+        else:
+            select = ", ".join(f"{c.expr} AS {quote_ident(c.name)}" for c in self.columns)
         sql = f"SELECT {select} FROM ({self.relation}) src"
         if self.where:
             sql += f" WHERE {self.where}"
+        if self.one_row_per_id:
+            sql += f" GROUP BY {quote_ident(self.id_column)}"
         return sql
 
     def frame(self, spark: SparkSession) -> DataFrame:

@@ -244,8 +244,12 @@ class CommunityViews:
 
 def _wide_views(manifest_rows: dict[str, list[tuple[str, str | None]]], client: DocumentSource,
                 event: DocumentSource) -> list[WideView]:
-    type_rel = event_relation(event, ("obs",)) if event is not None else None
-    visit_rel = event_relation(event, ("visit",)) if event is not None else None
+    # Event views read every stored row and keep one per id (copies are identical).
+    raw = replace(event, rows="all") if event is not None else None
+    copies = event is not None and event.rows == "distinct"
+    flat_rel = raw.parsed_sql() if event is not None else None
+    type_rel = event_relation(raw, ("obs",)) if event is not None else None
+    visit_rel = event_relation(raw, ("visit",)) if event is not None else None
     out = []
     for view, cols in manifest_rows.items():
         columns = [ViewColumn(name, key, quote_ident(name) if key is None else _cell_expr(section, key), section)
@@ -253,14 +257,14 @@ def _wide_views(manifest_rows: dict[str, list[tuple[str, str | None]]], client:
         if view in (CLIENT_VIEW, CLIENT_DETAILED_VIEW):
             out.append(WideView(view, client.parsed_sql(), columns, "id"))
         elif view == EVENT_VIEW:
-            out.append(WideView(view, event.parsed_sql(), columns, "id"))
+            out.append(WideView(view, flat_rel, columns, "id", one_row_per_id=copies))
         elif view == CONTACT_VIEW:
             out.append(WideView(view, visit_rel, columns, "id", where=f"_type = {quote_str(CONTACT_VISIT)}",
-                                group=CONTACT_VISIT))
+                                group=CONTACT_VISIT, one_row_per_id=copies))
         else:
             event_type = view[len("event_"):-len("_view")]
             out.append(WideView(view, type_rel, columns, "id", where=f"_type = {quote_str(event_type)}",
-                                group=event_type))
+                                group=event_type, one_row_per_id=copies))
     return out
 
 

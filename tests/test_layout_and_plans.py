@@ -132,3 +132,12 @@ def test_driver_naming_matches_spark_manifest(spark, odd_dir):
     assert spark_rows(C.community_view_manifest(spark, odd_dir)) == want
     assert spark_rows(FM.form_view_manifest(spark, odd_dir)) == spark_rows(FM.form_manifest(spark, odd_dir))
     assert spark_rows(R.fhir_deep_view_manifest(spark, odd_dir)) == spark_rows(R.deep_manifest(spark, odd_dir))
+
+
+def test_reading_few_view_columns_shuffles_only_those(spark, odd_dir):
+    built = C.build_views(spark, None, event_source(odd_dir), include=("flat",))
+    view = built.views[0]
+    plan = plan_of(view.frame(spark).select("id", "_rev"))
+    assert "Exchange hashpartitioning(id" in plan
+    assert plan.count("try_variant_get(") == 2
+    assert view.frame(spark).count() == view.frame(spark).select("id").distinct().count()
