@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -41,14 +43,20 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]
 
 
 def hot_keys(df: DataFrame, key: str | Sequence[str], share: float) -> DataFrame:
-    """Keys holding at least ``share`` of the rows; at most ``1 / share`` of them exist."""
+    """Keys holding at least ``share`` of the rows; at most ``1 / share`` of them exist.
+
+    One aggregation over ``df`` gives the rows per key (NULL keys included),
+    written once to the checkpoint folder; the total is summed from those
+    counts, so ``df`` itself is computed only once here.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    total = df.count()
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    total = counts.agg(F.sum("rows")).first()[0] or 0
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where(F.col("rows") >= F.lit(total * share)).select(*keys)
+    return counts.where(present & (F.col("rows") >= F.lit(total * share))).select(*keys)
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], salt_of: Sequence[str],

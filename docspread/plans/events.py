@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import structure as S
 from ..functions.json import as_array, as_object, get, get_string, get_text, quote_str
 from ..operators import skew
-from ..session import configure
+from ..session import configure, ensure_checkpoint_dir
 from ..sources.tables import PARSED, event_source, raw_event_source
 from . import community as C
 
@@ -294,11 +294,14 @@ def approx_distinct_entities_per_type(spark: SparkSession, base_dir: str, lg_k:
 def approx_provider_heavy_hitters(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Providers and entities holding at least ``share`` of all events, with their counts."""
     rows = _entity_and_type(events(spark, base_dir))
-    total = rows.count()
     dims = rows.select(F.explode(F.array(
         F.struct(F.lit("provider").alias("dimension"), F.col("provider_id").alias("value")),
         F.struct(F.lit("entity").alias("dimension"), F.col("base_entity_id").alias("value")))).alias("d")).select("d.*")
-    counts = dims.where("value IS NOT NULL").groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("events"))
-    return counts.where(F.col("events") >= F.lit(total * share)).select(
+    # One pass: counts per value (NULL included) are written once; every event
+    # has one provider value, so their sum is the number of events.
+    ensure_checkpoint_dir(spark)
+    counts = dims.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("events")).checkpoint()
+    total = counts.where("dimension = 'provider'").agg(F.sum("events")).first()[0] or 0
+    return counts.where(F.col("value").isNotNull() & (F.col("events") >= F.lit(total * share))).select(
         "dimension", "value", F.col("events").cast("double").alias("events"))
 

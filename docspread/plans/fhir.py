@@ -25,7 +25,7 @@ from ..functions.json import as_text, get_text, is_single_object, quote_ident, q
 from ..operators import graph, naming as N, skew
 from ..operators.views import (ViewColumn, WideView, catalog_name, keyed_cells, manifest_frame, publish_view,
                                publish_views)
-from ..session import configure, fresh_location
+from ..session import configure, ensure_checkpoint_dir, fresh_location
 from ..sources.tables import (PARSED, RESOURCE_REGULAR, forced_id_frame, parquet_relation, read_table,
                              resource_source, table_path)
 
@@ -244,6 +244,10 @@ def reference_edges(spark: SparkSession, base_dir: str, rows: DataFrame) -> Data
             .select("pid", "src_res_id", F.split("ref", "/").getItem(0).alias("target_type"),
                     F.split("ref", "/").getItem(1).alias("target_id"))
             .distinct())
+    # The walk over every document is the costly part; its small result is
+    # written once and read by the hot-key count and both lookups.
+    ensure_checkpoint_dir(spark)
+    refs = refs.checkpoint()
     versions = read_table(spark, base_dir, "hfj_res_ver").select("res_id", "res_type").distinct()
     forced = forced_id_frame(spark, base_dir).select(F.col("resource_pid").alias("res_id"), "forced_id")
     by_forced = (forced.join(versions, "res_id")
