@@ -6,7 +6,7 @@ All of them are row-local higher-order functions (``transform``, ``filter``,
 
 from __future__ import annotations
 
-from .json import OBJECT_TYPE, as_array, as_object, get, quote_str, string_value
+from .json import OBJECT_TYPE, as_array, as_object, quote_str, string_value
 from .json import parse as parse_json
 
 LEAF_TYPE = "ARRAY<STRUCT<path: ARRAY<STRING>, value: VARIANT>>"
@@ -192,7 +192,6 @@ def named_map(objects_sql: str, name_key: str, title: str) -> str:
 __all__ = [
     "embedded_object",
     "embedded_object_list",
-    "get",
     "keyed_entries",
     "keyed_map",
     "leaves",

@@ -81,22 +81,6 @@ def column_manifest(views: DataFrame, entries: DataFrame, regular: Sequence[str]
 MANIFEST_COLUMNS = ("view", "position", "column", "key")
 
 
-def manifest_by_view(manifest: DataFrame, max_columns: int = 20000) -> dict[str, list[tuple[str, str | None, str | None]]]:
-    """Collect a manifest to ``{view: [(column, key, section), ...]}`` in position order.
-
-    The manifest grows with the number of distinct keys, so its size is
-    checked before it is collected; data-driven key sets can be unbounded.
-    """
-    rows = manifest.limit(max_columns + 1).collect()
-    if len(rows) > max_columns:
-        raise ValueError(f"views would have over {max_columns} columns in total; "
-                         "use the long-form operators instead")
-    rows.sort(key=lambda r: (r["view"], r["position"]))
-    out: dict[str, list[tuple[str, str | None]]] = {}
-    for row in rows:
-        out.setdefault(row["view"], []).append((row["column"], row["key"], row["section"]))
-    return out
-
 
 def collect_columns(views: DataFrame, entries: DataFrame, regular: Sequence[str], order: Sequence[str],
                     max_columns: int = 20000, extra: Sequence[str] = ()) -> dict[str, list[tuple]]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -81,8 +81,3 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]
                                          .otherwise(F.array(F.lit(0)))))
           .drop("_hot"))
     return l2.join(r2, [*keys, "_salt"], "left").drop("_salt")
-
-
-def first_by(order: Sequence[Column]) -> Column:
-    """Struct of ``order`` columns, for picking a row with ``min``/``max`` per group."""
-    return F.struct(*order)

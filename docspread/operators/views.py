@@ -170,15 +170,6 @@ def keyed_cells(spark: SparkSession, views: Sequence[WideView], relation: str, i
             .select("view", id_column, "key", "value"))
 
 
-def _literal(value: object) -> str:
-    if isinstance(value, str):
-        return quote_str(value)
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, int):
-        return f"{value}L" if abs(value) > 2**31 - 1 else str(value)
-    raise TypeError(f"unsupported group value {value!r}")
-
 
 def manifest_frame(spark: SparkSession, views: Sequence[WideView]) -> DataFrame:
     """Manifest rows ``(view, position, column, key)`` of already built views."""

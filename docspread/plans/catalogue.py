@@ -12,9 +12,6 @@ from . import events as E
 from . import fhir as R
 from . import forms as K
 
-CATALOGUE_COLUMNS = ("source", "group_value", "section", "key")
-
-
 def list_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event types, resource types that have documents, and survey forms."""
     ev = (E.events(spark, base_dir).where("_type IS NOT NULL")

@@ -208,9 +208,6 @@ def event_entries(events: DataFrame, include: tuple[str, ...] = ("flat", "types"
 
 # ---------------------------------------------------------------- views
 
-def _regular_columns() -> list[ViewColumn]:
-    return [ViewColumn(c, None, quote_ident(c)) for c in COMMUNITY_REGULAR]
-
 
 def _cell_expr(section: str, key: str) -> str:
     """SQL reading the cell labelled ``key`` of a ``section`` from the client or event relation."""
@@ -335,11 +332,6 @@ def _event_view_entries(keys: list, include: tuple[str, ...]) -> dict[str, list[
     return out
 
 
-def publish_community_views(spark: SparkSession, built: CommunityViews, persistent: bool = False,
-                            schema: str | None = None) -> dict[str, str]:
-    """Replace every built view; discovery has already finished for all of them."""
-    return publish_views(spark, built.views, persistent=persistent, schema=schema)
-
 
 def event_type_cells(spark: SparkSession, views: list[WideView], event: DocumentSource) -> DataFrame:
     """Long form of all event type views, reading the events once."""

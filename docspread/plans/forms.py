@@ -23,9 +23,6 @@ from ..sources.tables import PARSED, SUBMISSION_REGULAR, read_table, submission_
 DOC = PARSED
 
 
-def form_view_name(xform_id: int) -> str:
-    return f"logger_instance_xform_id_{xform_id}_view"
-
 
 def submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every submission with its parsed answers ``_doc``."""

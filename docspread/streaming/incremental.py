@@ -21,9 +21,6 @@ from ..sources.layout import promote_json_keys
 from ..sources.tables import COMMUNITY_REGULAR, DocumentSource, event_source, frame_relation, read_table
 from .counts import run_to_end, table_stream
 
-CELL_COLUMNS = ("event_type", "id", "section", "key", "value")
-
-
 def event_cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Every top-level and observation entry of a set of event rows, JSON nulls included."""
     configure(spark)
