@@ -13,6 +13,7 @@ from ..sources import versioned
 from ..sources.layout import promote_json_keys
 from ..sources.tables import PARSED, client_source, read_table
 from . import community as C
+from ..operators.views import long_form
 from .events import events
 
 DOC = PARSED
@@ -143,3 +144,24 @@ def client_table_layout(spark: SparkSession, base_dir: str, table: str | None =
     return promote_json_keys(spark, rows, "json", {"base_entity_id": ["baseEntityId"]}, table,
                              bucket_by="base_entity_id", buckets=buckets).select(
         "id", "date_deleted", "server_version", "base_entity_id", "json")
+
+
+def client_key_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per column of ``client_view`` and ``client_detailed_view``: current clients, those with a value, and the share.
+
+    Shows which registration fields are used. Columns come from the views'
+    manifest, so a key present only as JSON null gets a zero row.
+    """
+    built = C.build_views(spark, client_source(base_dir), None, include=("client", "nested"))
+    columns = spark.createDataFrame([(v.view, c.key) for v in built.views for c in v.key_columns],
+                                    "view string, key string")
+    cells = None
+    for view in built.views:
+        part = long_form(spark, view)
+        cells = part if cells is None else cells.unionByName(part)
+    filled = cells.groupBy("view", "key").agg(F.count(F.lit(1)).alias("filled"))
+    total = client_source(base_dir).rows_frame(spark).count()
+    return (F.broadcast(columns).join(filled, ["view", "key"], "left")
+            .select("view", "key", F.lit(total).cast("bigint").alias("total"),
+                    F.coalesce("filled", F.lit(0)).alias("filled"))
+            .withColumn("fill_rate", F.col("filled") / F.col("total")))

@@ -87,12 +87,12 @@ class DocumentSource:
         if self.rows == "distinct":
             return f"SELECT DISTINCT {cols} FROM {self.relation}"
         if self.rows == "latest":
-            fields = ", ".join(f"{quote_str(c)}, {quote_ident(c)}" for c in self.columns)
-            picked = ", ".join(f"r.{quote_ident(c)}" for c in self.columns)
-            return (
-                f"SELECT {picked} FROM (SELECT max_by(named_struct({fields}), {quote_ident(self.version)}) AS r "
-                f"FROM {self.relation} GROUP BY {quote_ident(self.key)})"
-            )
+            # Each column is picked on its own (rows sharing a key and version
+            # are identical), so a query reading a few columns prunes the rest.
+            version = quote_ident(self.version)
+            picked = ", ".join(quote_ident(c) if c == self.key else f"max_by({quote_ident(c)}, {version}) AS {quote_ident(c)}"
+                               for c in self.columns)
+            return f"SELECT {picked} FROM {self.relation} GROUP BY {quote_ident(self.key)}"
         raise ValueError(f"unknown row selection {self.rows!r}")
 
     def parsed_sql(self) -> str:

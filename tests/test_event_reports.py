@@ -234,3 +234,18 @@ def test_stream_daily_counts(spark, odd_dir):
         exp[(t, day)] = exp.get((t, day), 0) + 1
     got = {(r["event_type"], r["day"]): r["events"] for r in counts.stream_event_daily_counts(spark, odd_dir).collect()}
     assert got == exp
+
+
+def test_client_key_fill_rates(spark, odd_dir):
+    cur = B.current_clients(odd_dir)
+    filled = {}
+    keys = set()
+    for c in cur:
+        doc = B.doc_or_empty(c["json"])
+        for k, v in doc.items():
+            keys.add(("client_view", k))
+            if v is not None:
+                filled[("client_view", k)] = filled.get(("client_view", k), 0) + 1
+    got = {(r["view"], r["key"]): (r["total"], r["filled"]) for r in CL.client_key_fill_rates(spark, odd_dir).collect()}
+    flat = {k: v for k, v in got.items() if k[0] == "client_view"}
+    assert flat == {k: (len(cur), filled.get(k, 0)) for k in keys}
