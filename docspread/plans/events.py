@@ -273,11 +273,16 @@ def event_key_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("fill_rate", F.col("filled") / F.col("total")))
 
 
+def _sketch_input(column: str) -> F.Column:
+    """Value text for an HLL sketch; sketches skip empty strings, so every value gets a one-character prefix."""
+    return F.concat(F.lit("v"), F.col(column))
+
+
 def approx_event_key_cardinality(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct values per event type view column, from mergeable HLL sketches."""
     views, cells = _type_view_cells(spark, base_dir)
     est = cells.groupBy("view", "key").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("distinct_values"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input("value"), lg_k)).alias("distinct_values"))
     columns = F.broadcast(_view_columns(spark, views))
     return (columns.join(est, ["view", "key"], "left")
             .select("view", "key", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("double").alias("distinct_values")))
@@ -288,7 +293,7 @@ def approx_distinct_entities_per_type(spark: SparkSession, base_dir: str, lg_k:
     rows = _entity_and_type(events(spark, base_dir)).where("event_type IS NOT NULL").withColumn(
         "month", F.substring("event_date", 1, 7))
     return rows.groupBy("event_type", "month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("base_entity_id", lg_k)).cast("double").alias("entities"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input("base_entity_id"), lg_k)).cast("double").alias("entities"))
 
 
 def approx_provider_heavy_hitters(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:

@@ -139,3 +139,23 @@ def test_refresh_counts(spark, odd_dir):
     assert {r["view"]: r["count"] for r in manifest} == {v: c for v, (c, _) in summary.items()}
     assert summary["event_view"][1] == len(B.distinct_events(odd_dir))
     assert summary["client_view"][1] == len(B.current_clients(odd_dir))
+
+
+def test_key_profiles(spark, odd_dir):
+    from docspread.plans import events as E
+    exp = expected_type_views(odd_dir)
+    distinct, filled = {}, {}
+    for (view, _, key), value in exp.items():
+        distinct.setdefault((view, key), set()).add(value)
+        filled[(view, key)] = filled.get((view, key), 0) + 1
+    card = {(r["view"], r["key"]): r["distinct_values"] for r in E.approx_event_key_cardinality(spark, odd_dir).collect()}
+    bad = []
+    for k, vals in distinct.items():
+        n = len(vals)
+        ok = card[k] == n if n < 100 else abs(card[k] - n) <= 0.05 * n
+        if not ok:
+            bad.append((k, n, card[k]))
+    assert not bad, bad[:5]
+    rates = {(r["view"], r["key"]): r["filled"] for r in E.event_key_fill_rates(spark, odd_dir).collect()}
+    assert set(rates) == set(card)
+    assert all(rates[k] == filled.get(k, 0) for k in rates)

@@ -193,3 +193,46 @@ def test_collect_leaf_objects(spark, odd_dir):
         for p, v in sorted(ls):
             exp[".".join(p)] = v
         assert B.canonical(got[r["pid"]]) == B.canonical(exp)
+
+
+def test_patient_compartment(spark, odd_dir):
+    from collections import deque
+    rows = B.load(odd_dir, "hfj_res_ver")
+    latest = {}
+    for r in rows:
+        if r["res_id"] not in latest or r["res_ver"] > latest[r["res_id"]]["res_ver"]:
+            latest[r["res_id"]] = r
+    current = {k: v for k, v in latest.items() if v["res_deleted_at"] is None and v["res_encoding"] != "DEL"}
+    docs = {k: B.parse_object(v["res_text_vc"]) for k, v in current.items()}
+    nodes = {k: current[k]["res_type"] for k, d in docs.items() if d is not None}
+    types = {(r["res_id"], r["res_type"]) for r in rows}
+    forced = {}
+    for f in B.load(odd_dir, "hfj_forced_id"):
+        for rid, t in types:
+            if rid == f["resource_pid"]:
+                forced[(t, f["forced_id"])] = rid
+    by_number = {(t, str(rid)): rid for rid, t in types}
+    into = {}
+    for a in nodes:
+        for t, i in _refs(docs[a]):
+            b = forced.get((t, i), by_number.get((t, i)))
+            if b is not None and b in nodes and b != a:
+                into.setdefault(b, set()).add(a)
+    exp = {}
+    for p, t in nodes.items():
+        if t != "Patient":
+            continue
+        seen = {p: 0}
+        queue = deque([p])
+        while queue:
+            x = queue.popleft()
+            for y in into.get(x, ()):
+                if y not in seen:
+                    seen[y] = seen[x] + 1
+                    queue.append(y)
+        for m, d in seen.items():
+            if m != p:
+                exp[(p, m)] = (nodes[m], d)
+    got = {(r["patient_res_id"], r["member_res_id"]): (r["member_type"], r["depth"])
+           for r in R.fhir_patient_compartment(spark, odd_dir).collect()}
+    assert got == exp
