@@ -41,13 +41,13 @@ def leaves(v_sql: str, text_sql: str) -> str:
     is_obj = "e -> " + as_object("e.value") + " IS NOT NULL"
     is_leaf = "e -> " + as_object("e.value") + " IS NULL"
     step = (
-        "(acc, i) -> IF(size(acc.todo) = 0, acc, named_struct("
-        f"'done', concat(acc.done, filter(acc.todo, {is_leaf})), "
-        f"'todo', flatten(transform(filter(acc.todo, {is_obj}), e -> {_children('e')}))))"
+        "(acc, i) -> IF(size(acc.pending) = 0, acc, named_struct("
+        f"'done', concat(acc.done, filter(acc.pending, {is_leaf})), "
+        f"'pending', flatten(transform(filter(acc.pending, {is_obj}), e -> {_children('e')}))))"
     )
     return (
         f"aggregate(sequence(1, {steps}), "
-        f"named_struct('done', CAST(array() AS {LEAF_TYPE}), 'todo', {root}), "
+        f"named_struct('done', CAST(array() AS {LEAF_TYPE}), 'pending', {root}), "
         f"{step}, acc -> acc.done)"
     )
 
@@ -67,13 +67,13 @@ def nodes(v_sql: str, text_sql: str) -> str:
     steps = f"greatest(1, length({text_sql}) - length(replace({text_sql}, '{{', '')))"
     is_obj = "e -> " + as_object("e.value") + " IS NOT NULL"
     step = (
-        "(acc, i) -> IF(size(acc.todo) = 0, acc, named_struct("
-        "'done', concat(acc.done, acc.todo), "
-        f"'todo', flatten(transform(filter(acc.todo, {is_obj}), e -> {_children('e')}))))"
+        "(acc, i) -> IF(size(acc.pending) = 0, acc, named_struct("
+        "'done', concat(acc.done, acc.pending), "
+        f"'pending', flatten(transform(filter(acc.pending, {is_obj}), e -> {_children('e')}))))"
     )
     return (
         f"aggregate(sequence(1, {steps}), "
-        f"named_struct('done', CAST(array() AS {LEAF_TYPE}), 'todo', {root}), "
+        f"named_struct('done', CAST(array() AS {LEAF_TYPE}), 'pending', {root}), "
         f"{step}, acc -> acc.done)"
     )
 
@@ -97,13 +97,13 @@ def keyed_values(v_sql: str, text_sql: str) -> str:
     root = f"array(named_struct('key', CAST(NULL AS STRING), 'value', {v_sql}))"
     steps = (f"greatest(1, length({text_sql}) - length(replace(replace({text_sql}, '{{', ''), '[', '')))")
     step = (
-        "(acc, i) -> IF(size(acc.todo) = 0, acc, named_struct("
-        "'done', concat(acc.done, acc.todo), "
-        f"'todo', flatten(transform(acc.todo, {expand}))))"
+        "(acc, i) -> IF(size(acc.pending) = 0, acc, named_struct("
+        "'done', concat(acc.done, acc.pending), "
+        f"'pending', flatten(transform(acc.pending, {expand}))))"
     )
     return (
         f"aggregate(sequence(1, {steps}), "
-        f"named_struct('done', CAST(array() AS {KEYED_VALUE_TYPE}), 'todo', {root}), "
+        f"named_struct('done', CAST(array() AS {KEYED_VALUE_TYPE}), 'pending', {root}), "
         f"{step}, acc -> acc.done)"
     )
 
