@@ -24,15 +24,20 @@ from .counts import run_to_end, table_stream
 def event_cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Every top-level and observation entry of a set of event rows, JSON nulls included."""
     configure(spark)
-    src = DocumentSource(frame_relation(rows, "docspread_event_batch"), COMMUNITY_REGULAR, "json", rows="distinct")
+    relation = frame_relation(rows, "docspread_event_batch")
+    src = DocumentSource(relation, COMMUNITY_REGULAR, "json", rows="distinct")
     entry = "named_struct('section', {s}, 'key', kv.key, 'value', CAST(kv.value AS STRING))"
     entries = (
         f"concat(coalesce(transform(map_entries({as_object(C.DOC)}), kv -> {entry.format(s=quote_str('top'))}), array()), "
         f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
     )
-    return (spark.sql(C.event_relation(src)).where("_type IS NOT NULL")
-            .selectExpr("_type AS event_type", "id", f"explode_outer({entries}) AS e").where("e IS NOT NULL")
-            .selectExpr("event_type", "id", "e.section AS section", "e.key AS key", "e.value AS value"))
+    cells = (spark.sql(C.event_relation(src)).where("_type IS NOT NULL")
+             .selectExpr("_type AS event_type", "id", f"explode_outer({entries}) AS e").where("e IS NOT NULL")
+             .selectExpr("event_type", "id", "e.section AS section", "e.key AS key", "e.value AS value"))
+    # The query is analysed already, so the batch's temporary name can go;
+    # a long-running stream would otherwise keep one per micro-batch.
+    spark.catalog.dropTempView(relation.strip("`"))
+    return cells
 
 
 def store_cells(cells: DataFrame) -> DataFrame:
