@@ -48,12 +48,18 @@ def append(spark: SparkSession, root: str, batch: DataFrame, mark: int) -> int:
     return number
 
 
-def read(spark: SparkSession, root: str, merge_schema: bool = True) -> DataFrame:
-    """Rows of every committed batch; columns added by later batches are merged in."""
-    paths = [f"{root}/batch={n}" for n, _ in committed(spark, root)]
-    if not paths:
+def read(spark: SparkSession, root: str, merge_schema: bool = True, with_batch: bool = False) -> DataFrame:
+    """Rows of every committed batch in one scan; columns added by later batches are merged in.
+
+    Batch folders are partitions of ``root``, so folders without a commit
+    record are pruned by the ``batch`` filter rather than listed one by one.
+    """
+    numbers = [n for n, _ in committed(spark, root)]
+    if not numbers:
         raise ValueError(f"no committed batch under {root}")
-    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(*paths)
+    rows = (spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(root)
+            .where(F.col("batch").isin(numbers)))
+    return rows if with_batch else rows.drop("batch")
 
 
 def batch_bounds(df: DataFrame, column: str, batches: int) -> list[int]:

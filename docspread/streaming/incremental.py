@@ -70,14 +70,10 @@ def apply_event_batch(spark: SparkSession, store: str, batch: DataFrame, mark: i
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    committed = versioned.committed(spark, store)
-    parts = [spark.read.parquet(f"{store}/batch={n}").withColumn("batch", F.lit(n)) for n, _ in committed]
-    if not parts:
+    """Cells of every committed batch, with their ``batch`` number."""
+    if not versioned.committed(spark, store):
         return spark.createDataFrame([], "event_type string, id bigint, section string, key string, value string, batch int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return versioned.read(spark, store, with_batch=True)
 
 
 def refresh_from_feed(spark: SparkSession, feed: DataFrame, store: str, batches: int = 4) -> DataFrame:
