@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,20 +24,39 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI on the file system it belongs to (the cluster's default one if it names none)."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, marks and materialised tables.
 
     Uses the cluster's ``spark.checkpoint.dir``; when the session has none,
-    falls back to a folder inside the SQL warehouse, which is shared storage
-    wherever tables can be written.
+    falls back to a folder inside the SQL warehouse. A warehouse on the
+    local disk of one machine is refused on a cluster, as executors could not
+    read each other's files there.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_docspread_state"
-    return root.rstrip("/")
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return qualified(spark, root).rstrip("/")
+    root = qualified(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_docspread_state")
+    if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share; {root} is local to one machine")
+    return root
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give the executors' Python workers this package, once per application."""
+    sc = spark.sparkContext
+    if getattr(sc, "_docspread_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="docspread-"))
+    sc.addPyFile(shutil.make_archive(f"{folder}/{package.name}", "zip", package.parent, package.name))
+    sc._docspread_shipped = True
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
