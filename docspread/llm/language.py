@@ -24,7 +24,8 @@ from ..session import ship_package
 from ..sources.tables import read_table
 from .batches import by_piece
 
-WORDS = re.compile("[^\\W\\d_]+")
+# Words of lower-case text: runs of ASCII letters and of all characters beyond ASCII.
+WORDS = re.compile("[a-z\u0080-\U0010ffff]+")
 UNKNOWN = "und"
 SWITCH = 12.0
 IMPOSSIBLE = -100.0
@@ -46,18 +47,21 @@ def script(word: str) -> str:
 
 
 def grams(word: str) -> list[str]:
-    """The word itself and its sequences of one to three characters, ends marked."""
+    """The word itself and its three-character sequences, ends marked."""
     marked = f" {word} "
-    return [marked, *word, *map("".join, zip(marked, marked[1:])), *map("".join, zip(marked, marked[1:], marked[2:]))]
+    return [marked, *[marked[i:i + 3] for i in range(len(word))]]
 
 
 @dataclass(frozen=True)
 class Languages:
-    """Per language, log chances of character sequences and the scripts it is written in."""
+    """Per language, log chances of character sequences and the scripts it is written in.
+
+    ``numbers`` has each sequence's row in ``chances``; row 0 is for unseen ones.
+    """
 
     names: list[str]
-    chances: dict[str, np.ndarray]
-    unseen: np.ndarray
+    numbers: dict[str, int]
+    chances: np.ndarray
     scripts: dict[str, np.ndarray]
 
 
@@ -76,12 +80,13 @@ def fit(texts: list[tuple[str, str]]) -> Languages | None:
     if not names:
         return None
     totals = np.array([sum(counts[lang].values()) for lang in names]) + 1.0
-    kept = {g for c in counts.values() for g, n in c.items() if n > 2}
-    chances = {g: np.log([(counts[lang][g] + 0.5) for lang in names]) - np.log(totals) for g in kept}
+    kept = sorted({g for c in counts.values() for g, n in c.items() if n > 2})
+    seen = np.array([[0] * len(names), *([counts[lang][g] for lang in names] for g in kept)])
     used = {s for c in written.values() for s in c}
     # A stray foreign word does not make its script one of the language's own.
     scripts = {s: np.array([written[lang][s] > 0.01 * sum(written[lang].values()) for lang in names]) for s in used}
-    return Languages(names, chances, np.log(0.5) - np.log(totals), {s: m for s, m in scripts.items() if m.any()})
+    return Languages(names, {g: i for i, g in enumerate(kept, 1)}, np.log(seen + 0.5) - np.log(totals),
+                     {s: m for s, m in scripts.items() if m.any()})
 
 
 class WordTable:
@@ -96,13 +101,11 @@ class WordTable:
             self.__init__(self.model)
         new = list(set(words).difference(self.numbers))
         if new:
-            parts = [[g for g in grams(w) if g in self.model.chances] for w in new]
-            sizes = np.array([len(p) for p in parts])
-            found = np.zeros((len(new), len(self.model.names)))
-            if sizes.sum():
-                each = np.stack([self.model.chances[g] for g in chain.from_iterable(parts)])
-                full = np.flatnonzero(sizes)
-                found[full] = np.add.reduceat(each, (np.cumsum(sizes) - sizes)[full])
+            number = self.model.numbers.get
+            parts = [[number(g, 0) for g in grams(w)] for w in new]
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+            rows = np.fromiter(chain.from_iterable(parts), np.int64, sizes.sum())
+            found = np.add.reduceat(self.model.chances[rows], np.cumsum(sizes) - sizes)
             found -= found.max(1, keepdims=True)
             for i, w in enumerate(new):
                 mask = self.model.scripts.get(script(w))
@@ -154,8 +157,9 @@ def identify(texts: list[str | None], table: WordTable) -> pa.Array:
     labels = viterbi(table.rows[numbers], lengths)
     letters = np.fromiter(map(len, flat), np.int64, len(flat))
     names, rows, start = table.model.names, [], 0
-    for n in lengths:
-        if n == 0:
+    for n, text_words in zip(lengths, words):
+        if not any(c.isalpha() for w in text_words for c in w):
+            start += n
             rows.append({"lang": UNKNOWN, "score": 0.0, "spans": []})
             continue
         own, size = labels[start:start + n], letters[start:start + n]
@@ -170,7 +174,7 @@ def identify(texts: list[str | None], table: WordTable) -> pa.Array:
 def language(spark: SparkSession, text: Column | str, model: Languages | None) -> Column:
     """``lang``, ``score`` and ``spans`` of each whole text; ``und`` without letters or without a model."""
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model or Languages([UNKNOWN], {}, np.zeros(1), {}))
+    shared = spark.sparkContext.broadcast(model or Languages([UNKNOWN], {}, np.zeros((1, 1)), {}))
 
     @F.arrow_udf("lang string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>")
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
