@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..session import ensure_checkpoint_dir, ship_package
+from ..operators.skew import salted_left_join
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
-from .batches import by_piece
+from .batches import by_piece, prepare
 
 SEED = 42
 BITS = 64
@@ -67,7 +68,7 @@ def majorities(hashes: list[list[int]]) -> np.ndarray:
 
 def fingerprint(spark: SparkSession, text: Column | str, shingle: int) -> Column:
     """The 64-bit SimHash of each whole text as a long; ASCII letters compare without case. No words: 0."""
-    ship_package(spark)
+    prepare(spark)
 
     def work(texts: list[str | None]) -> pa.Array:
         return pa.array(majorities([shingle_hashes(t or "", shingle) for t in texts]).view(np.int64))
@@ -86,9 +87,34 @@ def segments(distance: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
+FOREST_NODES = 1_000_000
+
+
+def spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on only links that connect something new in this task, so a dense group leaves one link per member."""
+    parent: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    for batch in batches:
+        kept = []
+        for src, dst in zip(*(column.to_pylist() for column in batch.columns)):
+            a, b = top(src), top(dst)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+                kept.append((src, dst))
+        if len(parent) > FOREST_NODES:
+            parent.clear()
+        yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], ["src", "dst"])
+
+
 def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     """``(src, dst)`` of distinct fingerprints, in column ``print``, that differ in at most ``distance`` bits.
 
+    A pair is repeated if it meets at several segments.
     Every fingerprint is listed under each segment and its successor. The
     other side also looks there with each set bit of the successor cleared;
     of two successors that differ in one bit, one finds the other this way.
@@ -121,7 +147,7 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     chain = reduce(lambda a, b: a | b, (F.expr(viable(i)) for i in turns))
     return (listed.join(looking, ["turn", "key"]).where(F.expr("print != dst") & chain)
             .where(f"bit_count({differing}) <= {distance}")
-            .select(F.least("print", "dst").alias("src"), F.greatest("print", "dst").alias("dst")).distinct())
+            .select(F.least("print", "dst").alias("src"), F.greatest("print", "dst").alias("dst")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
@@ -134,7 +160,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int) -> DataF
     ensure_checkpoint_dir(spark)
     marked = docs.select("doc_id", fingerprint(spark, "text", shingle).alias("print")).checkpoint()
     least = marked.groupBy("print").agg(F.min("doc_id").alias("least")).checkpoint()
-    pairs = close_pairs(least.select("print"), distance).checkpoint()
+    # Links are thinned in the tasks that find them: groups need a spanning forest, not all pairs.
+    pairs = close_pairs(least.select("print"), distance).mapInArrow(spanning_links, "src long, dst long").checkpoint()
     linked = pairs.selectExpr("explode(array(src, dst)) AS node").distinct()
     groups = connected_components(spark, linked, pairs).withColumnRenamed("node", "print")
     # Few fingerprints have links: the least id of each group is found over those alone.
@@ -143,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int) -> DataF
     joined = grouped.join(least_of_group, "group_id").select("print", "group_least")
     labels = least.join(joined, "print", "left").select(
         "print", F.coalesce("group_least", "least").alias("component_id"))
-    return marked.join(labels, "print").select("doc_id", "print", "component_id")
+    return salted_left_join(marked, labels, "print", ["doc_id"]).select("doc_id", "print", "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
