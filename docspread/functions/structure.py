@@ -86,7 +86,8 @@ def keyed_values(v_sql: str, text_sql: str) -> str:
 
     Returns ``array<struct<key: string, value: variant>>``; array elements
     carry the key of their array. The fold's step count is the number of
-    ``{`` and ``[`` characters, an upper bound on the nesting depth.
+    ``{`` and ``[`` characters, an upper bound on the nesting depth, plus one for
+    the innermost values.
     """
     obj = as_object("e.value")
     arr = as_array("e.value")
@@ -95,7 +96,7 @@ def keyed_values(v_sql: str, text_sql: str) -> str:
         f"transform({arr}, x -> named_struct('key', e.key, 'value', x)), CAST(array() AS {KEYED_VALUE_TYPE}))"
     )
     root = f"array(named_struct('key', CAST(NULL AS STRING), 'value', {v_sql}))"
-    steps = (f"greatest(1, length({text_sql}) - length(replace(replace({text_sql}, '{{', ''), '[', '')))")
+    steps = f"1 + length({text_sql}) - length(replace(replace({text_sql}, '{{', ''), '[', ''))"
     step = (
         "(acc, i) -> IF(size(acc.pending) = 0, acc, named_struct("
         "'done', concat(acc.done, acc.pending), "
@@ -138,13 +139,15 @@ def keyed_entries(array_v_sql: str, title: str, item: str) -> str:
     )
 
 
-def keyed_map(array_v_sql: str, title: str, item: str) -> str:
-    """``keyed_entries`` folded into a map where later elements win.
+def last_wins_map(entries_sql: str) -> str:
+    """Entries as a map that keeps the last value of a repeated key, whatever the session's settings."""
+    last = "(e, i) -> NOT exists(slice(es, i + 2, size(es)), later -> later.key = e.key)"
+    return f"transform(array({entries_sql}), es -> map_from_entries(filter(es, {last})))[0]"
 
-    Relies on ``spark.sql.mapKeyDedupPolicy=LAST_WIN`` (set by ``configure``).
-    """
-    entries = keyed_entries(array_v_sql, title, item)
-    return f"map_from_entries({entries})"
+
+def keyed_map(array_v_sql: str, title: str, item: str) -> str:
+    """``keyed_entries`` folded into a map where later elements win."""
+    return last_wins_map(keyed_entries(array_v_sql, title, item))
 
 
 def embedded_object(v_sql: str) -> str:
@@ -186,7 +189,7 @@ def named_map(objects_sql: str, name_key: str, title: str) -> str:
         f"transform({entries}, e -> named_struct('key', concat({quote_str(title + '.')}, e.task, '.', e.attribute), "
         f"'value', e.value))"
     )
-    return f"map_from_entries({labelled})"
+    return last_wins_map(labelled)
 
 
 __all__ = [

@@ -7,14 +7,15 @@ short and a lost executor costs one round, not the whole computation.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 10_000) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its undirected component: ``(node, group_id)``.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``, and
@@ -31,7 +32,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     every = listed.distinct().join(both.select(F.col("src").alias("node")).distinct(), "node", "full_outer")
     labels = every.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels, both.src == labels.node)
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         least = labels.join(offered, "node", "left").select(
@@ -48,8 +49,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     return labels.select("node", F.col("label").alias("group_id"))
 
 
-def shortest_reach(spark: SparkSession, targets: DataFrame, edges: DataFrame,
-                   max_rounds: int = 10_000) -> DataFrame:
+def shortest_reach(spark: SparkSession, targets: DataFrame, edges: DataFrame) -> DataFrame:
     """Every node that reaches a target along directed edges, with the fewest edges needed.
 
     ``targets`` has ``target``; ``edges`` has ``src`` and ``dst`` (``src``
@@ -63,7 +63,7 @@ def shortest_reach(spark: SparkSession, targets: DataFrame, edges: DataFrame,
         "at IS NOT NULL AND node IS NOT NULL").distinct().checkpoint()
     seen = targets.select("target", F.col("target").alias("node"), F.lit(0).alias("depth")).distinct().checkpoint()
     frontier = seen
-    for depth in range(1, max_rounds + 1):
+    for depth in itertools.count(1):
         step = (frontier.join(rev, frontier.node == rev.at).select("target", rev.node.alias("node"))
                 .distinct())
         new = step.join(seen, ["target", "node"], "left_anti").withColumn("depth", F.lit(depth)).checkpoint()

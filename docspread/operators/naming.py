@@ -83,22 +83,19 @@ MANIFEST_COLUMNS = ("view", "position", "column", "key")
 
 
 def collect_columns(views: DataFrame, entries: DataFrame, regular: Sequence[str], order: Sequence[str],
-                    max_columns: int = 20000, extra: Sequence[str] = ()) -> dict[str, list[tuple]]:
+                    extra: Sequence[str] = ()) -> dict[str, list[tuple]]:
     """The same manifest as ``column_manifest``, named on the driver from one collect.
 
     ``entries`` holds ``view, key, name, section`` and the ``order`` columns.
-    View and entry rows grow with the number of distinct keys, not with the
-    data, and are size-checked before they are collected; naming them in
+    View and entry rows grow with the number of distinct keys, which the
+    statements of the views have to name anyway; naming them in
     Python spares the window shuffles that tiny inputs do not need.
     Returns ``{view: [(column, key, section, *extra), ...]}`` in position order.
     """
     fields = list(dict.fromkeys(["key", "name", "section", *order, *extra]))
     marks = views.select("view", F.lit(True).alias("_view_only"))
     rows_df = entries.select("view", *fields, F.lit(False).alias("_view_only"))
-    rows = marks.unionByName(rows_df, allowMissingColumns=True).limit(max_columns + 1).collect()
-    if len(rows) > max_columns:
-        raise ValueError(f"views would have over {max_columns} columns in total; "
-                         "use the long-form operators instead")
+    rows = marks.unionByName(rows_df, allowMissingColumns=True).collect()
     by_view: dict[str, list] = {}
     for r in rows:
         items = by_view.setdefault(r["view"], [])
@@ -121,11 +118,15 @@ def assign_columns(by_view: dict[str, list], regular: Sequence[str], order: Sequ
 
 
 def dedupe_names(names: Sequence[str]) -> list[str]:
-    """A name equal, ignoring case, to an earlier one gets ``_2``, ``_3`` ... in order."""
-    seen: dict[str, int] = {}
+    """A name equal, ignoring case, to an earlier one gets the first free of ``_2``, ``_3`` ..."""
+    taken: set[str] = set()
+    next_number: dict[str, int] = {}
     out = []
-    for n in names:
-        k = n.lower()
-        seen[k] = seen.get(k, 0) + 1
-        out.append(n if seen[k] == 1 else f"{n}_{seen[k]}")
+    for name in names:
+        unique, number = name, next_number.get(name.lower(), 2)
+        while unique.lower() in taken:
+            unique, number = f"{name}_{number}", number + 1
+        next_number[name.lower()] = number
+        taken.add(unique.lower())
+        out.append(unique)
     return out

@@ -26,12 +26,14 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]
     The rows are range-partitioned on ``group + order``, so a large group is
     spread over several partitions instead of landing in one task. Each
     partition numbers its own slice; a small table of slice sizes (one row per
-    group and partition) then gives every slice its offset. ``order`` must
-    make rows unique within a group.
+    group and partition) then gives every slice its offset. The partitioned
+    rows are written once before they are read twice: partitioned anew, they
+    could be cut at other places. ``order`` must make rows unique within a group.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or _partitions(df)
     keys = list(group) + list(order)
-    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint()
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order)))
     sizes = local.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.json import quote_ident, quote_str
 from ..session import configure
+from .naming import dedupe_names
 
 LONG_SCHEMA = "view string, {id} {id_type}, key string, value string"
 
@@ -79,6 +80,10 @@ class WideView:
         return [c for c in self.columns if c.key is not None]
 
 
+# Manifests of at most this many rows, some 10 MB, are broadcast.
+BROADCAST_ROWS = 100_000
+
+
 def catalog_name(view: str) -> str:
     """A session-catalog name for a view: lower case ``[a-z0-9_]``."""
     return re.sub(r"[^a-z0-9_]", "_", view.lower())
@@ -86,14 +91,8 @@ def catalog_name(view: str) -> str:
 
 def unique_catalog_names(views: Iterable[str]) -> dict[str, str]:
     """Catalog names for several views, suffixed where two would collide."""
-    taken: dict[str, int] = {}
-    out = {}
-    for view in views:
-        base = catalog_name(view)
-        n = taken.get(base, 0) + 1
-        taken[base] = n
-        out[view] = base if n == 1 else f"{base}_{n}"
-    return out
+    views = list(views)
+    return dict(zip(views, dedupe_names([catalog_name(view) for view in views])))
 
 
 def publish_view(spark: SparkSession, view: WideView, name: str | None = None,
@@ -150,8 +149,8 @@ def keyed_cells(spark: SparkSession, views: Sequence[WideView], relation: str, i
     Each row emits its ``(section, key, value)`` entries (``entries_sql`` is
     an ``array<struct<section, key, value>>``); an inner join with the
     column manifest of the row's group keeps those that are view columns.
-    The manifest holds one row per view column, a number checked when it
-    was collected, so it is broadcast; the document rows never shuffle.
+    The manifest holds one row per view column. Up to ``BROADCAST_ROWS`` it is
+    broadcast, so the cells do not shuffle; a larger one is joined by shuffle.
     Every view must have ``group`` set to the value ``group_expr`` yields
     for its rows.
     """
@@ -161,12 +160,14 @@ def keyed_cells(spark: SparkSession, views: Sequence[WideView], relation: str, i
     if not rows:
         return spark.createDataFrame([], LONG_SCHEMA.format(id=id_column, id_type=id_type))
     manifest = spark.createDataFrame(rows, schema)
+    if len(rows) <= BROADCAST_ROWS:
+        manifest = F.broadcast(manifest)
     cells = spark.sql(
         f"SELECT {group_expr} AS group_value, {quote_ident(id_column)}, explode_outer({entries_sql}) AS e "
         f"FROM ({relation}) src"
     ).where("e IS NOT NULL").selectExpr("group_value", quote_ident(id_column), "e.section AS section", "e.key AS key",
                  "e.value AS value").where("value IS NOT NULL AND group_value IS NOT NULL")
-    return (cells.join(F.broadcast(manifest), ["group_value", "section", "key"])
+    return (cells.join(manifest, ["group_value", "section", "key"])
             .select("view", id_column, "key", "value"))
 
 

@@ -161,7 +161,7 @@ def client_key_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
         cells = part if cells is None else cells.unionByName(part)
     filled = cells.groupBy("view", "key").agg(F.count(F.lit(1)).alias("filled"))
     total = client_source(base_dir).rows_frame(spark).count()
-    return (F.broadcast(columns).join(filled, ["view", "key"], "left")
+    return (columns.join(filled, ["view", "key"], "left")
             .select("view", "key", F.lit(total).cast("bigint").alias("total"),
                     F.coalesce("filled", F.lit(0)).alias("filled"))
             .withColumn("fill_rate", F.col("filled") / F.col("total")))

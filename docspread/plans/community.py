@@ -89,7 +89,7 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
     type; those only count towards ``event_view``.
     """
     configure(spark)
-    rel = spark.sql(event_relation(replace(source, rows="all").spread(spark)))
+    rel = spark.sql(event_relation(replace(source, rows="all")))
     visit = f"_type = {quote_str(CONTACT_VISIT)}"
     sections = [
         D.section_keys("top", key_set(DOC)),
@@ -283,12 +283,9 @@ def build_views(spark: SparkSession, client: DocumentSource | None, event: Docum
     return CommunityViews(client, event, built, manifest_frame(spark, built))
 
 
-def _collect(catalogue: DataFrame, max_keys: int = 20000) -> list:
-    """Collect a key catalogue, which grows with the number of distinct keys; its size is checked first."""
-    rows = catalogue.limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        raise ValueError(f"over {max_keys} distinct keys; use the long-form operators instead")
-    return rows
+def _collect(catalogue: DataFrame) -> list:
+    """The distinct keys of a catalogue, which the statements of the views name one by one."""
+    return catalogue.collect()
 
 
 def _entry(section: str, key: str) -> dict:
@@ -341,7 +338,7 @@ def event_type_cells(spark: SparkSession, views: list[WideView], event: Document
         f"concat(coalesce(transform(map_entries({as_object(DOC)}), kv -> {entry.format(s=quote_str('top'))}), array()), "
         f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
     )
-    relation = event_relation(replace(event, rows="all").spread(spark), ("obs",))
+    relation = event_relation(replace(event, rows="all"), ("obs",))
     return keyed_cells(spark, typed, relation, "id", "_type", entries).distinct()
 
 
@@ -409,7 +406,7 @@ def refresh_views(spark: SparkSession, client: DocumentSource, event: DocumentSo
     client_counts = clients.select(F.explode(F.array(
         F.struct(F.lit(CLIENT_VIEW).alias("view"), F.col("n").alias("row_count")),
         F.struct(F.lit(CLIENT_DETAILED_VIEW).alias("view"), F.col("n").alias("row_count")))).alias("c")).select("c.*")
-    typed = (spark.sql(f"SELECT DISTINCT id, _type FROM ({event_relation(replace(event, rows='all').spread(spark), ())})")
+    typed = (spark.sql(f"SELECT DISTINCT id, _type FROM ({event_relation(replace(event, rows='all'), ())})")
              .groupBy("_type").agg(F.count(F.lit(1)).alias("n")))
     event_counts = typed.select(F.explode(F.array(
         F.struct(F.lit(EVENT_VIEW).alias("view"), F.col("n").alias("row_count")),

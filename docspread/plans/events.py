@@ -32,7 +32,7 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
     removes copies then moves those small tuples, never whole documents.
     """
     configure(spark)
-    return spark.sql(C.event_relation(raw_event_source(base_dir).spread(spark)))
+    return spark.sql(C.event_relation(raw_event_source(base_dir)))
 
 
 def events_of_type(spark: SparkSession, base_dir: str, event_type: str = C.CONTACT_VISIT) -> DataFrame:
@@ -267,7 +267,7 @@ def event_key_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     filled = cells.groupBy("view", "key").agg(F.count(F.lit(1)).alias("filled"))
     totals = (events(spark, base_dir).where("_type IS NOT NULL").select("id", F.col("_type").alias("event_type"))
               .distinct().groupBy("event_type").agg(F.count(F.lit(1)).alias("total")))
-    columns = F.broadcast(_view_columns(spark, views))
+    columns = _view_columns(spark, views)
     return (columns.join(totals, "event_type").join(filled, ["view", "key"], "left")
             .select("view", "key", "total", F.coalesce("filled", F.lit(0)).alias("filled"))
             .withColumn("fill_rate", F.col("filled") / F.col("total")))
@@ -283,7 +283,7 @@ def approx_event_key_cardinality(spark: SparkSession, base_dir: str, lg_k: int =
     views, cells = _type_view_cells(spark, base_dir)
     est = cells.groupBy("view", "key").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input("value"), lg_k)).alias("distinct_values"))
-    columns = F.broadcast(_view_columns(spark, views))
+    columns = _view_columns(spark, views)
     return (columns.join(est, ["view", "key"], "left")
             .select("view", "key", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("double").alias("distinct_values")))
 

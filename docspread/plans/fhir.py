@@ -37,7 +37,7 @@ DELETED = "(res_deleted_at IS NOT NULL OR coalesce(res_encoding, '') = 'DEL')"
 
 def resources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every resource version with its parsed document ``_doc``."""
-    return resource_source(base_dir).spread(spark).parsed_frame(spark)
+    return resource_source(base_dir).parsed_frame(spark)
 
 
 def json_view_name(res_type: str) -> str:
@@ -400,6 +400,14 @@ def fhir_ingest_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify_versions(rows).select("pid", "res_id", "res_type", "res_ver", "status")
 
 
+def comparable(value: str) -> str:
+    """Text that is equal for equal JSON values: type first, numbers by value."""
+    number = f"coalesce(CAST(try_cast({value} AS DECIMAL(38, 18)) AS STRING), CAST(try_cast({value} AS DOUBLE) AS STRING))"
+    kind = f"schema_of_variant({value})"
+    return (f"CASE WHEN {kind} = 'BIGINT' OR {kind} = 'DOUBLE' OR {kind} LIKE 'DECIMAL%' THEN concat('number ', {number}) "
+            f"ELSE concat({kind}, ' ', CAST({value} AS STRING)) END")
+
+
 def fhir_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaf paths added, removed or changed since each resource's previous version with a document.
 
@@ -412,7 +420,7 @@ def fhir_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = skew.rank_within_groups(docs.select("pid", "res_id", "res_ver"), ["res_id"], ["res_ver"], name="seq")
     leaves = (docs.selectExpr("pid", f"explode_outer({S.leaves(DOC, TEXT)}) AS leaf").where("leaf IS NOT NULL")
               .join(ranked, "pid")
-              .selectExpr("res_id", "seq", "leaf.path AS path", "CAST(leaf.value AS STRING) AS value"))
+              .selectExpr("res_id", "seq", "leaf.path AS path", f"{comparable('leaf.value')} AS value"))
     cur = leaves.select("res_id", "seq", "path", F.col("value").alias("new"), F.lit(True).alias("in_new"))
     prev = leaves.select("res_id", (F.col("seq") + 1).alias("seq"), "path", F.col("value").alias("old"),
                          F.lit(True).alias("in_old"))

@@ -50,6 +50,8 @@ class DocumentSource:
 
     ``rows``: ``"all"`` keeps every row; ``"distinct"`` drops exact copies;
     ``"latest"`` keeps, per ``key``, the row with the greatest ``version``.
+    ``spread_to`` deals the rows out to that many tasks before they are parsed;
+    it suits a few large files that cannot be split, and costs a shuffle.
     """
 
     relation: str
@@ -63,18 +65,6 @@ class DocumentSource:
     def with_relation(self, relation: str) -> DocumentSource:
         return replace(self, relation=relation)
 
-    def spread(self, spark: SparkSession) -> DocumentSource:
-        """Spread the rows over the session's cores when the scan yields fewer splits.
-
-        Parsing and flattening are CPU-bound and run in the scan stage, so an
-        input of one or a few large files would otherwise be processed by as
-        many tasks as it has splits. Inputs that already scan into enough
-        splits are left alone and pay no shuffle.
-        """
-        splits = spark.sql(f"SELECT * FROM {self.relation}").rdd.getNumPartitions()
-        cores = spark.sparkContext.defaultParallelism
-        return replace(self, spread_to=cores) if splits < cores else self
-
     @property
     def columns(self) -> tuple[str, ...]:
         return self.regular + ((self.doc,) if self.doc not in self.regular else ())
@@ -109,7 +99,7 @@ class DocumentSource:
         promise, so picking among their values picks the same values.
         """
         configure(spark)
-        raw = replace(self, rows="all").spread(spark)
+        raw = replace(self, rows="all")
         if self.rows == "latest":
             # Each value is picked on its own: rows sharing a key and version are identical.
             version = quote_ident(self.version)
