@@ -7,8 +7,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from ..session import ship_package
 
 PIECE_BYTES = 4 << 20
+# Spark hands texts to Python in batches of at most this many rows and bytes, which bounds both sides' memory.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+                "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
+
+def prepare(spark: SparkSession) -> None:
+    """Ship the package to the executors and bound the size of Arrow batches in this session."""
+    ship_package(spark)
+    for name, limit in BATCH_LIMITS.items():
+        spark.conf.set(name, limit)
 
 
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:

@@ -21,9 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import read_table
-from .batches import by_piece
+from .batches import by_piece, prepare
 
 # How byte-level vocabularies split a text into words before merging.
 WORDS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -122,7 +121,7 @@ def encode_decode(spark: SparkSession, text: Column | str, vocabulary: str) -> C
     job starts. ``ids`` holds little-endian unsigned 32-bit integers. A NULL
     text counts as empty: no ids, and decoded to the empty string.
     """
-    ship_package(spark)
+    prepare(spark)
     with open(vocabulary, encoding="utf-8") as file:
         spec = spark.sparkContext.broadcast(file.read())
 

@@ -22,16 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_location, ship_package
+from ..session import fresh_location
 from ..sources.tables import read_table
-from .batches import pieces
+from .batches import prepare
 
 # Runs of ASCII letters, digits and all characters beyond ASCII; letters A-Z compare without case.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
 # Phrases searched in one pass over the index; more are searched in further passes.
 ITEMS_PER_PASS = 20_000
-BLOCK_BYTES = 16 << 20
+BLOCK_CHARS = 12 << 20
 
 BLOCK = pa.schema([("doc_ids", pa.list_(pa.int64())), ("starts", pa.binary()), ("lengths", pa.binary()),
                    ("terms", pa.binary()), ("offsets", pa.binary()), ("positions", pa.binary())])
@@ -102,15 +102,24 @@ def among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
 
 def write_index(docs: DataFrame, path: str, gap: int = 64) -> None:
     """Store the positional index of all whole texts; ``gap`` bounds the slop that searches may use."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, size = [], [], 0
+
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"doc_ids": ids} | Block.build(texts, gap)], BLOCK)
+
         for batch in batches:
-            start = 0
-            for part in pieces(batch.column("text"), BLOCK_BYTES):
-                ids = batch.column("doc_id").slice(start, len(part)).to_pylist()
-                start += len(part)
-                yield pa.RecordBatch.from_pylist([{"doc_ids": ids} | Block.build(part.to_pylist(), gap)], BLOCK)
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text or "")
+                if size >= BLOCK_CHARS:
+                    yield block()
+                    ids, texts, size = [], [], 0
+        if ids:
+            yield block()
 
     docs.select("doc_id", "text").mapInArrow(build, BLOCK_DDL).write.parquet(path)
 
@@ -134,7 +143,7 @@ def search(spark: SparkSession, path: str, items: list[tuple[str, str | None]],
     with it, all words of a window within ``slop`` words of its rarest one,
     which is then the word hit.
     """
-    ship_package(spark)
+    prepare(spark)
     asked: dict[tuple[bytes, ...], list[str]] = {}
     for item, text in items:
         for words in set(windows(text, window)):

@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import read_table
-from .batches import by_piece
+from .batches import by_piece, prepare
 
 # Words of lower-case text: runs of ASCII letters and of all characters beyond ASCII.
 WORDS = re.compile("[a-z\u0080-\U0010ffff]+")
@@ -173,7 +172,7 @@ def identify(texts: list[str | None], table: WordTable) -> pa.Array:
 
 def language(spark: SparkSession, text: Column | str, model: Languages | None) -> Column:
     """``lang``, ``score`` and ``spans`` of each whole text; ``und`` without letters or without a model."""
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model or Languages([UNKNOWN], {}, np.zeros((1, 1)), {}))
 
     @F.arrow_udf("lang string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>")

@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import read_table
 from . import boosting
-from .batches import by_piece
+from .batches import by_piece, prepare
 from .training import labelled_sample
 
 SYMBOLS = "#*$%&|<>"
@@ -70,7 +69,7 @@ COUNTED = pa.struct([(name, pa.int64()) for name in COUNTS] + [("good", pa.float
 
 def assess(spark: SparkSession, text: Column | str, trees: boosting.Trees | None = None) -> Column:
     """Struct of the statistics in ``COUNTS`` and ``good``, the trees' score (1 without trees). NULL has no words."""
-    ship_package(spark)
+    prepare(spark)
 
     def work(texts: list[str | None]) -> pa.Array:
         counts = np.array([count_text(t or "") for t in texts], np.int64)

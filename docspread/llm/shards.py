@@ -22,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import fresh_location, ship_package
+from ..session import fresh_location
 from ..sources.tables import read_table
 from . import files
-from .batches import pieces
+from .batches import pieces, prepare
 
 # Bits per key in each bitmap of the hash: more bits, fewer bitmaps.
 SPREAD = 2
@@ -190,7 +190,7 @@ def write_shards(docs: DataFrame, vocabulary: str, end_id: int, folder: str) ->
     ids stay side by side unless a shard ends between them.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     with open(vocabulary, encoding="utf-8") as file:
         spec = spark.sparkContext.broadcast(file.read())
 
@@ -229,7 +229,7 @@ DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the shards: ``doc_id``, ids of all documents before it, and its ids (32-bit, little-endian)."""
-    ship_package(spark)
+    prepare(spark)
     order = Window.orderBy("part", "turn").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shard file, so this running sum stays small.
     shards = spark.read.parquet(f"{folder}/manifest").select(

@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import read_table
-from .batches import by_piece
+from .batches import by_piece, prepare
 from .training import labelled_sample
 
 # Words of lower-case text: runs of ASCII letters and of all characters beyond ASCII.
@@ -135,7 +134,7 @@ def toxicity(spark: SparkSession, text: Column | str, model: tuple | None) -> Co
 
     A text without words, NULL included, scores 0; so does every text without a model.
     """
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model or ({}, -np.inf))
 
     @F.arrow_udf("score double, offending array<struct<start: long, sentence: string, score: double>>")

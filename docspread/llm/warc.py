@@ -19,9 +19,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_location, ship_package
+from ..session import fresh_location
 from ..sources.tables import read_table
 from . import files
+from .batches import prepare
 
 SKIPPABLE = (0x184D2A5D).to_bytes(4, "little")
 ZSTD = (0xFD2FB528).to_bytes(4, "little")
@@ -135,7 +136,7 @@ MANIFEST = pa.schema([("path", pa.string()), ("n_records", pa.int64()), ("n_byte
 
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write a record for every page; the table ``folder/manifest`` lists the archives."""
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +167,7 @@ RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_by
 
 def read_archives(spark: SparkSession, paths: DataFrame) -> DataFrame:
     """One row per record of the archives named in column ``path``; a damaged record fails the read."""
-    ship_package(spark)
+    prepare(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch.column("path").to_pylist()):
