@@ -22,8 +22,8 @@ from ..sources.tables import read_table
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 ENTROPY = """aggregate(array_distinct(split(url, '')), 0D, (sum, c) -> sum
-    - (length(url) - length(replace(url, c, ''))) / length(url)
-    * log2((length(url) - length(replace(url, c, ''))) / length(url)))"""
+    - (length(url) - length(replace(url, c, ''))) / greatest(length(url), 1)
+    * log2((length(url) - length(replace(url, c, ''))) / greatest(length(url), 1)))"""
 FEATURES = {
     "url_length": "length(url)",
     "depth": "length(path) - length(replace(path, '/', ''))",
