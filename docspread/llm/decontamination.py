@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_location
 from ..sources.tables import read_table
-from .batches import prepare
+from .batches import prepare, release_memory
 
 # Runs of ASCII letters, digits and all characters beyond ASCII; letters A-Z compare without case.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
 # Phrases searched in one pass over the index; more are searched in further passes.
 ITEMS_PER_PASS = 20_000
-BLOCK_CHARS = 12 << 20
+BLOCK_CHARS = 4 << 20
 
 BLOCK = pa.schema([("doc_ids", pa.list_(pa.int64())), ("starts", pa.binary()), ("lengths", pa.binary()),
                    ("terms", pa.binary()), ("offsets", pa.binary()), ("positions", pa.binary())])
@@ -105,6 +105,7 @@ def write_index(docs: DataFrame, path: str, gap: int = 64) -> None:
     prepare(docs.sparkSession)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         ids, texts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -151,6 +152,7 @@ def search(spark: SparkSession, path: str, items: list[tuple[str, str | None]],
     shared = spark.sparkContext.broadcast(asked)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = Block(row)
             ends = int(block.starts[-1] + block.lengths[-1]) + 1
