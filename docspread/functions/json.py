@@ -17,7 +17,7 @@ from collections.abc import Sequence
 OBJECT_TYPE = "MAP<STRING, VARIANT>"
 ARRAY_TYPE = "ARRAY<VARIANT>"
 
-# A JSON string that closes the wrapper used by ``is_single_object``. It starts
+# A JSON string that closes the wrapper used by ``parse``. It starts
 # with an escaped control character, which never appears unescaped in JSON.
 _END_MARK = "\\u0001docspread-end"
 _END_MARK_VALUE = "\u0001docspread-end"
@@ -34,8 +34,17 @@ def quote_str(value: str) -> str:
 
 
 def parse(text_sql: str, strict: bool = False) -> str:
-    """Parse JSON text to VARIANT; lenient parsing turns malformed text into NULL."""
-    return f"{'parse_json' if strict else 'try_parse_json'}({text_sql})"
+    """Parse text that holds exactly one JSON value to VARIANT; other text gives NULL, or an error if ``strict``.
+
+    Spark's parser ignores text after the first value, so the text is parsed
+    inside an array that ends with a marker string. The marker is the second
+    element only if the text was one complete value. Repeated keys are accepted.
+    """
+    closing = quote_str(',"' + _END_MARK + '"]')
+    value = (f"transform(array(try_parse_json(concat('[', {text_sql}, {closing}))), w -> "
+             f"IF(try_variant_get(w, '$[1]', 'string') = {quote_str(_END_MARK_VALUE)}, "
+             f"try_variant_get(w, '$[0]', 'variant'), NULL))[0]")
+    return f"coalesce({value}, parse_json(concat('not one JSON value: ', {text_sql})))" if strict else value
 
 
 def as_object(v_sql: str) -> str:
@@ -107,21 +116,3 @@ def get_string(v_sql: str, segments: Sequence[str]) -> str:
 def key_set(v_sql: str) -> str:
     """Array of the top-level keys of an object, NULL unless it is an object."""
     return f"map_keys({as_object(v_sql)})"
-
-
-def is_single_object(text_sql: str) -> str:
-    """True when the text is exactly one JSON object, with nothing after it.
-
-    Spark's JSON readers stop after the first value and ignore trailing text,
-    so the text is parsed inside an array that ends with a marker string. The
-    marker is found as the second element only if the text was one complete
-    value. Repeated keys are accepted.
-    """
-    closing = quote_str(',"' + _END_MARK + '"]')
-    wrapped = f"try_parse_json(concat('[', {text_sql}, {closing}))"
-    elements = as_array(wrapped)
-    return (
-        f"coalesce(size({elements}) = 2"
-        f" AND CAST(try_element_at({elements}, 2) AS STRING) = {quote_str(_END_MARK_VALUE)}"
-        f" AND {as_object(f'try_element_at({elements}, 1)')} IS NOT NULL, false)"
-    )

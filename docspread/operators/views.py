@@ -24,12 +24,13 @@ LONG_SCHEMA = "view string, {id} {id_type}, key string, value string"
 
 @dataclass(frozen=True)
 class ViewColumn:
-    """One output column: its name, the key label it shows (None for regular columns) and its SQL."""
+    """One output column: its name, the key label it shows (None for regular columns), its SQL and, if nested, its path."""
 
     name: str
     key: str | None
     expr: str
     section: str | None = None
+    path: tuple[str, ...] | None = None
 
 
 @dataclass

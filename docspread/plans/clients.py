@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import as_array, get, get_string, get_text
+from ..functions.json import as_array, get, get_string, get_text, parse
 from ..operators import graph, skew
 from ..session import configure, fresh_location
 from ..sources import versioned
@@ -15,6 +15,7 @@ from ..sources.tables import PARSED, client_source, read_table
 from . import community as C
 from ..operators.views import long_form
 from .events import events
+from ..streaming.counts import run_to_end, table_stream
 
 DOC = PARSED
 CURRENT_COLUMNS = ("id", "server_version", "date_deleted", "is_deleted", "base_entity_id", "json")
@@ -36,7 +37,29 @@ def _current_state(rows: DataFrame) -> DataFrame:
                                               "server_version").alias("r")).select("r.*")
     return latest.selectExpr(
         "id", "server_version", "date_deleted", "date_deleted IS NOT NULL AS is_deleted",
-        f"{get_string('try_parse_json(json)', ['baseEntityId'])} AS base_entity_id", "json")
+        f"{get_string(parse('json'), ['baseEntityId'])} AS base_entity_id", "json")
+
+
+def client_stream_query(stream: DataFrame, out: str, checkpoint: str):
+    """Start a streaming query that adds each micro-batch of the client feed to ``out``; returns the query.
+
+    A replayed batch rewrites its own folder. The latest row per id over all folders
+    is the client table, whatever order the rows arrived in.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        rows = batch.select("id", "date_deleted", "server_version", "json").dropDuplicates(["id", "server_version"])
+        rows.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def stream_client_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest row of every client id, from the client feed read as a stream."""
+    configure(spark)
+    root = fresh_location(spark, "stream_client_current_state")
+    run_to_end(client_stream_query(table_stream(spark, base_dir, "core_client"), f"{root}/rows", f"{root}/checkpoint"))
+    return _current_state(spark.read.parquet(f"{root}/rows")).select(*CURRENT_COLUMNS)
 
 
 def merge_client_feed(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:

@@ -98,11 +98,9 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
         f"{D.section_keys('attention_f_facts', 'map_keys(_aff)')}, "
         f"{D.section_keys(TASKS_SECTION, 'map_keys(_tasks)')}), {_empty_sections()})",
     ]
-    entries = (rel.selectExpr("_type AS event_type", "id", "server_version",
-                              f"explode_outer(concat({', '.join(sections)})) AS e")
-               .where("e IS NOT NULL")
-               .selectExpr("event_type", "id", "server_version", "e.section AS section", "e.key AS key")
-               .distinct())
+    # Copies go before the keys are exploded: one small row per event is shuffled, and the counts combine early.
+    entries = (rel.selectExpr("_type AS event_type", "id", "server_version", f"concat({', '.join(sections)}) AS entries")
+               .dropDuplicates(["id"]).selectExpr("event_type", "id", "server_version", "inline(entries)"))
     aggs = [F.count(F.lit(1)).alias("events")] + list(extra_aggs or [])
     return entries.groupBy("event_type", "section", "key").agg(*aggs)
 
@@ -338,8 +336,9 @@ def event_type_cells(spark: SparkSession, views: list[WideView], event: Document
         f"concat(coalesce(transform(map_entries({as_object(DOC)}), kv -> {entry.format(s=quote_str('top'))}), array()), "
         f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
     )
-    relation = event_relation(replace(event, rows="all"), ("obs",))
-    return keyed_cells(spark, typed, relation, "id", "_type", entries).distinct()
+    relation = (f"SELECT id, any_value(_type) AS _type, any_value(entries) AS entries FROM (SELECT id, _type, "
+                f"{entries} AS entries FROM ({event_relation(replace(event, rows='all'), ('obs',))}) e) k GROUP BY id")
+    return keyed_cells(spark, typed, relation, "id", "_type", "entries")
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables

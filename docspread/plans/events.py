@@ -35,10 +35,15 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql(C.event_relation(raw_event_source(base_dir)))
 
 
+def once(rows: DataFrame, *values: str) -> DataFrame:
+    """``id`` and the named SQL values of every event; copies are dropped by ``id``, before anything is exploded."""
+    return rows.selectExpr("id", *values).dropDuplicates(["id"])
+
+
 def events_of_type(spark: SparkSession, base_dir: str, event_type: str = C.CONTACT_VISIT) -> DataFrame:
     """Events whose top-level ``eventType`` is exactly ``event_type``, with their regular columns and text."""
-    return events(spark, base_dir).where(F.col("_type") == F.lit(event_type)).select(
-        "id", "date_deleted", "server_version", "json").distinct()
+    return once(events(spark, base_dir).where(F.col("_type") == F.lit(event_type)),
+                "date_deleted", "server_version", "json")
 
 
 # Keys pulled by ``extract_event_keys`` and their column names.
@@ -70,12 +75,12 @@ def extract_visit_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_visit_embedded_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys and values of the JSON objects stored as strings in contact visit details."""
-    visits = events(spark, base_dir).where(VISIT)
-    parts = []
-    for section, column in (("prev_cntcts", "_prev"), ("attention_f_facts", "_aff")):
-        parts.append(visits.selectExpr("id", f"{quote_str(section)} AS section", f"explode_outer({column}) AS (key, v)")
-                     .selectExpr("id", "section", "key", "CAST(v AS STRING) AS value"))
-    return parts[0].unionByName(parts[1]).where("value IS NOT NULL").distinct()
+    entries = ", ".join(
+        f"coalesce(transform(map_entries({column}), kv -> named_struct('section', {quote_str(section)}, 'key', kv.key, "
+        f"'value', CAST(kv.value AS STRING))), array())"
+        for section, column in (("prev_cntcts", "_prev"), ("attention_f_facts", "_aff")))
+    visits = once(events(spark, base_dir).where(VISIT), f"concat({entries}) AS entries")
+    return visits.selectExpr("id", "inline(entries)").where("value IS NOT NULL")
 
 
 def decode_open_test_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,34 +95,30 @@ def decode_open_test_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
             .distinct())
 
 
+def text_entries(map_sql: str) -> str:
+    """Entries of a map of JSON values, as an array of ``(key, value)`` texts."""
+    return f"transform(map_entries({map_sql}), kv -> named_struct('key', kv.key, 'value', CAST(kv.value AS STRING)))"
+
+
 def explode_event_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ``(id, key, value)`` row per top-level entry of every event document."""
-    return (events(spark, base_dir).selectExpr("id", f"explode_outer({as_object(DOC)}) AS (key, v)")
-            .where("key IS NOT NULL")
-            .selectExpr("id", "key", "CAST(v AS STRING) AS value").distinct())
+    return once(events(spark, base_dir), f"{text_entries(as_object(DOC))} AS entries").selectExpr("id", "inline(entries)")
 
 
 def explode_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per object element of each event's ``obs`` array, with its 1-based position."""
     elements = as_array(get(DOC, [C.OBS_TITLE]))
-    return (
-        events(spark, base_dir)
-        .selectExpr("id", f"posexplode_outer({elements}) AS (pos, el)")
-        .where(f"{as_object('el')} IS NOT NULL")
-        .selectExpr(
-            "id", "CAST(pos + 1 AS INT) AS position",
-            f"{get_text('el', [C.OBS_ITEM])} AS field",
-            f"transform({as_array(get('el', ['values']))}, x -> CAST(x AS STRING)) AS `values`",
-            "CAST(el AS STRING) AS element",
-        )
-        .distinct()
-    )
+    rows = (f"transform({elements}, (el, i) -> named_struct('position', CAST(i + 1 AS INT), "
+            f"'field', {get_text('el', [C.OBS_ITEM])}, "
+            f"'values', transform({as_array(get('el', ['values']))}, x -> CAST(x AS STRING)), "
+            f"'element', IF({as_object('el')} IS NOT NULL, CAST(el AS STRING), NULL)))")
+    return once(events(spark, base_dir), f"{rows} AS elements").selectExpr("id", "inline(elements)").where(
+        "element IS NOT NULL")
 
 
 def flatten_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event's observation map ``obs.<field>.<attribute>`` as ``(id, key, value)`` rows."""
-    return (events(spark, base_dir).selectExpr("id", "explode_outer(_obs) AS (key, v)").where("key IS NOT NULL")
-            .selectExpr("id", "key", "CAST(v AS STRING) AS value").distinct())
+    return once(events(spark, base_dir), f"{text_entries('_obs')} AS entries").selectExpr("id", "inline(entries)")
 
 
 # ---------------------------------------------------------------- catalogues

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import structure as S
-from ..functions.json import as_text, get_text, is_single_object, quote_ident, quote_str, string_value
+from ..functions.json import as_object, as_text, get_text, parse, quote_ident, quote_str, string_value
 from ..operators import graph, naming as N, skew
-from ..operators.views import (ViewColumn, WideView, catalog_name, keyed_cells, manifest_frame, publish_view,
+from ..operators.views import (BROADCAST_ROWS, ViewColumn, WideView, catalog_name, manifest_frame, publish_view,
                                publish_views)
 from ..session import configure, ensure_checkpoint_dir, fresh_location
 from ..sources.tables import (PARSED, RESOURCE_REGULAR, forced_id_frame, parquet_relation, read_table,
@@ -331,9 +331,9 @@ def deep_views(spark: SparkSession, base_dir: str) -> list[WideView]:
             if key is None:
                 columns.append(ViewColumn(name, None, quote_ident(name)))
             elif section == "ref":
-                columns.append(ViewColumn(name, key, "_reference", "ref"))
+                columns.append(ViewColumn(name, key, "_reference", "ref", ()))
             else:
-                columns.append(ViewColumn(name, key, get_text(DOC, list(path)), "path"))
+                columns.append(ViewColumn(name, key, get_text(DOC, list(path)), "path", tuple(path)))
         out.append(WideView(view, relation, columns, "pid", where=f"res_type = {quote_str(t)}", group=t))
     return out
 
@@ -358,46 +358,59 @@ def deep_relation(spark: SparkSession, base_dir: str) -> str:
 
 
 def fhir_deep_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the deep views; return their cells ``(view, pid, key, value)`` from one pass."""
+    """Publish the deep views; return their cells ``(view, pid, path, key, value)`` from one pass.
+
+    Cells are matched to columns by path, as two paths can share a dotted
+    key. The reference string has an empty path.
+    """
     views = deep_views(spark, base_dir)
     for v in views:
         publish_view(spark, v, name="deep_" + catalog_name(v.view))
-    entries = (
-        f"concat(array(named_struct('section', 'ref', 'key', concat(res_type, '.{REFERENCE_KEY}'), 'value', _reference)), "
-        f"transform({S.nodes(DOC, TEXT)}, n -> named_struct('section', 'path', "
-        f"'key', concat(res_type, '.', array_join(n.path, '.')), 'value', CAST(n.value AS STRING))))"
-    )
-    return keyed_cells(spark, views, views[0].relation if views else deep_relation(spark, base_dir),
-                       "pid", "res_type", entries)
+    columns = [(v.group, v.view, list(c.path)) for v in views for c in v.key_columns]
+    manifest = spark.createDataFrame(columns, "res_type string, view string, path array<string>")
+    if len(columns) <= BROADCAST_ROWS:
+        manifest = F.broadcast(manifest)
+    entries = (f"concat(array(named_struct('path', CAST(array() AS ARRAY<STRING>), 'value', _reference)), "
+               f"transform({S.nodes(DOC, TEXT)}, n -> named_struct('path', n.path, 'value', CAST(n.value AS STRING))))")
+    cells = spark.sql(f"SELECT res_type, pid, explode_outer({entries}) AS e FROM ({deep_relation(spark, base_dir)}) r").where(
+        "e.value IS NOT NULL").select("res_type", "pid", "e.path", "e.value")
+    label = F.when(F.size("path") == 0, F.lit(REFERENCE_KEY)).otherwise(F.array_join("path", "."))
+    return cells.join(manifest, ["res_type", "path"]).select(
+        "view", "pid", "path", F.concat("res_type", F.lit("."), label).alias("key"), "value")
 
 
 # ---------------------------------------------------------------- ingest and history
 
 def classify_versions(rows: DataFrame) -> DataFrame:
-    """Add ``status``: deleted, external (no text), malformed, or valid."""
+    """Add ``document``, the parsed text, and ``status``: deleted, external (no text), malformed, or valid."""
+    rows = rows.withColumn("document", F.expr(parse(TEXT)))
     status = (F.when(F.col(TEXT).isNull() & F.col("res_deleted_at").isNotNull(), "deleted")
               .when(F.col(TEXT).isNull(), "external")
-              .when(~F.expr(is_single_object(TEXT)), "malformed")
+              .when(F.expr(f"{as_object('document')} IS NULL"), "malformed")
               .otherwise("valid"))
     return rows.withColumn("status", status)
 
 
-def ingest_versions(spark: SparkSession, rows: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid versions with their parsed document and quarantine malformed ones; count per status."""
+def ingest_versions(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Classify and write every version once; returns the written table.
+
+    ``path/versions`` has a folder per status: ``status=valid`` holds parsed
+    documents, ``status=malformed`` the raw texts. ``path/counts`` has the
+    number of versions per status.
+    """
     configure(spark)
-    classified = classify_versions(rows)
-    (classified.where("status = 'valid'").withColumn("document", F.expr(f"parse_json({TEXT})"))
-     .drop(TEXT).write.mode("errorifexists").parquet(valid_path))
-    classified.where("status = 'malformed'").write.mode("errorifexists").parquet(quarantine_path)
-    return classified.groupBy("status").agg(F.count(F.lit(1)).alias("versions"))
+    raw = F.when(F.col("status") == "malformed", F.col(TEXT))
+    classify_versions(rows).withColumn(TEXT, raw).write.partitionBy("status").parquet(f"{path}/versions")
+    written = spark.read.parquet(f"{path}/versions")
+    written.groupBy("status").agg(F.count(F.lit(1)).alias("versions")).write.parquet(f"{path}/counts")
+    return written
 
 
 def fhir_ingest_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every version, writing valid and malformed ones to their tables; ``(pid, ..., status)``."""
     root = fresh_location(spark, "fhir_ingest")
     rows = read_table(spark, base_dir, "hfj_res_ver")
-    ingest_versions(spark, rows, f"{root}/valid", f"{root}/quarantine")
-    return classify_versions(rows).select("pid", "res_id", "res_type", "res_ver", "status")
+    return ingest_versions(spark, rows, root).select("pid", "res_id", "res_type", "res_ver", "status")
 
 
 def comparable(value: str) -> str:

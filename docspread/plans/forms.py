@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import as_array, as_object, get_string, get_text, is_single_object, key_set
+from ..functions.json import as_array, as_object, get_string, get_text, key_set, parse
 from ..operators import discover as D
 from ..operators import naming as N
 from ..operators.views import ViewColumn, WideView, keyed_cells, manifest_frame, publish_views, quote_ident
@@ -139,38 +139,41 @@ GROUP BY xform_id, label
 
 def form_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per form, submissions by review outcome (the validation ``uid``), or ``unreviewed``."""
-    uid = get_string("try_parse_json(validation_status)", ["uid"])
+    uid = get_string(parse("validation_status"), ["uid"])
     rows = read_table(spark, base_dir, "logger_instance").where("xform_id IS NOT NULL").selectExpr(
         "xform_id", f"coalesce({uid}, 'unreviewed') AS label")
     return rows.groupBy("xform_id", "label").agg(F.count(F.lit(1)).alias("submissions"))
 
 
 def classify_submissions(rows: DataFrame) -> DataFrame:
-    """Add ``status``: malformed (not one JSON object), redelivered (a later copy of a uuid), or valid."""
-    valid = F.expr(is_single_object("json"))
-    tagged = rows.withColumn("_valid", valid)
+    """Add ``answers``, the parsed document, and ``outcome``: malformed, redelivered (a later copy of a uuid), or valid.
+
+    Text that is not one JSON object is malformed.
+    """
+    tagged = (rows.withColumn("answers", F.expr(parse("json")))
+              .withColumn("_valid", F.expr(f"{as_object('answers')} IS NOT NULL")))
     first = (tagged.where("_valid AND uuid IS NOT NULL").groupBy("uuid")
              .agg(F.min(F.struct("date_created", "id")).alias("_first")))
     joined = tagged.join(first, "uuid", "left")
     later = (F.col("_first").isNotNull() & (F.struct("date_created", "id") != F.col("_first")))
     status = F.when(~F.col("_valid"), "malformed").when(later, "redelivered").otherwise("valid")
-    return joined.withColumn("status", status).drop("_valid", "_first")
+    return joined.withColumn("outcome", status).drop("_valid", "_first")
+
 
+def ingest_submissions(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Classify and write every submission once, in a folder per ``outcome``; returns the written table.
 
-def ingest_submissions(spark: SparkSession, rows: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid submissions with parsed answers, quarantine malformed ones; re-deliveries are left out."""
+    ``outcome=valid`` holds the parsed answers, ``outcome=malformed`` is the quarantine.
+    """
     configure(spark)
-    classified = classify_submissions(rows)
-    (classified.where("status = 'valid'").withColumn("answers", F.expr("parse_json(json)"))
-     .write.mode("errorifexists").parquet(valid_path))
-    classified.where("status = 'malformed'").write.mode("errorifexists").parquet(quarantine_path)
-    return classified.groupBy("status").agg(F.count(F.lit(1)).alias("submissions"))
+    classify_submissions(rows).write.partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path)
 
 
 def form_submission_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every submission and write the valid ones; ``(id, xform_id, uuid, status)``."""
     root = fresh_location(spark, "form_ingest")
     rows = read_table(spark, base_dir, "logger_instance")
-    ingest_submissions(spark, rows, f"{root}/valid", f"{root}/quarantine")
-    return classify_submissions(rows).select("id", "xform_id", "uuid", "status")
+    return ingest_submissions(spark, rows, f"{root}/submissions").select(
+        "id", "xform_id", "uuid", F.col("outcome").alias("status"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.json import get_string
+from ..functions.json import get_string, parse
 from ..session import configure, fresh_location
 from ..sources.tables import table_path
 
@@ -56,12 +56,11 @@ def run_to_end(query) -> None:
 def event_daily_counts_query(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str):
     """Start the per type and event day count over a stream of event rows; returns the query."""
     configure(spark)
-    doc = "try_parse_json(json)"
-    rows = (stream.select("id", "json").dropDuplicates(["id"])
-            .selectExpr(f"{get_string(doc, ['eventType'])} AS event_type",
-                        f"{get_string(doc, ['eventDate'])} AS event_date")
-            .selectExpr("event_type", "try_to_date(substring(event_date, 1, 10), 'yyyy-MM-dd') AS day")
-            .where("event_type IS NOT NULL AND day IS NOT NULL"))
+    rows = (stream.selectExpr("id", f"{parse('json')} AS doc")
+            .selectExpr("id", f"{get_string('doc', ['eventType'])} AS event_type",
+                        f"{get_string('doc', ['eventDate'])} AS event_date")
+            .selectExpr("id", "event_type", "try_to_date(substring(event_date, 1, 10), 'yyyy-MM-dd') AS day")
+            .where("event_type IS NOT NULL AND day IS NOT NULL").dropDuplicates(["id"]))
     counts = rows.groupBy("event_type", "day").agg(F.count(F.lit(1)).alias("events"))
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(_epoch_writer(out)).trigger(availableNow=True).start())

@@ -139,5 +139,5 @@ def test_reading_few_view_columns_shuffles_only_those(spark, odd_dir):
     view = built.views[0]
     plan = plan_of(view.frame(spark).select("id", "_rev"))
     assert "Exchange hashpartitioning(id" in plan
-    assert plan.count("try_variant_get(") == 2
+    assert plan.count("try_variant_get(_doc") == 2
     assert view.frame(spark).count() == view.frame(spark).select("id").distinct().count()
