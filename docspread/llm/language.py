@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import fresh_location
 from ..sources.tables import read_table
 from .batches import by_piece, prepare
 
@@ -186,13 +187,15 @@ def language(spark: SparkSession, text: Column | str, model: Languages | None) -
 def fit_languages(docs: DataFrame, per_language: int = 300) -> Languages | None:
     """Learn from whole texts of at most ``per_language`` documents of each value of ``lang``.
 
-    Ids are chosen first, in the order of a hash, so texts of other documents
-    are not moved.
+    Ids are chosen first, in the order of a hash, and written, so Spark knows
+    how few they are and need not move the texts of other documents.
     """
+    spark, path = docs.sparkSession, fresh_location(docs.sparkSession, "language_sample")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = (docs.where("lang IS NOT NULL").select("doc_id", "lang").withColumn("turn", turn)
               .where(F.col("turn") <= per_language).select("doc_id", F.col("lang").alias("label")))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text").toArrow()
+    chosen.write.parquet(path)
+    rows = docs.select("doc_id", "text").join(spark.read.parquet(path), "doc_id").select("label", "text").toArrow()
     return fit([(r["label"], r["text"] or "") for r in rows.to_pylist()])
 
 
