@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 SHORTEN_OVER = 59
 SHORTEN_HEAD = 9
 SHORTEN_TAIL = 49
+# Unique names of the entries in ``entry``, in order; ignores case.
+FREE_NAMES = """aggregate(entry, CAST(array() AS array<string>), (taken, e) -> concat(taken, array(
+    IF(exists(taken, t -> lower(t) = lower(e.name)),
+       filter(transform(sequence(2, size(taken) + 2), n -> concat(e.name, '_', n)),
+              c -> NOT exists(taken, t -> lower(t) = lower(c)))[0],
+       e.name))))"""
 
 
 def shorten_keys(catalogue: DataFrame, key: str = "key", name: str = "name") -> DataFrame:
@@ -48,8 +54,8 @@ def column_manifest(views: DataFrame, entries: DataFrame, regular: Sequence[str]
     ``views`` lists the views (column ``view``); ``entries`` holds
     ``view, key, name`` plus whatever ``order`` sorts on within a view.
     Positions start at 1 with the regular columns (key NULL). A name equal,
-    ignoring case, to an earlier name of the view gets ``_2``, ``_3`` ... in
-    position order.
+    ignoring case, to an earlier name of the view gets the first free of
+    ``_2``, ``_3`` ... in position order.
     """
     by_view = Window.partitionBy("view").orderBy(*order)
     section = F.col("section") if "section" in entries.columns else F.lit(None).cast("string")
@@ -67,21 +73,18 @@ def column_manifest(views: DataFrame, entries: DataFrame, regular: Sequence[str]
         F.lit(None).cast("string").alias("section"),
     )
     named = fixed.unionByName(keyed)
-    same_name = Window.partitionBy("view", F.lower("name")).orderBy("position")
-    rank = F.row_number().over(same_name)
-    return named.select(
-        "view",
-        F.col("position").cast("int").alias("position"),
-        F.when(rank > 1, F.concat(F.col("name"), F.lit("_"), rank.cast("string"))).otherwise(F.col("name")).alias("column"),
-        "key",
-        "section",
-    )
+    # Names can only collide with names that are equal but for trailing numbers.
+    stem = F.regexp_replace(F.lower("name"), r"(_\d+)+$", "")
+    alike = named.groupBy("view", stem.alias("stem")).agg(
+        F.array_sort(F.collect_list(F.struct("position", "name", "key", "section"))).alias("entry"))
+    return (alike.withColumn("column", F.expr(FREE_NAMES))
+            .select("view", F.expr("inline(arrays_zip(entry, column))"))
+            .select("view", F.col("entry.position").cast("int").alias("position"), "column", "entry.key", "entry.section"))
 
 
 MANIFEST_COLUMNS = ("view", "position", "column", "key")
 
 
-
 def collect_columns(views: DataFrame, entries: DataFrame, regular: Sequence[str], order: Sequence[str],
                     extra: Sequence[str] = ()) -> dict[str, list[tuple]]:
     """The same manifest as ``column_manifest``, named on the driver from one collect.

@@ -8,6 +8,8 @@ one task; these operators split the hot keys instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,15 +70,17 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]
     Keys holding at least ``hot_share`` of the left rows (at most
     ``1 / hot_share`` keys, so the list is broadcast) are salted: their left
     rows get a bucket from a hash of ``salt_of`` columns and their right rows
-    are copied into every bucket. Other keys join as usual. Rows and matches
+    are copied into every bucket. Left rows without a key match nothing and are
+    spread over the buckets too. Other keys join as usual. Rows and matches
     are the same as the plain left join; the hash keeps buckets stable when a
     lost task is recomputed.
     """
     keys = [key] if isinstance(key, str) else list(key)
     hot = F.broadcast(hot_keys(left, keys, hot_share).withColumn("_hot", F.lit(True)))
     bucket = F.pmod(F.xxhash64(*salt_of), F.lit(salt_buckets)).cast("int")
+    no_key = reduce(or_, (F.col(k).isNull() for k in keys))
     l2 = (left.join(hot, keys, "left")
-          .withColumn("_salt", F.when(F.col("_hot"), bucket).otherwise(F.lit(0)))
+          .withColumn("_salt", F.when(F.col("_hot") | no_key, bucket).otherwise(F.lit(0)))
           .drop("_hot"))
     r2 = (right.join(hot, keys, "left")
           .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))

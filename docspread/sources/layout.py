@@ -12,10 +12,14 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.json import get_text, parse, quote_ident
 from ..session import configure
 
+# Column that marks rows whose partition value is the empty string.
+EMPTY = "_partition_is_empty"
+
 
 def with_promoted_keys(rows: DataFrame, doc: str, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one text column per key path, parsing each document once."""
@@ -31,16 +35,41 @@ def promote_json_keys(spark: SparkSession, rows: DataFrame, doc: str, keys: Mapp
     """Write ``rows`` with promoted key columns as a catalog table; return the table.
 
     ``partition_by`` gives one folder per value; ``bucket_by`` hashes rows
-    into ``buckets`` files per partition, sorted on the key. The table must
-    not exist yet; without a name a new one is made for this run.
+    into ``buckets`` files per partition, sorted on the key. Rows of one
+    folder and bucket are brought together first, so each gets one file, or
+    several where Spark splits a large one. The table must not exist yet;
+    without a name a new one is made for this run.
     """
     configure(spark)
     name = table or f"docspread_layout_{uuid.uuid4().hex[:12]}"
     df = with_promoted_keys(rows, doc, keys)
+    together = []
+    if partition_by:
+        df = df.withColumn(EMPTY, F.col(partition_by) == "")
+        together.append(partition_by)
+    if bucket_by:
+        df = df.withColumn("_bucket", F.pmod(F.hash(bucket_by), F.lit(buckets)))
+        together.append("_bucket")
+    if together:
+        df = df.hint("rebalance", *together).drop("_bucket")
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     writer.saveAsTable(name)
-    return spark.table(name)
+    return read_layout(spark, name, partition_by)
+
+
+def read_layout(spark: SparkSession, name: str, partition_by: str | None = None) -> DataFrame:
+    """A table written by ``promote_json_keys``, with empty partition values told from missing ones.
+
+    Both share the folder for missing values. It is read apart, so filters
+    on the partition column still skip folders.
+    """
+    rows = spark.table(name)
+    if not partition_by:
+        return rows
+    folder = F.col(partition_by)
+    nameless = rows.where(folder.isNull()).withColumn(partition_by, F.when(F.col(EMPTY), ""))
+    return rows.where(folder.isNotNull()).select(nameless.columns).unionAll(nameless).drop(EMPTY)

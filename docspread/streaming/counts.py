@@ -9,23 +9,13 @@ the current result is, per group, the row of the latest epoch.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.json import get_string, parse
 from ..session import configure, fresh_location
 from ..sources.tables import table_path
 
-# The per-key state function runs in executor Python workers; shipping this
-# module's functions by value means executors need pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Read one table of a folder as a stream of its Parquet files."""
@@ -74,48 +64,27 @@ def stream_event_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_per_key(spark, f"{root}/out", ["event_type", "day"]).select("event_type", "day", "events")
 
 
-DELTA_SCHEMA = "xform_id long, day date, delta long"
-EARLIEST_SCHEMA = "at long, id long, xform_id long, day date"
-
-
-def _earliest_moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest row of one uuid; emit -1/+1 moves of its (form, day) when it changes."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        first = pdf.sort_values(["at", "id"]).iloc[0]
-        cand = (int(first["at"]), int(first["id"]), first["xform_id"], first["day"])
-        if best is None or (cand[0], cand[1]) < (best[0], best[1]):
-            best = cand
-    if best is None or (old is not None and (old[0], old[1]) == (best[0], best[1])):
-        return
-    state.update((best[0], best[1], None if pd.isna(best[2]) else int(best[2]), best[3]))
-    moves = []
-    if old is not None and old[2] is not None:
-        moves.append((int(old[2]), old[3], -1))
-    if not pd.isna(best[2]):
-        moves.append((int(best[2]), best[3], 1))
-    if moves:
-        yield pd.DataFrame(moves, columns=["xform_id", "day", "delta"])
-
-
 def form_submission_counts_query(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str):
-    """Start the per form and receipt day count of distinct uuids; returns the query."""
+    """Start keeping the earliest submission of every uuid; returns the query. ``submission_counts`` reads ``out``."""
     configure(spark)
     rows = stream.where("uuid IS NOT NULL").selectExpr(
-        "uuid", "unix_micros(date_created) AS at", "id", "xform_id",
-        "date_from_unix_date(CAST(floor(unix_micros(date_created) / 86400000000) AS INT)) AS day")
-    moves = rows.groupBy("uuid").applyInPandasWithState(
-        _earliest_moves, DELTA_SCHEMA, EARLIEST_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (moves.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        "uuid", "struct(unix_micros(date_created) AS at, id, xform_id, "
+        "date_from_unix_date(CAST(floor(unix_micros(date_created) / 86400000000) AS INT)) AS day) AS submission")
+    earliest = rows.groupBy("uuid").agg(F.min("submission").alias("earliest"))
+    return (earliest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(_epoch_writer(out)).trigger(availableNow=True).start())
 
 
+def submission_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Submissions per form and UTC day of receipt; a uuid counts where its earliest submission falls."""
+    earliest = spark.read.parquet(out).groupBy("uuid").agg(F.min("earliest").alias("first"))
+    return (earliest.select("first.*").where("xform_id IS NOT NULL").groupBy("xform_id", "day")
+            .agg(F.count(F.lit(1)).alias("submissions")))
+
+
 def stream_form_submission_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming count of submissions per form and UTC day of receipt, re-deliveries counted once."""
     root = fresh_location(spark, "stream_form_submission_counts")
     run_to_end(form_submission_counts_query(spark, table_stream(spark, base_dir, "logger_instance"),
                                             f"{root}/out", f"{root}/checkpoint"))
-    deltas = spark.read.parquet(f"{root}/out")
-    return (deltas.groupBy("xform_id", "day").agg(F.sum("delta").alias("submissions"))
-            .where("submissions > 0").select("xform_id", "day", "submissions"))
+    return submission_counts(spark, f"{root}/out")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from docspread.functions.json import parse
 from docspread.functions.structure import keyed_map, keyed_values
-from docspread.operators.naming import dedupe_names
+from docspread.operators.naming import column_manifest, dedupe_names
 from docspread.operators.skew import rank_within_groups
 from docspread.operators.views import unique_catalog_names
 from docspread.plans.fhir import comparable
+from docspread.sources.layout import promote_json_keys
 
 
 def test_names_stay_unique():
@@ -16,6 +17,25 @@ def test_names_stay_unique():
     assert list(unique_catalog_names(["a b", "a.b", "a b 2"]).values()) == ["a_b", "a_b_2", "a_b_2_2"]
 
 
+def test_manifest_names_stay_unique(spark):
+    names = ["ID", "K", "k", "k_2", "k", "other", "k_2_2"]
+    entries = spark.createDataFrame([("v", str(i), n) for i, n in enumerate(names)], "view string, key string, name string")
+    rows = column_manifest(entries.select("view").distinct(), entries, ["id"], [F.col("key")]).orderBy("position").collect()
+    assert [r["column"] for r in rows] == dedupe_names(["id", *names])
+    assert [r["key"] for r in rows] == [None, *map(str, range(len(names)))]
+
+
+def test_layout_keeps_empty_and_missing_types_apart(spark):
+    texts = ['{"t":"a","k":"1"}', '{"t":"","k":"2"}', '{"k":"3"}', None] * 50
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, json string").repartition(8)
+    table = promote_json_keys(spark, rows, "json", {"t": ["t"], "k": ["k"]}, partition_by="t", bucket_by="k", buckets=4)
+    want = {0: "a", 1: "", 2: None, 3: None}
+    got = table.collect()
+    assert len(got) == 200 and all(r["t"] == want[r["id"] % 4] for r in got)
+    assert [r["id"] % 4 for r in table.where("t = ''").collect()] == [1] * 50
+    assert len(table.inputFiles()) <= 2 * 4
+
+
 def test_ranks_keep_every_row(spark):
     key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
     before = spark.conf.get(key)

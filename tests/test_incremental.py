@@ -68,7 +68,7 @@ def test_stream_form_counts_resume(spark, odd_dir, tmp_path):
     shutil.copytree(b, src / "part2")
     run()
     run()
-    got = (spark.read.parquet(out).groupBy("xform_id", "day").agg(F.sum("delta").alias("n")).where("n > 0").collect())
+    got = counts.submission_counts(spark, out).collect()
     first = {}
     for r in B.load(odd_dir, "logger_instance"):
         k = (r["date_created"], r["id"])
@@ -78,7 +78,7 @@ def test_stream_form_counts_resume(spark, odd_dir, tmp_path):
     for (created, _), x in first.values():
         day = created.astimezone(dt.timezone.utc).date()
         exp[(x, day)] = exp.get((x, day), 0) + 1
-    assert {(r["xform_id"], r["day"]): r["n"] for r in got} == exp
+    assert {(r["xform_id"], r["day"]): r["submissions"] for r in got} == exp
 
 
 def test_stream_daily_counts_resume(spark, odd_dir, tmp_path):

@@ -67,7 +67,7 @@ def test_rank_within_groups_matches_window(spark):
 
 
 def test_salted_join_matches_plain_join(spark):
-    left = spark.range(0, 4000).select("id", F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(
+    left = spark.range(0, 4000).select("id", F.when(F.col("id") % 2 == 0, F.lit("hot")).when(F.col("id") % 5 > 0,
         (F.col("id") % 97).cast("string")).alias("k"))
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("5", 3), ("none", 4)], "k string, v int")
     got = skew.salted_left_join(left, right, "k", salt_of=["id"], salt_buckets=8, hot_share=0.01)
