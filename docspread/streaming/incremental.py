@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import as_object, quote_str
+from ..functions.json import as_object, quote_ident, quote_str
+from ..operators.naming import dedupe_names
+from ..operators.views import unique_catalog_names
 from ..plans import community as C
 from ..session import configure, fresh_location
 from ..sources import versioned
@@ -64,6 +66,19 @@ def store_columns(cells: DataFrame) -> DataFrame:
             .select(F.concat(F.lit("event_"), F.col("event_type"), F.lit("_view")).alias("view"), "section", "key"))
 
 
+def publish_store_views(spark: SparkSession, cells: DataFrame) -> None:
+    """Publish ``event_<type>_view`` for every type in the store: ``id`` and a column for each key seen so far."""
+    keys: dict[str, list[str]] = {}
+    for row in store_columns(cells).orderBy("view", F.desc("section"), "key").collect():
+        keys.setdefault(row["view"], []).append(row["key"])
+    rows, names = store_cells(cells), unique_catalog_names(sorted(keys))
+    for view, columns in keys.items():
+        events = rows.where(F.col("view") == view).groupBy("id").agg(
+            F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("cells"))
+        values = [f"cells[{quote_str(k)}] AS {quote_ident(n)}" for k, n in zip(columns, dedupe_names(["id", *columns])[1:])]
+        events.selectExpr("id", *values).createOrReplaceTempView(names[view])
+
+
 def apply_event_batch(spark: SparkSession, store: str, batch: DataFrame, mark: int) -> None:
     """Upsert one batch of event rows into the cell store and commit it with ``mark``."""
     versioned.append(spark, store, event_cells(spark, batch), mark)
@@ -77,7 +92,10 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def refresh_from_feed(spark: SparkSession, feed: DataFrame, store: str, batches: int = 4) -> DataFrame:
-    """Apply the event feed to ``store`` in ascending ``server_version`` batches, resuming after the last mark."""
+    """Apply the event feed to ``store`` in ascending ``server_version`` batches, resuming after the last mark.
+
+    Publishes one view per event type over the result.
+    """
     configure(spark)
     mark = versioned.last_mark(spark, store)
     pending = feed if mark is None else feed.where(F.col("server_version") > F.lit(mark))
@@ -88,7 +106,9 @@ def refresh_from_feed(spark: SparkSession, feed: DataFrame, store: str, batches:
             part = part.where(F.col("server_version") > F.lit(lower))
         apply_event_batch(spark, store, part, upper)
         lower = upper
-    return store_cells(read_store(spark, store))
+    cells = read_store(spark, store)
+    publish_store_views(spark, cells)
+    return store_cells(cells)
 
 
 def community_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,18 +117,25 @@ def community_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFra
     return refresh_from_feed(spark, read_table(spark, base_dir, "core_event"), store)
 
 
+def stream_store(spark: SparkSession, store: str) -> DataFrame:
+    """Cells that a stream has written, with the ``batch`` they came in."""
+    return spark.read.parquet(store).withColumnRenamed("epoch", "batch")
+
+
 def event_type_views_query(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str):
     """Start a streaming query that keeps the cell store current; returns the query.
 
     Ids already seen are dropped by the query's deduplication state, so a
     repeated row changes nothing. Each micro-batch becomes one store batch
-    numbered by its epoch; a replayed epoch rewrites that batch.
+    numbered by its epoch; a replayed epoch rewrites that batch. The views of
+    all types are then published anew in ``spark``, with columns for new keys.
     """
     configure(spark)
 
     def write(batch: DataFrame, epoch: int) -> None:
         cells = event_cells(batch.sparkSession, batch)
         cells.write.mode("overwrite").parquet(f"{store}/epoch={epoch}")
+        publish_store_views(spark, stream_store(spark, store))
 
     return (stream.dropDuplicates(["id"]).writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(availableNow=True).start())
@@ -119,8 +146,7 @@ def stream_event_type_views(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_location(spark, "stream_event_type_views")
     run_to_end(event_type_views_query(spark, table_stream(spark, base_dir, "core_event"),
                                       f"{root}/cells", f"{root}/checkpoint"))
-    cells = spark.read.parquet(f"{root}/cells").withColumnRenamed("epoch", "batch")
-    return store_cells(cells)
+    return store_cells(stream_store(spark, f"{root}/cells"))
 
 
 def event_table_layout(spark: SparkSession, base_dir: str, table: str | None = None,

@@ -99,3 +99,18 @@ def test_stream_daily_counts_resume(spark, odd_dir, tmp_path):
     got = {(r["event_type"], r["day"]): r["events"] for r in counts.latest_per_key(spark, out, ["event_type", "day"]).collect()}
     full = {(r["event_type"], r["day"]): r["events"] for r in counts.stream_event_daily_counts(spark, odd_dir).collect()}
     assert got == full
+
+
+def test_stream_adds_view_columns_for_new_keys(spark, tmp_path):
+    schema = "id long, date_deleted timestamp, server_version long, json string"
+    source, store, ckpt = (str(tmp_path / name) for name in ("events", "store", "ckpt"))
+
+    def arrive(number, text):
+        spark.createDataFrame([(number, None, number, text)], schema).write.mode("append").parquet(source)
+        I.event_type_views_query(spark, spark.readStream.schema(schema).parquet(source), store, ckpt).awaitTermination()
+        return spark.table("event_home_visit_view")
+
+    assert arrive(1, '{"eventType":"Home Visit","a":"x"}').columns == ["id", "a", "eventType"]
+    view = arrive(2, '{"eventType":"Home Visit","b":5}')
+    assert view.columns == ["id", "a", "b", "eventType"]
+    assert sorted(map(tuple, view.collect())) == [(1, "x", None, "Home Visit"), (2, None, "5", "Home Visit")]
