@@ -15,7 +15,8 @@ SPELLINGS = [("licence", "license"), ("licences", "licenses"), ("licenced", "lic
              ("recognised", "recognized"), ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),
              ("copyright owner", "copyright holder"), ("copyright owners", "copyright holders")]
 TITLE = r"\A\W*[\w ,.-]{0,60}\blicen[sc]e\W*(?=\n)"
-COPYRIGHT_LINE = r"(?m)^\W*(copyright\s+(\(c\)|©|\d{4})|\(c\)|©|all rights reserved\W*$).*$"
+# A bare (c) can also number a clause, so it needs a year or a name to fill in after it.
+COPYRIGHT_LINE = r"(?m)^\W*(copyright\s+(\(c\)|©|\d{4})|\(c\)\s*(copyright|\d{4}|<)|©|all rights reserved\W*$).*$"
 
 
 def canonical(text: Column) -> Column:
