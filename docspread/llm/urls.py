@@ -16,10 +16,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.skew import salted_left_join
+from ..session import fresh_location
 from ..sources.tables import read_table
 
 # Host and path start -> verdict; a host stands for its subdomains too.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+# Domains with at least this share of the pages get their rates from a broadcast, so that none gathers in one task.
+HOT_SHARE = 0.001
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 ENTROPY = """aggregate(array_distinct(split(url, '')), 0D, (sum, c) -> sum
     - (length(url) - length(replace(url, c, ''))) / greatest(length(url), 1)
@@ -51,18 +55,50 @@ def matching_rule(rules: Mapping[str, str]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
+def domain_of(host: Column | str) -> Column:
+    """The last two labels of a host."""
+    return F.substring_index(host, ".", -2)
+
+
+def suffix_rates(pages: DataFrame) -> tuple[DataFrame, float]:
+    """Block rates of every domain (``suffix2``) and of its last label (``suffix1``), stored, and the rate of all pages.
+
+    Each rate counts one more page of the usual rate, so suffixes without labelled pages have that.
+    """
+    spark, path = pages.sparkSession, fresh_location(pages.sparkSession, "url_suffixes")
+    pages.groupBy(domain_of("host").alias("domain")).agg(
+        F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("n"),
+        F.coalesce(F.sum("blocked"), F.lit(0)).alias("b")).write.parquet(f"{path}/counts")
+    domains = spark.read.parquet(f"{path}/counts").withColumn("label", F.substring_index("domain", ".", -1))
+    total, labelled, blocked = domains.agg(F.sum("pages"), F.sum("n"), F.sum("b")).first()
+    usual = (blocked or 0) / max(labelled or 0, 1)
+    labels = domains.groupBy("label").agg(((F.sum("b") + usual) / (F.sum("n") + 1)).alias("suffix1"))
+    own = F.when(F.col("domain") == F.col("label"), F.col("suffix1")).otherwise((F.col("b") + usual) / (F.col("n") + 1))
+    salted_left_join(domains, labels, "label", ["domain"]).select(
+        "domain", "suffix1", own.alias("suffix2"), (F.col("pages") >= HOT_SHARE * (total or 0)).alias("hot"),
+    ).write.parquet(f"{path}/rates")
+    return spark.read.parquet(f"{path}/rates"), usual
+
+
 class UrlModel:
     """Trees and the block rates of host suffixes."""
 
-    def __init__(self, rates: dict[str, float], usual: float, trees: PipelineModel | None):
+    def __init__(self, rates: DataFrame, usual: float, trees: PipelineModel | None):
         self.rates, self.usual, self.trees = rates, usual, trees
 
+    def with_rates(self, pages: DataFrame) -> DataFrame:
+        """Add ``suffix1`` and ``suffix2``; pages of hot domains are spread over the tasks of the join for the others."""
+        hot = F.broadcast(self.rates.where("hot").select("domain", F.struct("suffix1", "suffix2").alias("hot_rates")))
+        rest = self.rates.where("NOT hot").select("domain", F.lit(-1).alias("spread"), F.struct("suffix1", "suffix2").alias("rates"))
+        spread = F.when(F.col("hot_rates").isNull(), -1).otherwise(F.pmod(F.hash("page_id", "url"), F.lit(1 << 20)))
+        found = (pages.withColumn("domain", domain_of("host")).join(hot, "domain", "left").withColumn("spread", spread)
+                 .join(rest, ["domain", "spread"], "left"))
+        return found.select(*pages.columns, *(
+            F.coalesce(F.col("hot_rates")[n], F.col("rates")[n], F.lit(self.usual)).alias(n) for n in ("suffix1", "suffix2")))
+
     def features(self, pages: DataFrame) -> DataFrame:
-        known = F.create_map(*(F.lit(x) for pair in self.rates.items() for x in pair))
-        url = pages.withColumn("url", F.coalesce("url", F.lit("")))
-        return url.select("*", *(F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()), *(
-            F.coalesce(F.try_element_at(known, F.substring_index("host", ".", -n)), F.lit(self.usual)).alias(f"suffix{n}")
-            for n in (1, 2)))
+        url = self.with_rates(pages).withColumn("url", F.coalesce("url", F.lit("")))
+        return url.select("*", *(F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()))
 
     def verdict(self, pages: DataFrame) -> DataFrame:
         """Add ``judged``: block or allow, for every row of ``page_id, url, host, path``."""
@@ -72,21 +108,16 @@ class UrlModel:
         return judged.withColumn("judged", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
 
 
-def fit_urls(labelled: DataFrame, max_rows: int = 20_000, max_suffixes: int = 200) -> UrlModel:
-    """Learn from rows of ``page_id, url, host, path, blocked`` (0 or 1).
+def fit_urls(pages: DataFrame, max_rows: int = 20_000) -> UrlModel:
+    """Learn from rows of ``page_id, url, host, path, blocked`` (0, 1 or, without a label, NULL).
 
-    Trees see at most ``max_rows`` URLs, in the order of a hash. Block rates
-    cover all rows but are kept for the ``max_suffixes`` most frequent host
-    suffixes; others count as average. With one label only, that is the verdict.
+    Trees see at most ``max_rows`` labelled URLs, in the order of a hash. Block
+    rates cover all rows and all host suffixes. With one label only, that is the verdict.
     """
-    suffix = F.explode(F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in (1, 2)))))
-    total, blocked = labelled.agg(F.count(F.lit(1)), F.sum("blocked")).first()
-    usual = (blocked or 0) / max(total, 1)
-    counts = (labelled.select(suffix.alias("suffix"), "blocked").groupBy("suffix")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("b")).orderBy(F.desc("n"), "suffix").limit(max_suffixes))
-    model = UrlModel({r.suffix: (r.b + usual) / (r.n + 1) for r in counts.collect()}, usual, None)
+    rates, usual = suffix_rates(pages)
+    model = UrlModel(rates, usual, None)
     if 0 < usual < 1:
-        sample = labelled.orderBy(F.xxhash64("page_id", "url"), "page_id", "url").limit(max_rows)
+        sample = pages.where("blocked IS NOT NULL").orderBy(F.xxhash64("page_id", "url"), "page_id", "url").limit(max_rows)
         columns = [*FEATURES, "suffix1", "suffix2"]
         steps = [VectorAssembler(inputCols=columns, outputCol="features"),
                  GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=3, seed=1)]
@@ -98,8 +129,7 @@ def judge(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every page; pages that no rule fits are judged by the trees."""
     ruled = with_parts(pages.select("page_id", "url")).withColumn("rule", matching_rule(rules))
     decided = F.coalesce(*(F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()))
-    labelled = ruled.where("rule IS NOT NULL").withColumn("blocked", (decided == "block").cast("int"))
-    model = fit_urls(labelled)
+    model = fit_urls(ruled.withColumn("blocked", (decided == "block").cast("int")))
     return model.verdict(ruled).select("page_id", "host", "path", "rule", F.coalesce(decided, "judged").alias("verdict"))
 
 
