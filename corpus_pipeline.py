@@ -25,15 +25,25 @@ def unused(docs: DataFrame, name: str) -> str:
     return name
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is listed; rows without an id stay.
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A stored copy of ``docs`` with a number of its own for every row, and that column's name.
+
+    Ids may be missing or shared by different texts, so rows are told apart by these numbers.
+    """
+    key, path = unused(docs, "row_key"), fresh_location(docs.sparkSession, "keyed_rows")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), key
+
+
+def without_rows(docs: DataFrame, key: str, removed: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in the only column of ``removed``, and without the key.
 
     The list is written first, so Spark knows its size when it chooses
     between broadcasting it and shuffling.
     """
-    path = fresh_location(docs.sparkSession, "removed_ids")
-    ids.select("doc_id").where("doc_id IS NOT NULL").write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    path = fresh_location(docs.sparkSession, "removed_rows")
+    removed.toDF(key).write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), key, "left_anti").drop(key)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,20 +60,21 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once if its row is repeated."""
-    groups = simhash.near_duplicate_groups(docs, shingle=4, distance=4).checkpoint()
-    once = without_ids(docs, groups.where("doc_id != component_id"))
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").checkpoint()
-    if repeated.isEmpty():
-        return once
-    copies = once.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return without_ids(once, repeated).unionAll(copies)
+    """Keep one row of each near-duplicate group: that with the smallest id, or any if none has one."""
+    rows, key = with_row_keys(docs)
+    texts = rows.select(F.col(key).alias("doc_id"), "text")
+    groups = simhash.near_duplicate_groups(texts, shingle=4, distance=4).select(F.col("doc_id").alias(key), "component_id")
+    members = groups.join(rows.select(key, "doc_id"), key).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
+    kept = members.groupBy("component_id").agg(first.alias(key))
+    return without_rows(rows, key, members.select(key).join(kept, key, "left_anti"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that contain no passage of the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, folder, "benchmark"))
-    return without_ids(docs, found.where("contaminated"))
+    rows, key = with_row_keys(docs)
+    found = decontamination.contamination(rows.select(F.col(key).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return without_rows(rows, key, found.where("contaminated").select("doc_id"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
