@@ -15,7 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ from .batches import prepare, release_memory
 # Runs of ASCII letters, digits and all characters beyond ASCII; letters A-Z compare without case.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
-# Phrases searched in one pass over the index; more are searched in further passes.
+# Windows, each with the id of one item, searched in one pass over the index; more are searched in further passes.
 ITEMS_PER_PASS = 20_000
+PASS_BYTES = 4 << 20
 BLOCK_CHARS = 4 << 20
 
 BLOCK = pa.schema([("doc_ids", pa.list_(pa.int64())), ("starts", pa.binary()), ("lengths", pa.binary()),
@@ -125,10 +126,46 @@ def write_index(docs: DataFrame, path: str, gap: int = 64) -> None:
     docs.select("doc_id", "text").mapInArrow(build, BLOCK_DDL).write.parquet(path)
 
 
-def windows(text: str | None, size: int) -> list[tuple[bytes, ...]]:
-    """Every run of ``size`` words; a shorter text is one window, an empty one has none."""
+def windows(text: str | None, size: int) -> Iterator[bytes]:
+    """Every run of ``size`` words, joined by spaces; a shorter text is one window, an empty one has none."""
     words = words_of(text)
-    return [tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
+    return (b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1) if words else 0))
+
+
+PAIRS = pa.schema([("words", pa.binary()), ("item_id", pa.string())])
+PASS = pa.schema([("asked", pa.list_(pa.binary())), ("asked_ids", pa.list_(pa.string()))])
+PASS_DDL = "asked array<binary>, asked_ids array<string>"
+
+
+def write_passes(items: DataFrame, window: int) -> DataFrame:
+    """The distinct windows of all items (``item_id, text``), stored with one row per pass; one empty row if there are none."""
+    spark, path = items.sparkSession, fresh_location(items.sparkSession, "passages")
+    most = ITEMS_PER_PASS
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for item, text in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+            found = windows(text, window)
+            while part := list(islice(found, 10_000)):
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary()), pa.array([str(item)] * len(part))], schema=PAIRS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, ids, size = [], [], 0
+        for words, item in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+            asked.append(words)
+            ids.append(item)
+            size += len(words) + len(item)
+            if len(asked) == most or size >= PASS_BYTES:
+                yield pa.RecordBatch.from_pylist([{"asked": asked, "asked_ids": ids}], PASS)
+                asked, ids, size = [], [], 0
+        if asked:
+            yield pa.RecordBatch.from_pylist([{"asked": asked, "asked_ids": ids}], PASS)
+
+    items.select("item_id", "text").mapInArrow(cut, "words binary, item_id string").distinct().write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    full = pairs.coalesce(max(1, -(-pairs.count() // most)))
+    full.mapInArrow(pack, PASS_DDL).write.parquet(f"{path}/passes")
+    passes = spark.read.parquet(f"{path}/passes")
+    return spark.createDataFrame([([], [])], PASS_DDL) if passes.isEmpty() else passes
 
 
 MATCHES = pa.schema([("block", pa.int64()), ("doc", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()),
@@ -138,18 +175,20 @@ MATCHES_DDL = "block long, doc long, doc_id long, n_words long, item_ids array<s
 
 def search(spark: SparkSession, path: str, items: list[tuple[str, str | None]], window: int,
            slop: int | None = None) -> DataFrame:
-    """One row per document: its words, the ids of items with a match, and a mask of the words hit.
+    """One row per document and pass: its words, the ids of items with a match, and a mask of the words hit.
 
     Without ``slop`` a match is a window of the item standing word for word;
     with it, all words of a window within ``slop`` words of its rarest one,
     which is then the word hit.
     """
     prepare(spark)
-    asked: dict[tuple[bytes, ...], list[str]] = {}
-    for item, text in items:
-        for words in set(windows(text, window)):
-            asked.setdefault(words, []).append(str(item))
-    shared = spark.sparkContext.broadcast(asked)
+    named = spark.createDataFrame([(str(item), text) for item, text in items], "item_id string, text string")
+    return search_passes(spark, path, write_passes(named, window), slop)
+
+
+def search_passes(spark: SparkSession, path: str, passes: DataFrame, slop: int | None = None) -> DataFrame:
+    """``search`` for stored windows: every task reads its blocks of the index and the passes from storage."""
+    prepare(spark)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -157,7 +196,11 @@ def search(spark: SparkSession, path: str, items: list[tuple[str, str | None]],
             block = Block(row)
             ends = int(block.starts[-1] + block.lengths[-1]) + 1
             hit, found = np.zeros(ends, np.int8), [set() for _ in row["doc_ids"]]
-            for words, ids in shared.value.items():
+            asked: dict[bytes, list[str]] = defaultdict(list)
+            for phrase, item in zip(row["asked"], row["asked_ids"]):
+                asked[phrase].append(item)
+            for phrase, ids in asked.items():
+                words = phrase.split(b" ")
                 if not all(w in block.number for w in words):
                     continue
                 at = block.phrase(words) if slop is None else block.near(words, slop)
@@ -172,7 +215,7 @@ def search(spark: SparkSession, path: str, items: list[tuple[str, str | None]],
                 MATCHES)
 
     blocks = spark.read.parquet(path).withColumn("block", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    return blocks.mapInArrow(look, MATCHES_DDL)
+    return blocks.hint("shuffle_replicate_nl").crossJoin(passes).mapInArrow(look, MATCHES_DDL)
 
 
 SUMMARY = pa.struct([("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string())])
@@ -192,30 +235,20 @@ def summarise(hits: pa.Array, item_ids: pa.Array) -> pa.Array:
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Which benchmark items each document contains, and how many of its words stand in their passages.
 
-    The benchmark is read in passes of ``ITEMS_PER_PASS`` items, each against
-    the whole index. NULL texts have no words; repeated rows of either table
+    The benchmark is searched in passes of at most ``ITEMS_PER_PASS`` windows,
+    each against the whole index. NULL texts have no words; repeated rows of either table
     are each treated alike, and an item id that occurs twice counts once.
     """
     spark = docs.sparkSession
     path = fresh_location(spark, "positions")
     write_index(docs, path)
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator()
-    passes, items = [], []
-    for row in rows:
-        items.append((row[0], row[1]))
-        if len(items) == ITEMS_PER_PASS:
-            passes.append(search(spark, path, items, window))
-            items = []
-    if items or not passes:
-        passes.append(search(spark, path, items, window))
-    if len(passes) == 1:
-        each = passes[0].withColumn("hits", F.expr("filter(array(hits), h -> h IS NOT NULL)")).withColumn(
+    passes = write_passes(benchmark.select(F.col("item_id").cast("string"), "text"), window)
+    found = search_passes(spark, path, passes)
+    if passes.count() == 1:
+        each = found.withColumn("hits", F.expr("filter(array(hits), h -> h IS NOT NULL)")).withColumn(
             "item_ids", F.array("item_ids"))
     else:
-        merged = passes[0]
-        for more in passes[1:]:
-            merged = merged.unionByName(more)
-        each = merged.groupBy("block", "doc", "doc_id", "n_words").agg(
+        each = found.groupBy("block", "doc", "doc_id", "n_words").agg(
             F.collect_list("hits").alias("hits"), F.collect_list("item_ids").alias("item_ids"))
     summary = F.arrow_udf(summarise, "n_hit long, n_items long, items_sha256 string")
     return (each.select("doc_id", "n_words", summary("hits", "item_ids").alias("s"))

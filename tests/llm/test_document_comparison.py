@@ -89,6 +89,14 @@ def test_contamination(spark, documents, monkeypatch):
     assert none.count() == 0 and decontamination.contamination(documents([]), benchmark).count() == 0
 
 
+def test_passes_are_bounded_by_windows(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 50)
+    # One long item made up for this test, and a copy of it.
+    long = " ".join(f"w{i}" for i in range(409))
+    passes = decontamination.write_passes(spark.createDataFrame([(1, long), (1, long)], "item_id long, text string"), 10).collect()
+    assert max(len(p.asked) for p in passes) <= 50 and sum(len(p.asked) for p in passes) == 400
+
+
 def test_proximity(spark, documents, tmp_path):
     rows = [(0, "red x x blue"), (1, "blue x red"), (2, "red x x x x blue"), (3, "red"), (4, "blue")]
     decontamination.write_index(documents(rows), str(tmp_path / "index"))
