@@ -12,9 +12,7 @@ from __future__ import annotations
 
 import io
 import os
-import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +24,11 @@ from ..session import fresh_location
 from ..sources.tables import read_table
 from . import files
 from .batches import pieces, prepare
+from .words import words_of
 
 # Bits per key in each bitmap of the hash: more bits, fewer bitmaps.
 SPREAD = 2
 SHARD_IDS = 16 << 20
-CACHED_WORDS = 600_000
-# White space to Python but ordinary characters to the tokenizer.
-SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 def mix(keys: np.ndarray, salt: int) -> np.ndarray:
@@ -141,42 +137,6 @@ class Shard:
             yield None if missing else key, start, ids[start:start + int(self.lengths[slot])]
 
 
-class WordEncoder(dict):
-    """Ids of white-space separated words, each encoded once by the tokenizers library per Python worker.
-
-    This suits vocabularies whose tokens never span white space. The words
-    kept are dropped when full, so memory is bounded.
-    """
-
-    def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-
-    def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        split = [None if SEPARATORS.search(t or "") else (t or "").split() for t in texts]
-        new = list(set().union(*(w for w in split if w)).difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = self.pack(found.ids)
-        return [self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids) if words is None
-                else b"".join(map(self.__getitem__, words)) for text, words in zip(texts, split)]
-
-
-@lru_cache(maxsize=2)
-def encoder_of(spec: str) -> WordEncoder:
-    """The encoder, built once per Python worker."""
-    return WordEncoder(spec)
-
-
 MANIFEST = pa.schema([("part", pa.int64()), ("turn", pa.int64()), ("path", pa.string()), ("n_docs", pa.int64()),
                       ("n_ids", pa.int64()), ("first_key", pa.int64()), ("last_key", pa.int64())])
 MANIFEST_DDL = "part long, turn long, path string, n_docs long, n_ids long, first_key long, last_key long"
@@ -195,23 +155,22 @@ def write_shards(docs: DataFrame, vocabulary: str, end_id: int, folder: str) ->
         spec = spark.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, turn = encoder_of(spec.value), TaskContext.get().partitionId(), 0
-        end = encoder.pack([end_id])
+        words, part, turn = words_of(spec.value), TaskContext.get().partitionId(), 0
+        end, kind = words.pack([end_id]), f"<u{words.width}"
         keys, ids, size = [], [], 0
 
         def shard() -> pa.RecordBatch:
             named = [k for k in keys if k is not None] or [None]
             return pa.RecordBatch.from_pylist([{
-                "part": part, "turn": turn, "path": Shard.write(f"{folder}/shards", keys, ids, encoder.kind),
+                "part": part, "turn": turn, "path": Shard.write(f"{folder}/shards", keys, ids, kind),
                 "n_docs": len(keys), "n_ids": size, "first_key": named[0], "last_key": named[-1]}], MANIFEST)
 
         for batch in batches:
             start = 0
             for texts in pieces(batch.column("text")):
-                for key, coded in zip(batch.column("doc_id").slice(start, len(texts)).to_pylist(),
-                                      encoder.encode(texts.to_pylist())):
+                for key, text in zip(batch.column("doc_id").slice(start, len(texts)).to_pylist(), texts.to_pylist()):
                     keys.append(key)
-                    ids.append(coded + end)
+                    ids.append(words.encode(text) + end)
                     size += len(ids[-1]) // len(end)
                     if size >= SHARD_IDS:
                         yield shard()
