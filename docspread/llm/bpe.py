@@ -12,23 +12,23 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ..sources.tables import read_table
 from .batches import by_piece, prepare
+from .recent import Recent
 
 # How byte-level vocabularies split a text into words before merging.
 WORDS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words kept with their ids in each Python worker, and the longest word kept.
-CACHED_WORDS = 400_000
-CACHED_LENGTH = 64
 
 
 def byte_symbols() -> dict[str, int]:
@@ -55,7 +55,7 @@ class ByteBPE:
         longest_first = sorted(map(regex.escape, special), key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(longest_first)})") if special else None
         self.words = regex.compile(WORDS)
-        self.known = _KnownWords(self)
+        self.known = Recent(lambda word: array("I", self.merge(word.encode("utf-8", "replace"))).tobytes())
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word."""
@@ -90,50 +90,43 @@ class ByteBPE:
         return b"".join(map(self.strings.__getitem__, array("I", ids))).decode("utf-8", "replace")
 
 
-class _KnownWords(dict):
-    """Encoded words of this worker; starts afresh when full, so its memory is bounded."""
-
-    def __init__(self, bpe: ByteBPE):
-        self.bpe = bpe
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.bpe.merge(word.encode("utf-8", "replace"))).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 @lru_cache(maxsize=2)
 def bpe_of(spec: str) -> ByteBPE:
     """The vocabulary, built once per Python worker."""
     return ByteBPE(spec)
 
 
-RESULT = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+CODED = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string(), "ids": pa.binary(),
+         "decoded": pa.string()}
+DIGESTS = ("n_tokens", "ids_sha256", "decoded_sha256")
 
 
-def encode_decode(spark: SparkSession, text: Column | str, vocabulary: str) -> Column:
-    """``struct<ids: binary, decoded: string>`` of each whole text.
+def encode_decode(spark: SparkSession, text: Column | str, vocabulary: str, results: Sequence[str] = tuple(CODED)) -> Column:
+    """Struct of the named ``results`` of encoding each whole text and decoding it again.
 
-    ``vocabulary`` is the path of a byte-level BPE file, read once where the
-    job starts. ``ids`` holds little-endian unsigned 32-bit integers. A NULL
-    text counts as empty: no ids, and decoded to the empty string.
+    ``ids`` holds little-endian unsigned 32-bit integers; ``decoded`` is text,
+    hashed as UTF-8. ``vocabulary`` is the path of a byte-level BPE file, read once
+    where the job starts. A NULL text counts as empty: no ids, and decoded to the empty string.
     """
     prepare(spark)
     with open(vocabulary, encoding="utf-8") as file:
         spec = spark.sparkContext.broadcast(file.read())
+    kind = pa.struct([(name, CODED[name]) for name in results])
+
+    def coded(bpe: ByteBPE, text: str) -> dict:
+        ids = bpe.encode(text)
+        decoded = bpe.decode(ids)
+        every = {"n_tokens": len(ids) // 4, "ids_sha256": sha256(ids).hexdigest(),
+                 "decoded_sha256": sha256(decoded.encode()).hexdigest(), "ids": ids, "decoded": decoded}
+        return {name: every[name] for name in results}
 
     def work(texts: list[str | None]) -> pa.Array:
         bpe = bpe_of(spec.value)
-        ids = [bpe.encode(t or "") for t in texts]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())],
-                                          ["ids", "decoded"])
+        return pa.array([coded(bpe, t or "") for t in texts], kind)
 
-    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    @F.arrow_udf(from_arrow_type(kind))
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from by_piece(work, RESULT)(texts)
+        yield from by_piece(work, kind)(texts)
 
     return run(text)
 
@@ -141,12 +134,10 @@ def encode_decode(spark: SparkSession, text: Column | str, vocabulary: str) -> C
 def token_digests(docs: DataFrame, vocabulary: str, *more: str) -> DataFrame:
     """Encode and decode every text; per document the token count and digests of the ids and the decoded text.
 
-    ``more`` adds ``coded.ids`` or ``coded.decoded`` themselves.
+    ``more`` adds ``ids`` or ``decoded`` themselves.
     """
-    coded = docs.select("doc_id", encode_decode(docs.sparkSession, "text", vocabulary).alias("coded"))
-    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("coded.ids", 256).alias("ids_sha256"),
-                        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"), *more)
+    coded = encode_decode(docs.sparkSession, "text", vocabulary, (*DIGESTS, *more))
+    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .batches import by_piece, prepare
+from .recent import Recent
 from .training import labelled_sample
 
 # Words of lower-case text: runs of ASCII letters and of all characters beyond ASCII.
 TOKENS = re.compile("[a-z\u0080-\U0010ffff]+|[.!?\n]")
 SENTENCES = re.compile(r"[^.!?\n]+")
 SPAN = 5
-CACHED_WORDS = 400_000
+ENDS = {".", "!", "?", "\n"}
 
 
 def grams(word: str) -> list[str]:
@@ -36,28 +37,17 @@ def grams(word: str) -> list[str]:
     return [marked, *[marked[i:i + SPAN] for i in range(len(marked) - SPAN + 1 if len(marked) > SPAN else 0)]]
 
 
-class WordScores(dict):
-    """Weight of each word seen by this task; starts afresh when full. Sentence ends are NaN."""
-
-    def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-        self.ends = dict.fromkeys(".!?\n", np.nan)
-        self.update(self.ends)
-
-    def __missing__(self, word: str) -> float:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-            self.update(self.ends)
-        self[word] = score = sum([self.weights.get(g, 0.0) for g in grams(word)])
-        return score
+def word_scores(weights: dict[str, float]) -> Recent:
+    """Weight of each word, kept while the word is in use. Sentence ends are NaN."""
+    return Recent(lambda word: np.nan if word in ENDS else sum([weights.get(g, 0.0) for g in grams(word)]))
 
 
 def logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def sentence_scores(text: str, scores: WordScores, bias: float) -> np.ndarray:
-    """Score of every sentence that has a word; equal weights, as of a repeated word, count once in a sentence."""
+def sentence_scores(text: str, scores: Recent, bias: float) -> np.ndarray:
+    """Score of every sentence that has a word; a repeated word counts once in a sentence."""
     tokens = TOKENS.findall(text.lower())
     weight = np.fromiter(map(scores.__getitem__, tokens), float, len(tokens))
     end = np.isnan(weight)
@@ -65,8 +55,8 @@ def sentence_scores(text: str, scores: WordScores, bias: float) -> np.ndarray:
     has_words = np.bincount(sentence[~end]) > 0
     heavy = np.flatnonzero(~end & (weight != 0))
     total = np.zeros(len(has_words))
-    for at, w in set(zip(sentence[heavy].tolist(), weight[heavy].tolist())):
-        total[at] += w
+    for at, word in set(zip(sentence[heavy].tolist(), map(tokens.__getitem__, heavy.tolist()))):
+        total[at] += scores[word]
     return logistic(bias + total[has_words])
 
 
@@ -74,14 +64,14 @@ def noisy_or(sentences: np.ndarray) -> float:
     return float(1 - np.prod(1 - sentences))
 
 
-def offending(text: str, scores: WordScores, bias: float) -> list[dict]:
+def offending(text: str, scores: Recent, bias: float) -> list[dict]:
     """Sentences scored 0.5 or more, or the highest one if none is, with their place in the text."""
     found = [{"start": m.start(), "sentence": m[0], "score": float(s[0])} for m in SENTENCES.finditer(text)
              if len(s := sentence_scores(m[0], scores, bias))]
     return [s for s in found if s["score"] >= 0.5] or [max(found, key=lambda s: s["score"])]
 
 
-def fit(texts: list[str], labels: np.ndarray, rounds: int = 80, rate: float = 0.5, sparsity: float = 1e-4,
+def fit(texts: list[str], labels: np.ndarray, rounds: int = 80, rate: float = 0.5, sparsity: float = 3e-5,
         bias: float = -9.0) -> tuple:
     """Weights and bias that maximise the likelihood of document labels under the noisy-or."""
     numbers, features = defaultdict(count().__next__), defaultdict(count().__next__)
@@ -140,7 +130,7 @@ def toxicity(spark: SparkSession, text: Column | str, model: tuple | None) -> Co
     @F.arrow_udf("score double, offending array<struct<start: long, sentence: string, score: double>>")
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, bias = shared.value
-        scores = WordScores(weights)
+        scores = word_scores(weights)
 
         def work(part: list[str | None]) -> pa.Array:
             total = [noisy_or(sentence_scores(t or "", scores, bias)) for t in part]

@@ -7,27 +7,25 @@ import re
 from array import array
 from functools import lru_cache
 
-# Words kept with their ids in a Python worker: at most this many new ones and as many older ones.
-KEPT_WORDS = 250_000
-KEPT_LENGTH = 64
+from .recent import Recent
+
 # White space to Python but ordinary characters to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 PUNCTUATION = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 SPECIAL = "<|"
 
 
-class WordIds(dict):
+class WordIds(Recent):
     """Packed token ids by word, for vocabularies that lower-case texts and drop white space.
 
     Such a vocabulary also ends a token between a letter or digit and the
     punctuation after it, so both are looked up apart and fewer words are new.
-    When the new words fill up, they become the older ones; an older word that
-    is asked for again counts as new. Frequent words therefore stay.
     """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
+        super().__init__(self.new)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
@@ -35,22 +33,10 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.width = array(self.kind).itemsize
-        self.older: dict[str, bytes] = {}
 
     def pack(self, ids: list[int]) -> bytes:
         return array(self.kind, ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            ids = self.new(word)
-        if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.older = dict(self)
-                self.clear()
-            self[word] = ids
-        return ids
-
     def new(self, word: str) -> bytes:
         if SPECIAL not in word:
             plain = word.lower() if word.isascii() else word

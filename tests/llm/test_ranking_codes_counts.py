@@ -105,10 +105,10 @@ def test_codes_equal_exact_clustering(spark, size):
     assert vector_codes.compress(vectors.limit(0)).count() == 0
 
 
-def test_words_get_the_ids_of_the_library(tokenizer_dir, monkeypatch):
-    monkeypatch.setattr(words, "KEPT_WORDS", 5)
+def test_words_get_the_ids_of_the_library(tokenizer_dir):
     with open(f"{tokenizer_dir}/word_bpe_49k.json", encoding="utf-8") as file:
         known = words.WordIds(file.read())
+    known.most = 5
     texts = ["Hello, WORLD!! don't 'S x's. I'LL... ''s", "a<|endoftext|>. <|ENDOFTEXT|> <| |>", "ΑΣ. ΑΣ ας, İx é. ́, H̱. ½! x²... —. «a».",
              "a\x1cb. \x85c　d", "...", "a_b__ 12,5% 3.", "日本語。 x日本。.", "word " * 50 + "Word. word, word"]
     for text in texts * 2:
