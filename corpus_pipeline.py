@@ -79,7 +79,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every remaining document, with their count and digests of the ids and the decoded text."""
-    return bpe.token_digests(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", "coded.ids")
+    return bpe.token_digests(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", "ids")
 
 
 STAGES = [("quality rules", good_quality), ("toxicity", not_toxic), ("near-duplicates", one_of_each_group),
