@@ -243,7 +243,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     path = fresh_location(spark, "positions")
     write_index(docs, path)
     passes = write_passes(benchmark.select(F.col("item_id").cast("string"), "text"), window)
-    found = search_passes(spark, path, passes)
+    # Stored before they are united, so that no task needs two Python workers at once.
+    search_passes(spark, path, passes).write.parquet(f"{path}-found")
+    found = spark.read.parquet(f"{path}-found")
     if passes.count() == 1:
         each = found.withColumn("hits", F.expr("filter(array(hits), h -> h IS NOT NULL)")).withColumn(
             "item_ids", F.array("item_ids"))
