@@ -62,6 +62,27 @@ def as_text(v_sql: str) -> str:
     return f"CAST({v_sql} AS STRING)"
 
 
+# Strings, numbers, and the text between them, of a compact JSON document.
+_TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[^"0-9-]+'
+
+
+def canonical_number(t: str) -> str:
+    """A number's text as its significant digits and a power of ten, so equal values give equal texts."""
+    fraction = f"regexp_extract({t}, '[.]([0-9]+)', 1)"
+    power = f"coalesce(try_cast(regexp_extract({t}, '[eE]([+-]?[0-9]+)', 1) AS BIGINT), 0)"
+    digits = f"ltrim('0', concat(regexp_extract({t}, '^-?([0-9]+)', 1), {fraction}))"
+    return (f"transform(array({digits}), d -> IF(d = '', '0', concat(IF(startswith({t}, '-'), '-', ''), rtrim('0', d), 'e', "
+            f"{power} - length({fraction}) + length(d) - length(rtrim('0', d)))))[0]")
+
+
+def canonical(v_sql: str) -> str:
+    """Text that is equal for equal JSON values at every depth: numbers by value, keys in any order."""
+    tokens = f"regexp_extract_all(CAST({v_sql} AS STRING), {quote_str(_TOKENS)}, 0)"
+    plain = f"array_join(transform({tokens}, t -> IF(t RLIKE '^-?[0-9]', {canonical_number('t')}, t)), '')"
+    return (f"CASE schema_of_variant({v_sql}) WHEN 'STRING' THEN concat('\"', CAST({v_sql} AS STRING)) WHEN 'VOID' THEN 'null' "
+            f"ELSE {plain} END")
+
+
 def variant_path(segments: Sequence[str]) -> str | None:
     """A ``variant_get`` path addressing object keys only, or None if not expressible.
 

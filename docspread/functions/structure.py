@@ -140,9 +140,16 @@ def keyed_entries(array_v_sql: str, title: str, item: str) -> str:
 
 
 def last_wins_map(entries_sql: str) -> str:
-    """Entries as a map that keeps the last value of a repeated key, whatever the session's settings."""
-    last = "(e, i) -> NOT exists(slice(es, i + 2, size(es)), later -> later.key = e.key)"
-    return f"transform(array({entries_sql}), es -> map_from_entries(filter(es, {last})))[0]"
+    """Entries as a map that keeps the last value of a repeated key, whatever the session's settings.
+
+    Most documents repeat no key, which a hash set of the keys shows. Otherwise
+    keys are sorted with their positions, and each that differs from the next one is a last one.
+    """
+    ordered = "array_sort(transform(es, (e, i) -> named_struct('key', e.key, 'at', i)))"
+    last = "filter(o, (k, i) -> i = size(o) - 1 OR get(o, i + 1).key != k.key)"
+    return (f"transform(array({entries_sql}), es -> IF(size(array_distinct(transform(es, e -> e.key))) = size(es), "
+            f"map_from_entries(es), "
+            f"map_from_entries(transform(transform(array({ordered}), o -> {last})[0], k -> es[k.at]))))[0]")
 
 
 def keyed_map(array_v_sql: str, title: str, item: str) -> str:

@@ -80,26 +80,30 @@ def _empty_sections() -> str:
     return "CAST(array() AS ARRAY<STRUCT<section: STRING, key: STRING>>)"
 
 
-def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: list | None = None) -> DataFrame:
+def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: list | None = None,
+                    parts: tuple[str, ...] = ("top", "obs", "visit")) -> DataFrame:
     """One pass over the events: ``(event_type, section, key, events)``.
 
-    Sections: ``top`` (top-level keys), ``obs`` (flattened observation
-    keys) and, for contact visits, ``prev_cntcts``, ``attention_f_facts``
-    and ``open_t_tasks``. ``event_type`` is NULL for events without a string
+    ``parts`` names what to look for: ``top`` gives the section of top-level keys,
+    ``obs`` that of flattened observation keys, and ``visit`` the sections ``prev_cntcts``,
+    ``attention_f_facts`` and ``open_t_tasks`` of contact visits. Only the asked-for maps
+    are built. ``event_type`` is NULL for events without a string
     type; those only count towards ``event_view``.
     """
     configure(spark)
-    rel = spark.sql(event_relation(replace(source, rows="all")))
+    rel = spark.sql(event_relation(replace(source, rows="all"), parts))
     visit = f"_type = {quote_str(CONTACT_VISIT)}"
-    sections = [
-        D.section_keys("top", key_set(DOC)),
-        D.section_keys("obs", "map_keys(_obs)"),
-        f"IF({visit}, concat({D.section_keys('prev_cntcts', 'map_keys(_prev)')}, "
-        f"{D.section_keys('attention_f_facts', 'map_keys(_aff)')}, "
-        f"{D.section_keys(TASKS_SECTION, 'map_keys(_tasks)')}), {_empty_sections()})",
-    ]
+    if parts == ("visit",):
+        rel = rel.where(visit)
+    sections = {
+        "top": D.section_keys("top", key_set(DOC)),
+        "obs": D.section_keys("obs", "map_keys(_obs)"),
+        "visit": f"IF({visit}, concat({D.section_keys('prev_cntcts', 'map_keys(_prev)')}, "
+                 f"{D.section_keys('attention_f_facts', 'map_keys(_aff)')}, "
+                 f"{D.section_keys(TASKS_SECTION, 'map_keys(_tasks)')}), {_empty_sections()})",
+    }
     # Copies go before the keys are exploded: one small row per event is shuffled, and the counts combine early.
-    entries = (rel.selectExpr("_type AS event_type", "id", "server_version", f"concat({', '.join(sections)}) AS entries")
+    entries = (rel.selectExpr("_type AS event_type", "id", "server_version", f"concat({', '.join(map(sections.get, parts))}) AS entries")
                .dropDuplicates(["id"]).selectExpr("event_type", "id", "server_version", "inline(entries)"))
     aggs = [F.count(F.lit(1)).alias("events")] + list(extra_aggs or [])
     return entries.groupBy("event_type", "section", "key").agg(*aggs)
@@ -274,7 +278,8 @@ def build_views(spark: SparkSession, client: DocumentSource | None, event: Docum
             if (view == CLIENT_VIEW and "client" in include) or (view == CLIENT_DETAILED_VIEW and "nested" in include):
                 by_view[view] = items
     if event is not None and ({"flat", "types", "visit"} & set(include)):
-        keys = _collect(event_catalogue(spark, event).select("event_type", "section", "key"))
+        parts = ("top", *(part for part, view in (("obs", "types"), ("visit", "visit")) if view in include))
+        keys = _collect(event_catalogue(spark, event, parts=parts).select("event_type", "section", "key"))
         by_view.update(_event_view_entries(keys, include))
     rows = N.assign_columns(by_view, COMMUNITY_REGULAR, ["rank", "key"])
     built = _wide_views(rows, client, event)

@@ -125,13 +125,13 @@ def flatten_event_obs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def discover_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-level keys per event type with the number of events holding each."""
-    cat = C.event_catalogue(spark, event_source(base_dir))
+    cat = C.event_catalogue(spark, event_source(base_dir), parts=("top",))
     return cat.where("section = 'top' AND event_type IS NOT NULL").select("event_type", "key", "events")
 
 
 def discover_obs_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flattened observation keys per event type with the number of events producing each."""
-    cat = C.event_catalogue(spark, event_source(base_dir))
+    cat = C.event_catalogue(spark, event_source(base_dir), parts=("obs",))
     return cat.where("section = 'obs' AND event_type IS NOT NULL").select("event_type", "key", "events")
 
 
@@ -148,14 +148,14 @@ def _visit_keys(cat: DataFrame) -> DataFrame:
 
 def discover_visit_embedded_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys found inside the JSON strings embedded in contact visit details."""
-    return _visit_keys(C.event_catalogue(spark, event_source(base_dir)))
+    return _visit_keys(C.event_catalogue(spark, event_source(base_dir), parts=("visit",)))
 
 
 def event_key_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each top-level and observation key first and last appeared per event type."""
     first = F.min(F.struct("server_version", "id")).alias("first")
     cat = C.event_catalogue(spark, event_source(base_dir),
-                            extra_aggs=[first, F.max("server_version").alias("last_server_version")])
+                            extra_aggs=[first, F.max("server_version").alias("last_server_version")], parts=("top", "obs"))
     return cat.where("section IN ('top', 'obs') AND event_type IS NOT NULL").select(
         "event_type", "key", F.col("first.server_version").alias("first_server_version"),
         "last_server_version", F.col("first.id").alias("first_id"))

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import structure as S
-from ..functions.json import as_object, as_text, get_text, parse, quote_ident, quote_str, string_value
+from ..functions.json import as_object, as_text, canonical, get_text, parse, quote_ident, quote_str, string_value
 from ..operators import graph, naming as N, skew
-from ..operators.views import (BROADCAST_ROWS, ViewColumn, WideView, catalog_name, manifest_frame, publish_view,
-                               publish_views)
+from ..operators.views import (BROADCAST_ROWS, ViewColumn, WideView, manifest_frame, publish_view, publish_views,
+                               unique_catalog_names)
 from ..session import configure, ensure_checkpoint_dir, fresh_location
-from ..sources.tables import (PARSED, RESOURCE_REGULAR, forced_id_frame, parquet_relation, read_table,
+from ..sources.tables import (PARSED, RESOURCE_REGULAR, DocumentSource, forced_id_frame, parquet_relation, read_table,
                              resource_source, table_path)
 
 DOC = PARSED
@@ -109,9 +109,10 @@ def fhir_state_as_of(spark: SparkSession, base_dir: str, as_of: str = "2023-01-0
 
 # ---------------------------------------------------------------- groups and plain views
 
-def resource_types(spark: SparkSession, base_dir: str, with_documents: bool = True) -> DataFrame:
+def resource_types(spark: SparkSession, base_dir: str, with_documents: bool = True,
+                   source: DocumentSource | None = None) -> DataFrame:
     """Distinct non-NULL resource types, optionally only those with a stored document."""
-    df = read_table(spark, base_dir, "hfj_res_ver")
+    df = (source or resource_source(base_dir)).rows_frame(spark)
     if with_documents:
         df = df.where(F.col(TEXT).isNotNull())
     return df.select("res_type").where("res_type IS NOT NULL").distinct()
@@ -150,9 +151,9 @@ def flatten_resource_leaves(spark: SparkSession, base_dir: str) -> DataFrame:
         "pid", "leaf.path AS path", "CAST(size(leaf.path) AS INT) AS depth", "CAST(leaf.value AS STRING) AS value")
 
 
-def path_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+def path_catalogue(spark: SparkSession, source: DocumentSource) -> DataFrame:
     """Leaf paths per resource type, one pass: ``(res_type, path, label, versions)``."""
-    rows = resources(spark, base_dir).where("res_type IS NOT NULL")
+    rows = source.parsed_frame(spark).where("res_type IS NOT NULL")
     by_path = (rows.selectExpr("res_type", f"explode_outer({S.leaves(DOC, TEXT)}) AS leaf").where("leaf IS NOT NULL")
                .groupBy("res_type", F.col("leaf.path").alias("path")).agg(F.count(F.lit(1)).alias("versions")))
     return by_path.select("res_type", "path", F.array_join("path", ".").alias("label"), "versions")
@@ -296,10 +297,10 @@ def deep_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return manifest.join(with_paths, ["view", "key", "section"], "left")
 
 
-def deep_entries(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def deep_entries(spark: SparkSession, base_dir: str, source: DocumentSource | None = None) -> tuple[DataFrame, DataFrame]:
     """``(views, entries)``: one deep view per type with documents, its reference and leaf path columns."""
-    paths = path_catalogue(spark, base_dir)
-    types = resource_types(spark, base_dir)
+    paths = path_catalogue(spark, source or resource_source(base_dir))
+    types = resource_types(spark, base_dir, source=source)
     views = types.select(F.concat("res_type", F.lit("_all_versions_view")).alias("view"), "res_type")
     ref = types.select("res_type", F.lit("ref").alias("section"),
                        F.concat("res_type", F.lit("." + REFERENCE_KEY)).alias("key"),
@@ -317,12 +318,17 @@ def fhir_deep_view_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return manifest_frame(spark, deep_views(spark, base_dir))
 
 
-def deep_views(spark: SparkSession, base_dir: str) -> list[WideView]:
-    """Build (without publishing) one deep view per resource type that has documents."""
+def deep_views(spark: SparkSession, base_dir: str, source: DocumentSource | None = None,
+               relation: str | None = None) -> list[WideView]:
+    """Build (without publishing) one deep view per resource type that has documents.
+
+    ``source`` gives the versions, by default all of ``hfj_res_ver``, and ``relation`` those
+    that the views show, by default all of the source.
+    """
     configure(spark)
-    by_view = N.collect_columns(*deep_entries(spark, base_dir), RESOURCE_REGULAR, ["rank", "key", "path"],
+    by_view = N.collect_columns(*deep_entries(spark, base_dir, source), RESOURCE_REGULAR, ["rank", "key", "path"],
                                 extra=["path"])
-    relation = deep_relation(spark, base_dir)
+    relation = relation or deep_relation(spark, base_dir, source)
     out = []
     for view, cols in by_view.items():
         t = view[: -len("_all_versions_view")]
@@ -338,13 +344,13 @@ def deep_views(spark: SparkSession, base_dir: str) -> list[WideView]:
     return out
 
 
-def deep_relation(spark: SparkSession, base_dir: str) -> str:
+def deep_relation(spark: SparkSession, base_dir: str, source: DocumentSource | None = None) -> str:
     """Parsed versions with their reference string ``_reference``, as self-contained SQL.
 
     The lookup is reduced to one row per resource before the join; a
     resource with two lookup rows fails the query instead of picking one.
     """
-    src = resource_source(base_dir)
+    src = source or resource_source(base_dir)
     lookup = parquet_relation(table_path(base_dir, "hfj_forced_id"))
     reference = (
         "CASE WHEN l._n > 1 THEN CAST(raise_error(concat('two client-assigned ids for resource ', "
@@ -357,26 +363,75 @@ def deep_relation(spark: SparkSession, base_dir: str) -> str:
             f"ON p.res_id = l.resource_pid")
 
 
-def fhir_deep_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the deep views; return their cells ``(view, pid, path, key, value)`` from one pass.
+def publish_deep_views(spark: SparkSession, views: list[WideView], prefix: str) -> None:
+    """Register the views under ``prefix`` and their own names, made unique."""
+    names = unique_catalog_names(v.view for v in views)
+    for v in views:
+        publish_view(spark, v, name=prefix + names[v.view])
+
+
+def deep_cells(spark: SparkSession, views: list[WideView], relation: str) -> DataFrame:
+    """Cells ``res_type, view, pid, path, key, value`` of deep views from one pass over their common ``relation``.
 
     Cells are matched to columns by path, as two paths can share a dotted
     key. The reference string has an empty path.
     """
-    views = deep_views(spark, base_dir)
-    for v in views:
-        publish_view(spark, v, name="deep_" + catalog_name(v.view))
     columns = [(v.group, v.view, list(c.path)) for v in views for c in v.key_columns]
     manifest = spark.createDataFrame(columns, "res_type string, view string, path array<string>")
     if len(columns) <= BROADCAST_ROWS:
         manifest = F.broadcast(manifest)
     entries = (f"concat(array(named_struct('path', CAST(array() AS ARRAY<STRING>), 'value', _reference)), "
                f"transform({S.nodes(DOC, TEXT)}, n -> named_struct('path', n.path, 'value', CAST(n.value AS STRING))))")
-    cells = spark.sql(f"SELECT res_type, pid, explode_outer({entries}) AS e FROM ({deep_relation(spark, base_dir)}) r").where(
+    cells = spark.sql(f"SELECT res_type, pid, explode_outer({entries}) AS e FROM ({relation}) r").where(
         "e.value IS NOT NULL").select("res_type", "pid", "e.path", "e.value")
     label = F.when(F.size("path") == 0, F.lit(REFERENCE_KEY)).otherwise(F.array_join("path", "."))
     return cells.join(manifest, ["res_type", "path"]).select(
-        "view", "pid", "path", F.concat("res_type", F.lit("."), label).alias("key"), "value")
+        "res_type", "view", "pid", "path", F.concat("res_type", F.lit("."), label).alias("key"), "value")
+
+
+def fhir_deep_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the deep views; return their cells ``(view, pid, path, key, value)`` from one pass."""
+    views = deep_views(spark, base_dir)
+    publish_deep_views(spark, views, "deep_")
+    return deep_cells(spark, views, deep_relation(spark, base_dir)).drop("res_type")
+
+
+# Every save rewrites these paths, so they say nothing about the content.
+REWRITTEN = (("meta", "versionId"), ("meta", "lastUpdated"), ("meta", "source"))
+
+
+def changed_versions(spark: SparkSession, source: DocumentSource) -> DataFrame:
+    """``pid`` of the versions whose content differs from the version before, and of first versions.
+
+    Only versions that hold one JSON object count. Each is reduced to a digest of its leaves, so
+    the comparison moves small rows, and the join on consecutive numbers stays
+    balanced for a resource with very many versions.
+    """
+    ignored = ", ".join(f"array({', '.join(map(quote_str, path))})" for path in REWRITTEN)
+    leaves = (f"array_sort(transform(filter({S.leaves(DOC, TEXT)}, l -> NOT array_contains(array({ignored}), l.path)), "
+              f"l -> named_struct('path', l.path, 'value', {canonical('l.value')})))")
+    docs = source.parsed_frame(spark).where(f"{as_object(DOC)} IS NOT NULL").selectExpr(
+        "pid", "res_id", "res_ver", f"sha2(to_json({leaves}), 256) AS content")
+    ranked = skew.rank_within_groups(docs, ["res_id"], ["res_ver", "pid"], name="seq")
+    before = ranked.select("res_id", (F.col("seq") + 1).alias("seq"), F.col("content").alias("earlier"))
+    return ranked.join(before, ["res_id", "seq"], "left").where("earlier IS NULL OR earlier != content").select("pid")
+
+
+def fhir_deep_view_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish slim history views of stored and re-synchronised versions: deep views of those whose content changed.
+
+    Field devices save a record again at every synchronisation, so most versions repeat the one before.
+    """
+    columns = ", ".join(map(quote_ident, (*RESOURCE_REGULAR, TEXT)))
+    tables = " UNION ALL ".join(f"SELECT {columns} FROM {parquet_relation(table_path(base_dir, name))}"
+                                for name in ("hfj_res_ver", "hfj_res_ver_resync"))
+    source, kept = resource_source(base_dir).with_relation(f"({tables})"), fresh_location(spark, "changed_versions")
+    changed_versions(spark, source).write.parquet(kept)
+    relation = (f"SELECT r.* FROM ({deep_relation(spark, base_dir, source)}) r "
+                f"LEFT SEMI JOIN {parquet_relation(kept)} k ON r.pid = k.pid")
+    views = deep_views(spark, base_dir, source, relation)
+    publish_deep_views(spark, views, "changes_")
+    return deep_cells(spark, views, relation).drop("view")
 
 
 # ---------------------------------------------------------------- ingest and history
@@ -413,14 +468,6 @@ def fhir_ingest_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_versions(spark, rows, root).select("pid", "res_id", "res_type", "res_ver", "status")
 
 
-def comparable(value: str) -> str:
-    """Text that is equal for equal JSON values: type first, numbers by value."""
-    number = f"coalesce(CAST(try_cast({value} AS DECIMAL(38, 18)) AS STRING), CAST(try_cast({value} AS DOUBLE) AS STRING))"
-    kind = f"schema_of_variant({value})"
-    return (f"CASE WHEN {kind} = 'BIGINT' OR {kind} = 'DOUBLE' OR {kind} LIKE 'DECIMAL%' THEN concat('number ', {number}) "
-            f"ELSE concat({kind}, ' ', CAST({value} AS STRING)) END")
-
-
 def fhir_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaf paths added, removed or changed since each resource's previous version with a document.
 
@@ -433,7 +480,7 @@ def fhir_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = skew.rank_within_groups(docs.select("pid", "res_id", "res_ver"), ["res_id"], ["res_ver"], name="seq")
     leaves = (docs.selectExpr("pid", f"explode_outer({S.leaves(DOC, TEXT)}) AS leaf").where("leaf IS NOT NULL")
               .join(ranked, "pid")
-              .selectExpr("res_id", "seq", "leaf.path AS path", f"{comparable('leaf.value')} AS value"))
+              .selectExpr("res_id", "seq", "leaf.path AS path", f"{canonical('leaf.value')} AS value"))
     cur = leaves.select("res_id", "seq", "path", F.col("value").alias("new"), F.lit(True).alias("in_new"))
     prev = leaves.select("res_id", (F.col("seq") + 1).alias("seq"), "path", F.col("value").alias("old"),
                          F.lit(True).alias("in_old"))

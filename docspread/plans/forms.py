@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import as_array, as_object, get_string, get_text, key_set, parse
+from ..functions.json import as_array, as_object, get_string, get_text, key_set, parse, quote_ident, quote_str
 from ..operators import discover as D
 from ..operators import naming as N
-from ..operators.views import ViewColumn, WideView, keyed_cells, manifest_frame, publish_views, quote_ident
+from ..operators.views import (BROADCAST_ROWS, ViewColumn, WideView, catalog_name, keyed_cells, manifest_frame, publish_view,
+                               publish_views)
 from ..session import configure, fresh_location
 from ..sources.tables import PARSED, SUBMISSION_REGULAR, read_table, submission_source
 
@@ -89,6 +90,49 @@ def form_views(spark: SparkSession, base_dir: str) -> DataFrame:
                        group_type="bigint")
 
 
+def version_views(spark: SparkSession, base_dir: str) -> list[WideView]:
+    """Build (without publishing) one view per form and version; ``group`` is that pair, with None for no version.
+
+    Columns are named from the version's own keys, by the rules of the form views.
+    """
+    src, version = submission_source(base_dir), get_string(DOC, ["__version__"])
+    rows = submissions(spark, base_dir).where("xform_id IS NOT NULL")
+    # Submissions with the same keys are reduced to one before keys are listed; a document without keys gives one NULL.
+    keys = (rows.selectExpr("xform_id", f"{version} AS version", f"{key_set(DOC)} AS keys").distinct()
+            .selectExpr("xform_id", "version", "explode_outer(keys) AS key").distinct())
+    named = N.prefix_reserved_keys(N.shorten_keys(keys), SUBMISSION_REGULAR)
+    by_version: dict[tuple[int, str | None], list[dict]] = {}
+    for r in named.collect():
+        entries = by_version.setdefault((r.xform_id, r.version), [])
+        if r.key is not None:
+            entries.append({"key": r.key, "name": r.name, "section": "top"})
+    out = []
+    for (form, number), entries in sorted(by_version.items(), key=lambda item: (item[0][0], item[0][1] or "")):
+        view = f"logger_instance_xform_id_{form}_{'no_version' if number is None else f'version_{number}'}_view"
+        columns = N.assign_columns({view: entries}, SUBMISSION_REGULAR, ["name", "key"])[view]
+        same = f"xform_id = {form} AND {version} <=> {'NULL' if number is None else quote_str(number)}"
+        out.append(WideView(view, src.parsed_sql(), [ViewColumn(name, key, quote_ident(name) if key is None else get_text(DOC, [key]), section)
+                                                     for name, key, section in columns], "id", where=same, group=(form, number)))
+    return out
+
+
+def form_views_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish one view per form version; return ``(xform_id, version, id, column, key, value)`` from one pass."""
+    views = version_views(spark, base_dir)
+    # Two versions can differ only in characters that view names cannot hold, so names are numbered where they clash.
+    for view, name in zip(views, N.dedupe_names([catalog_name(v.view) for v in views])):
+        publish_view(spark, view, name=name)
+    columns = [(*v.group, c.key, c.name) for v in views for c in v.key_columns]
+    manifest = spark.createDataFrame(columns, "form long, number string, name string, column string")
+    if len(columns) <= BROADCAST_ROWS:
+        manifest = F.broadcast(manifest)
+    cells = (submissions(spark, base_dir)
+             .selectExpr("xform_id", f"{get_string(DOC, ['__version__'])} AS version", "id", f"explode_outer({as_object(DOC)}) AS (key, v)")
+             .selectExpr("xform_id", "version", "id", "key", "CAST(v AS STRING) AS value").where("value IS NOT NULL"))
+    same = (F.col("xform_id") == F.col("form")) & F.col("version").eqNullSafe(F.col("number")) & (F.col("key") == F.col("name"))
+    return cells.join(manifest, same).select("xform_id", "version", "id", "column", "key", "value")
+
+
 def form_answer_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each form's submissions answering each question (not null, not blank)."""
     subs = submissions(spark, base_dir).where("xform_id IS NOT NULL")

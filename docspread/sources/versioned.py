@@ -1,35 +1,36 @@
 """Append-only tables made of committed batches, for incremental jobs.
 
-A table at ``root`` is a set of batch folders ``root/batch=<n>`` plus one
-commit record per batch under ``root/_commits``. A batch counts only once
-its commit record exists, so a job stopped or killed while writing leaves no
-half-applied batch behind; the next run writes that batch again under a new
-number. Each commit records the highest source position (``mark``) the table
+Every attempt to write a batch has a folder of its own, ``root/attempt=<id>``. It
+counts only once a record in ``root/_commits`` names it, so what a
+stopped or killed job leaves behind is never read, and the next run just
+writes that batch again. Each record holds the highest source position (``mark``) that the table
 has fully absorbed, so a restarted job resumes right after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
+RECORD = "batch long, mark long, attempt string, notes string"
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+def commits(spark: SparkSession, root: str) -> list[Row]:
+    """Records ``batch, mark, attempt, notes`` of all committed batches, in batch order."""
     try:
-        return spark.read.schema("batch long, mark long").json(f"{root}/{COMMITS}")
+        return sorted(spark.read.schema(RECORD).json(f"{root}/{COMMITS}").collect())
     except AnalysisException:
-        return None
+        return []
 
 
 def committed(spark: SparkSession, root: str) -> list[tuple[int, int]]:
     """``(batch, mark)`` of every committed batch, in batch order."""
-    commits = _commits(spark, root)
-    if commits is None:
-        return []
-    return sorted((int(r["batch"]), int(r["mark"])) for r in commits.collect())
+    return [(r.batch, r.mark) for r in commits(spark, root)]
 
 
 def last_mark(spark: SparkSession, root: str) -> int | None:
@@ -38,28 +39,37 @@ def last_mark(spark: SparkSession, root: str) -> int | None:
     return done[-1][1] if done else None
 
 
-def append(spark: SparkSession, root: str, batch: DataFrame, mark: int) -> int:
-    """Write ``batch`` as the next batch and commit it with ``mark``; returns its number."""
-    done = committed(spark, root)
+def append_with(spark: SparkSession, root: str, write: Callable[[str], None], mark: int, notes: str = "") -> int:
+    """Let ``write`` fill a new folder, then commit it as the next batch with ``mark``; returns its number."""
+    done, attempt = committed(spark, root), uuid.uuid4().hex
     number = done[-1][0] + 1 if done else 0
-    batch.write.mode("errorifexists").parquet(f"{root}/batch={number}")
-    (spark.range(1).select(F.lit(number).cast("long").alias("batch"), F.lit(mark).cast("long").alias("mark"))
-     .coalesce(1).write.mode("errorifexists").json(f"{root}/{COMMITS}/batch={number}"))
+    write(f"{root}/attempt={attempt}")
+    record = spark.createDataFrame([(number, mark, attempt, notes)], RECORD)
+    # One file, which appears whole or not at all.
+    record.coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")
     return number
 
 
+def append(spark: SparkSession, root: str, batch: DataFrame, mark: int) -> int:
+    """Write ``batch`` as the next batch and commit it with ``mark``; returns its number."""
+    return append_with(spark, root, batch.write.parquet, mark)
+
+
 def read(spark: SparkSession, root: str, merge_schema: bool = True, with_batch: bool = False) -> DataFrame:
     """Rows of every committed batch in one scan; columns added by later batches are merged in.
 
-    Batch folders are partitions of ``root``, so folders without a commit
-    record are pruned by the ``batch`` filter rather than listed one by one.
+    Attempts are partitions of ``root``, so those without a commit
+    record are pruned by a filter rather than listed one by one.
     """
-    numbers = [n for n, _ in committed(spark, root)]
+    numbers = {r.attempt: r.batch for r in commits(spark, root)}
     if not numbers:
         raise ValueError(f"no committed batch under {root}")
     rows = (spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(root)
-            .where(F.col("batch").isin(numbers)))
-    return rows if with_batch else rows.drop("batch")
+            .where(F.col("attempt").isin(list(numbers))))
+    if with_batch:
+        known = spark.createDataFrame(list(numbers.items()), "attempt string, batch long")
+        rows = rows.join(F.broadcast(known), "attempt")
+    return rows.drop("attempt")
 
 
 def batch_bounds(df: DataFrame, column: str, batches: int) -> list[int]:

@@ -17,11 +17,12 @@ from ..session import configure, fresh_location
 from ..sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read one table of a folder as a stream of its Parquet files."""
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/")))
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Read one table of a folder as a stream of its Parquet files, whether it is one file or a folder of them."""
+    path = table_path(base_dir, name)
+    # As a pattern that only the table itself matches, the path may be a file; a plain path must be a folder.
+    return (spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def _epoch_writer(out: str):

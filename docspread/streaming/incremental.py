@@ -1,11 +1,8 @@
-"""Keeping event type views current as events arrive.
-
-Both jobs keep a cell store: one row per ``(event_type, id, section, key,
-value)`` entry of each event, written in committed batches. Column sets
-follow the store: a key seen for the first time becomes a column of its
-type's view, and a type that gains observation keys stops showing the raw
-``obs`` array, exactly as a full rebuild would. Reading the store keeps, for
-every event id, the cells of the latest batch that held it.
+"""Keeping event type tables and views current as events arrive.
+
+Both jobs add events to one table per type (``type_tables``) and publish its
+view. A key seen for the first time becomes a column, and a type that gains observation keys
+stops showing the raw ``obs`` array, exactly as a full rebuild would.
 """
 
 from __future__ import annotations
@@ -13,129 +10,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import as_object, quote_ident, quote_str
-from ..operators.naming import dedupe_names
-from ..operators.views import unique_catalog_names
-from ..plans import community as C
 from ..session import configure, fresh_location
 from ..sources import versioned
 from ..sources.layout import promote_json_keys
-from ..sources.tables import COMMUNITY_REGULAR, DocumentSource, event_source, frame_relation, read_table
+from ..sources.tables import raw_event_source, read_table
 from .counts import run_to_end, table_stream
-
-def event_cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Every top-level and observation entry of a set of event rows, JSON nulls included."""
-    configure(spark)
-    relation = frame_relation(rows, "docspread_event_batch")
-    src = DocumentSource(relation, COMMUNITY_REGULAR, "json", rows="distinct")
-    entry = "named_struct('section', {s}, 'key', kv.key, 'value', CAST(kv.value AS STRING))"
-    entries = (
-        f"concat(coalesce(transform(map_entries({as_object(C.DOC)}), kv -> {entry.format(s=quote_str('top'))}), array()), "
-        f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
-    )
-    cells = (spark.sql(C.event_relation(src)).where("_type IS NOT NULL")
-             .selectExpr("_type AS event_type", "id", f"explode_outer({entries}) AS e").where("e IS NOT NULL")
-             .selectExpr("event_type", "id", "e.section AS section", "e.key AS key", "e.value AS value"))
-    # The query is analysed already, so the batch's temporary name can go;
-    # a long-running stream would otherwise keep one per micro-batch.
-    spark.catalog.dropTempView(relation.strip("`"))
-    return cells
-
-
-def store_cells(cells: DataFrame) -> DataFrame:
-    """Long-form cells of every event type view from a cell store with a ``batch`` column.
-
-    Keeps each id's latest batch, then applies the view rule: a type with any
-    observation key has no raw ``obs`` column.
-    """
-    latest = cells.groupBy("id").agg(F.max("batch").alias("batch"))
-    current = cells.join(latest, ["id", "batch"])
-    with_obs = current.where("section = 'obs'").select("event_type").distinct().withColumn("_has_obs", F.lit(True))
-    visible = (current.join(with_obs, "event_type", "left")
-               .where("NOT (section = 'top' AND key = 'obs' AND _has_obs IS NOT NULL)"))
-    return visible.where("value IS NOT NULL").select(
-        F.concat(F.lit("event_"), F.col("event_type"), F.lit("_view")).alias("view"), "id", "key", "value")
-
-
-def store_columns(cells: DataFrame) -> DataFrame:
-    """Column keys of every view in the store, in view order: ``(view, section, key)``."""
-    keys = cells.select("event_type", "section", "key").distinct()
-    with_obs = keys.where("section = 'obs'").select("event_type").distinct().withColumn("_has_obs", F.lit(True))
-    return (keys.join(with_obs, "event_type", "left")
-            .where("NOT (section = 'top' AND key = 'obs' AND _has_obs IS NOT NULL)")
-            .select(F.concat(F.lit("event_"), F.col("event_type"), F.lit("_view")).alias("view"), "section", "key"))
-
-
-def publish_store_views(spark: SparkSession, cells: DataFrame) -> None:
-    """Publish ``event_<type>_view`` for every type in the store: ``id`` and a column for each key seen so far."""
-    keys: dict[str, list[str]] = {}
-    for row in store_columns(cells).orderBy("view", F.desc("section"), "key").collect():
-        keys.setdefault(row["view"], []).append(row["key"])
-    rows, names = store_cells(cells), unique_catalog_names(sorted(keys))
-    for view, columns in keys.items():
-        events = rows.where(F.col("view") == view).groupBy("id").agg(
-            F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("cells"))
-        values = [f"cells[{quote_str(k)}] AS {quote_ident(n)}" for k, n in zip(columns, dedupe_names(["id", *columns])[1:])]
-        events.selectExpr("id", *values).createOrReplaceTempView(names[view])
-
-
-def apply_event_batch(spark: SparkSession, store: str, batch: DataFrame, mark: int) -> None:
-    """Upsert one batch of event rows into the cell store and commit it with ``mark``."""
-    versioned.append(spark, store, event_cells(spark, batch), mark)
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """Cells of every committed batch, with their ``batch`` number."""
-    if not versioned.committed(spark, store):
-        return spark.createDataFrame([], "event_type string, id bigint, section string, key string, value string, batch int")
-    return versioned.read(spark, store, with_batch=True)
+from .type_tables import TypeTables, add_events, keys_of, parsed_events
 
 
-def refresh_from_feed(spark: SparkSession, feed: DataFrame, store: str, batches: int = 4) -> DataFrame:
-    """Apply the event feed to ``store`` in ascending ``server_version`` batches, resuming after the last mark.
+def refresh_from_feed(spark: SparkSession, feed: DataFrame, root: str, batches: int = 4) -> DataFrame:
+    """Apply the event feed to the tables under ``root`` in ascending ``server_version`` batches.
 
-    Publishes one view per event type over the result.
+    A run resumes after the last mark. Copies of an event share its
+    ``server_version``, so they meet in one batch. Publishes one view per event type; returns the views' cells.
     """
     configure(spark)
-    mark = versioned.last_mark(spark, store)
-    pending = feed if mark is None else feed.where(F.col("server_version") > F.lit(mark))
-    lower = mark
+    lower = versioned.last_mark(spark, root)
+    pending = feed if lower is None else feed.where(F.col("server_version") > F.lit(lower))
     for upper in versioned.batch_bounds(pending, "server_version", batches):
         part = pending.where(F.col("server_version") <= F.lit(upper))
-        if lower is not None:
-            part = part.where(F.col("server_version") > F.lit(lower))
-        apply_event_batch(spark, store, part, upper)
+        add_events(spark, root, part if lower is None else part.where(F.col("server_version") > F.lit(lower)), upper)
         lower = upper
-    cells = read_store(spark, store)
-    publish_store_views(spark, cells)
-    return store_cells(cells)
+    tables = TypeTables.load(spark, root)
+    tables.publish(spark)
+    return tables.cells(spark)
 
 
 def community_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep event type tables current from the feed in ``server_version`` batches; return their cells."""
-    store = fresh_location(spark, "community_incremental_refresh")
-    return refresh_from_feed(spark, read_table(spark, base_dir, "core_event"), store)
+    root = fresh_location(spark, "community_incremental_refresh")
+    return refresh_from_feed(spark, read_table(spark, base_dir, "core_event"), root)
 
 
-def stream_store(spark: SparkSession, store: str) -> DataFrame:
-    """Cells that a stream has written, with the ``batch`` they came in."""
-    return spark.read.parquet(store).withColumnRenamed("epoch", "batch")
-
-
-def event_type_views_query(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str):
-    """Start a streaming query that keeps the cell store current; returns the query.
+def event_type_views_query(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
+    """Start a streaming query that keeps the type tables under ``root`` current; returns the query.
 
     Ids already seen are dropped by the query's deduplication state, so a
-    repeated row changes nothing. Each micro-batch becomes one store batch
-    numbered by its epoch; a replayed epoch rewrites that batch. The views of
-    all types are then published anew in ``spark``, with columns for new keys.
+    repeated row changes nothing. A micro-batch is committed with its epoch, and a
+    repeated epoch is skipped. The views are then published in ``spark``, which reads no data.
     """
     configure(spark)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        cells = event_cells(batch.sparkSession, batch)
-        cells.write.mode("overwrite").parquet(f"{store}/epoch={epoch}")
-        publish_store_views(spark, stream_store(spark, store))
+        done = versioned.last_mark(spark, root)
+        if done is None or epoch > done:
+            add_events(batch.sparkSession, root, batch, epoch).publish(spark)
 
     return (stream.dropDuplicates(["id"]).writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(availableNow=True).start())
@@ -144,15 +63,43 @@ def event_type_views_query(spark: SparkSession, stream: DataFrame, store: str, c
 def stream_event_type_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the event type views current from events read as a stream; return their cells."""
     root = fresh_location(spark, "stream_event_type_views")
-    run_to_end(event_type_views_query(spark, table_stream(spark, base_dir, "core_event"),
-                                      f"{root}/cells", f"{root}/checkpoint"))
-    return store_cells(stream_store(spark, f"{root}/cells"))
+    run_to_end(event_type_views_query(spark, table_stream(spark, base_dir, "core_event"), f"{root}/tables", f"{root}/checkpoint"))
+    return TypeTables.load(spark, f"{root}/tables").cells(spark)
+
+
+def new_keys_query(spark: SparkSession, stream: DataFrame, reports: str, checkpoint: str):
+    """Start a streaming query that adds each event type's new keys to the table ``reports``; returns the query.
+
+    The reports are also the memory of what was reported. They grow with the
+    number of keys, not of events. A repeated epoch is skipped.
+    """
+    configure(spark)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        done = versioned.last_mark(session, reports)
+        if done is not None and epoch <= done:
+            return
+        found = keys_of(parsed_events(session, batch))
+        if done is not None:
+            found = found.join(versioned.read(session, reports), ["event_type", "section", "key"], "left_anti")
+        versioned.append(session, reports, found, epoch)
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
+def stream_new_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report every document and observation key of an event type once, when it first arrives: ``event_type, section, key, example_id``."""
+    root = fresh_location(spark, "stream_new_event_keys")
+    run_to_end(new_keys_query(spark, table_stream(spark, base_dir, "core_event"), f"{root}/reports", f"{root}/checkpoint"))
+    return versioned.read(spark, f"{root}/reports")
 
 
 def event_table_layout(spark: SparkSession, base_dir: str, table: str | None = None,
                        buckets: int = 16) -> DataFrame:
     """Write distinct events partitioned by ``event_type`` and bucketed by ``base_entity_id``; read it back."""
-    rows = event_source(base_dir).rows_frame(spark)
+    rows = raw_event_source(base_dir).rows_frame(spark).dropDuplicates(["id"])
     return promote_json_keys(spark, rows, "json", {"event_type": ["eventType"], "base_entity_id": ["baseEntityId"]},
                              table, partition_by="event_type", bucket_by="base_entity_id", buckets=buckets).select(
         "id", "date_deleted", "server_version", "event_type", "base_entity_id", "json")

@@ -1,14 +1,15 @@
 """Names, positions, references and comparisons where inputs nearly collide."""
 
+import json
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from docspread.functions.json import parse
+from docspread.functions.json import canonical, parse
 from docspread.functions.structure import keyed_map, keyed_values
 from docspread.operators.naming import column_manifest, dedupe_names
 from docspread.operators.skew import rank_within_groups
 from docspread.operators.views import unique_catalog_names
-from docspread.plans.fhir import comparable
 from docspread.sources.layout import promote_json_keys
 
 
@@ -56,9 +57,13 @@ def test_values_of_the_innermost_object_are_found(spark):
 
 
 def test_json_values_compare_by_type_and_value(spark):
-    pairs = [("3000", "3e3", True), ("1.50", "1.5", True), ("5", '"5"', False), ("true", '"true"', False), ("1", "2", False)]
+    pairs = [("3000", "3e3", True), ("1.50", "1.5", True), ("5", '"5"', False), ("true", '"true"', False), ("1", "2", False),
+             ("[1]", "[1.0]", True), ("[3000]", "[3e3]", True), ("1e-20", "2e-20", False), ("-0", "0.0", True), ("100", "1e2", True),
+             ("[1, 2]", "[12]", False), ('["1"]', "[1]", False), ('["1.0"]', '["1"]', False), ("null", '"null"', False),
+             ('{"a": [{"x": 1.50, "y": "1e2"}], "b": -7}', '{"b": -70e-1, "a": [{"y": "1e2", "x": 1.5}]}', True),
+             (r'["a\"1"]', r'["a\"1.0"]', False), (json.dumps(["x1 " * 50_000]), json.dumps(["x1 " * 50_000]), True)]
     rows = spark.createDataFrame(pairs, "a string, b string, same boolean").selectExpr(
-        "a", "same", f"{comparable(parse('a'))} = {comparable(parse('b'))} AS equal")
+        "a", "same", f"{canonical(parse('a'))} = {canonical(parse('b'))} AS equal")
     assert all(r.same == r.equal for r in rows.collect())
 
 

@@ -3,6 +3,7 @@
 from docspread.operators import discover as D
 from docspread.session import configure
 from docspread.streaming import incremental as I
+from docspread.streaming.type_tables import TypeTables
 from docspread.plans import community as C
 from docspread.sources.tables import event_source
 
@@ -37,6 +38,6 @@ def test_store_columns_follow_new_keys(spark, odd_dir, tmp_path):
     feed = spark.read.parquet(f"{odd_dir}/core_event.parquet")
     store = str(tmp_path / "store")
     I.refresh_from_feed(spark, feed, store, batches=3)
-    got = {(r["view"], r["key"]) for r in I.store_columns(I.read_store(spark, store)).collect()}
+    got = TypeTables.load(spark, store).columns()
     built = C.build_views(spark, None, event_source(odd_dir), include=("types",))
-    assert got == {(v.view, c.key) for v in built.views for c in v.key_columns}
+    assert got == {v.view: [(c.name, c.key, c.section) for c in v.columns] for v in built.views}

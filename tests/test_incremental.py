@@ -5,9 +5,11 @@ import datetime as dt
 import shutil
 
 import brute as B
+import pytest
 from pyspark.sql import functions as F
 
-from docspread.plans import community as C
+from docspread.plans import clients, community as C
+from docspread.sources import versioned
 from docspread.streaming import counts, incremental as I
 
 
@@ -21,22 +23,56 @@ def test_incremental_refresh_matches_full_build(spark, odd_dir, tmp_path):
     mid = feed.approxQuantile("server_version", [0.5], 0.0)[0]
     store = str(tmp_path / "store")
     I.refresh_from_feed(spark, feed.where(F.col("server_version") <= mid), store, batches=2)
-    first_mark = I.versioned.last_mark(spark, store)
+    first_mark = versioned.last_mark(spark, store)
     assert first_mark is not None and first_mark <= mid
     assert cells(I.refresh_from_feed(spark, feed, store, batches=3)) == full
-    before = I.versioned.committed(spark, store)
+    before = versioned.committed(spark, store)
     assert cells(I.refresh_from_feed(spark, feed, store, batches=3)) == full
-    assert I.versioned.committed(spark, store) == before
+    assert versioned.committed(spark, store) == before
 
 
-def test_uncommitted_batch_is_ignored(spark, odd_dir, tmp_path):
-    feed = spark.read.parquet(f"{odd_dir}/core_event.parquet")
-    store = str(tmp_path / "store")
-    I.refresh_from_feed(spark, feed, store, batches=2)
-    done = I.versioned.committed(spark, store)
-    # A batch folder without its commit record, as a killed writer leaves it.
-    I.event_cells(spark, feed.limit(5)).write.parquet(f"{store}/batch={done[-1][0] + 1}")
-    assert cells(I.store_cells(I.read_store(spark, store))) == cells(C.event_type_views(spark, odd_dir))
+def test_resumes_after_a_killed_write(spark, odd_dir, tmp_path, monkeypatch):
+    feed, full = spark.read.parquet(f"{odd_dir}/core_event.parquet"), cells(C.event_type_views(spark, odd_dir))
+    root, written = str(tmp_path / "tables"), []
+
+    def killed(spark, folder, *rest, to=versioned.append_with):
+        if len(written) == 1:
+            feed.limit(5).write.parquet(f"{folder}/attempt=left-behind/type-x")
+            raise KeyboardInterrupt
+        written.append(to(spark, folder, *rest))
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(versioned, "append_with", killed)
+        I.refresh_from_feed(spark, feed, root, batches=3)
+    assert len(versioned.committed(spark, root)) == 1
+    assert cells(I.refresh_from_feed(spark, feed, root, batches=2)) == full
+
+
+def test_client_state_resumes_after_a_killed_write(spark, odd_dir, tmp_path):
+    feed, root = spark.read.parquet(f"{odd_dir}/core_client.parquet"), str(tmp_path / "clients")
+    half = feed.approxQuantile("server_version", [0.5], 0.0)[0]
+    clients.merge_client_feed(spark, feed.where(F.col("server_version") <= half), root)
+    feed.limit(3).write.parquet(f"{root}/attempt=left-behind")
+    got = {r.id: r.server_version for r in clients.merge_client_feed(spark, feed, root).collect()}
+    want = {r.id: r.v for r in feed.groupBy("id").agg(F.max("server_version").alias("v")).collect()}
+    assert got == want
+
+
+def test_streams_read_folders_of_part_files(spark, odd_dir, tmp_path):
+    for name in ("core_event", "core_client", "logger_instance"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (I.stream_event_type_views, counts.stream_event_daily_counts, counts.stream_form_submission_counts,
+                clients.stream_client_current_state):
+        one, several = (sorted(map(str, job(spark, folder).collect())) for folder in (odd_dir, str(tmp_path)))
+        assert one and one == several, job.__name__
+
+
+def test_stream_keeps_the_latest_client_rows(spark, odd_dir):
+    latest = {}
+    for r in B.load(odd_dir, "core_client"):
+        latest[r["id"]] = max(latest.get(r["id"], -1), r["server_version"])
+    got = clients.stream_client_current_state(spark, odd_dir).collect()
+    assert {r.id: r.server_version for r in got} == latest and len(got) == len(latest)
 
 
 def test_stream_views_match_full_build(spark, odd_dir):
@@ -110,7 +146,8 @@ def test_stream_adds_view_columns_for_new_keys(spark, tmp_path):
         I.event_type_views_query(spark, spark.readStream.schema(schema).parquet(source), store, ckpt).awaitTermination()
         return spark.table("event_home_visit_view")
 
-    assert arrive(1, '{"eventType":"Home Visit","a":"x"}').columns == ["id", "a", "eventType"]
-    view = arrive(2, '{"eventType":"Home Visit","b":5}')
-    assert view.columns == ["id", "a", "b", "eventType"]
-    assert sorted(map(tuple, view.collect())) == [(1, "x", None, "Home Visit"), (2, None, "5", "Home Visit")]
+    assert arrive(1, '{"eventType":"Home Visit","a":"x"}').columns == ["id", "date_deleted", "server_version", "a", "eventType"]
+    view = arrive(2, '{"eventType":"Home Visit","b":5,"B":6,"id":7}')
+    assert view.columns == ["id", "date_deleted", "server_version", "B", "a", "b_2", "eventType", "json.id"]
+    assert sorted(map(tuple, view.collect())) == [(1, None, 1, None, "x", None, "Home Visit", None),
+                                                  (2, None, 2, "6", None, "5", "Home Visit", "7")]
