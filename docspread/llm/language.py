@@ -31,6 +31,8 @@ SWITCH = 12.0
 IMPOSSIBLE = -100.0
 CACHED_WORDS = 400_000
 PIECE_BYTES = 16 << 20
+# Parts of each language that are ranked apart before the whole.
+PARTS = 1000
 
 # First code point of each script's main ranges; letters of other ranges count as the range below them.
 SCRIPTS = [(0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"),
@@ -188,13 +190,15 @@ def fit_languages(docs: DataFrame, per_language: int = 300) -> Languages | None:
     """Learn from whole texts of at most ``per_language`` documents of each value of ``lang``.
 
     Ids are chosen first, in the order of a hash, and written, so Spark knows
-    how few they are and need not move the texts of other documents.
+    how few they are and need not move the texts of other documents. They are chosen within
+    parts of a language before they are chosen within all of it, so no task ranks a whole language.
     """
     spark, path = docs.sparkSession, fresh_location(docs.sparkSession, "language_sample")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (docs.where("lang IS NOT NULL").select("doc_id", "lang").withColumn("turn", turn)
-              .where(F.col("turn") <= per_language).select("doc_id", F.col("lang").alias("label")))
-    chosen.write.parquet(path)
+    chosen = docs.where("lang IS NOT NULL").select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= per_language).drop("turn")
+    chosen.select("doc_id", F.col("lang").alias("label")).write.parquet(path)
     rows = docs.select("doc_id", "text").join(spark.read.parquet(path), "doc_id").select("label", "text").toArrow()
     return fit([(r["label"], r["text"] or "") for r in rows.to_pylist()])
 

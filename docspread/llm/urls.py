@@ -60,24 +60,36 @@ def domain_of(host: Column | str) -> Column:
     return F.substring_index(host, ".", -2)
 
 
-def suffix_rates(pages: DataFrame) -> tuple[DataFrame, float]:
-    """Block rates of every domain (``suffix2``) and of its last label (``suffix1``), stored, and the rate of all pages.
+def for_rates() -> Column:
+    """Whether the rates that the trees learn with count a URL; they learn from the other half, whose labels those rates lack."""
+    return F.pmod(F.xxhash64("url"), F.lit(2)) == 0
 
-    Each rate counts one more page of the usual rate, so suffixes without labelled pages have that.
+
+def suffix_rates(pages: DataFrame) -> tuple[DataFrame, float, int]:
+    """Stored block rates of every domain and of its last label, the rate of all pages, and how many labelled ones are for the trees.
+
+    ``scoring`` holds the rates over all labelled pages, ``learning`` those over one half. Each
+    rate counts one more page of the usual rate, so suffixes without labelled pages have that.
     """
     spark, path = pages.sparkSession, fresh_location(pages.sparkSession, "url_suffixes")
+    half = F.when(for_rates(), F.col("blocked"))
     pages.groupBy(domain_of("host").alias("domain")).agg(
-        F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("n"),
-        F.coalesce(F.sum("blocked"), F.lit(0)).alias("b")).write.parquet(f"{path}/counts")
+        F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("b"),
+        F.count(half).alias("n_half"), F.coalesce(F.sum(half), F.lit(0)).alias("b_half")).write.parquet(f"{path}/counts")
     domains = spark.read.parquet(f"{path}/counts").withColumn("label", F.substring_index("domain", ".", -1))
-    total, labelled, blocked = domains.agg(F.sum("pages"), F.sum("n"), F.sum("b")).first()
+    total, labelled, blocked, counted = domains.agg(F.sum("pages"), F.sum("n"), F.sum("b"), F.sum("n_half")).first()
     usual = (blocked or 0) / max(labelled or 0, 1)
-    labels = domains.groupBy("label").agg(((F.sum("b") + usual) / (F.sum("n") + 1)).alias("suffix1"))
-    own = F.when(F.col("domain") == F.col("label"), F.col("suffix1")).otherwise((F.col("b") + usual) / (F.col("n") + 1))
+    sums = {name: F.sum(name) for name in ("n", "b", "n_half", "b_half")}
+    labels = domains.groupBy("label").agg(*(total_of.alias(f"label_{name}") for name, total_of in sums.items()))
+
+    def rates(part: str) -> Column:
+        last, own = ((F.col(f"{of}b{part}") + usual) / (F.col(f"{of}n{part}") + 1) for of in ("label_", ""))
+        return F.struct(last.alias("suffix1"), F.when(F.col("domain") == F.col("label"), last).otherwise(own).alias("suffix2"))
+
     salted_left_join(domains, labels, "label", ["domain"]).select(
-        "domain", "suffix1", own.alias("suffix2"), (F.col("pages") >= HOT_SHARE * (total or 0)).alias("hot"),
-    ).write.parquet(f"{path}/rates")
-    return spark.read.parquet(f"{path}/rates"), usual
+        "domain", F.struct(rates("").alias("scoring"), rates("_half").alias("learning")).alias("rates"),
+        (F.col("pages") >= HOT_SHARE * (total or 0)).alias("hot")).write.parquet(f"{path}/rates")
+    return spark.read.parquet(f"{path}/rates"), usual, (labelled or 0) - (counted or 0)
 
 
 class UrlModel:
@@ -86,18 +98,18 @@ class UrlModel:
     def __init__(self, rates: DataFrame, usual: float, trees: PipelineModel | None):
         self.rates, self.usual, self.trees = rates, usual, trees
 
-    def with_rates(self, pages: DataFrame) -> DataFrame:
+    def with_rates(self, pages: DataFrame, use: str) -> DataFrame:
         """Add ``suffix1`` and ``suffix2``; pages of hot domains are spread over the tasks of the join for the others."""
-        hot = F.broadcast(self.rates.where("hot").select("domain", F.struct("suffix1", "suffix2").alias("hot_rates")))
-        rest = self.rates.where("NOT hot").select("domain", F.lit(-1).alias("spread"), F.struct("suffix1", "suffix2").alias("rates"))
+        hot = F.broadcast(self.rates.where("hot").select("domain", F.col("rates")[use].alias("hot_rates")))
+        rest = self.rates.where("NOT hot").select("domain", F.lit(-1).alias("spread"), F.col("rates")[use].alias("rates"))
         spread = F.when(F.col("hot_rates").isNull(), -1).otherwise(F.pmod(F.hash("page_id", "url"), F.lit(1 << 20)))
         found = (pages.withColumn("domain", domain_of("host")).join(hot, "domain", "left").withColumn("spread", spread)
                  .join(rest, ["domain", "spread"], "left"))
         return found.select(*pages.columns, *(
             F.coalesce(F.col("hot_rates")[n], F.col("rates")[n], F.lit(self.usual)).alias(n) for n in ("suffix1", "suffix2")))
 
-    def features(self, pages: DataFrame) -> DataFrame:
-        url = self.with_rates(pages).withColumn("url", F.coalesce("url", F.lit("")))
+    def features(self, pages: DataFrame, use: str = "scoring") -> DataFrame:
+        url = self.with_rates(pages, use).withColumn("url", F.coalesce("url", F.lit("")))
         return url.select("*", *(F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()))
 
     def verdict(self, pages: DataFrame) -> DataFrame:
@@ -111,17 +123,19 @@ class UrlModel:
 def fit_urls(pages: DataFrame, max_rows: int = 20_000) -> UrlModel:
     """Learn from rows of ``page_id, url, host, path, blocked`` (0, 1 or, without a label, NULL).
 
-    Trees see at most ``max_rows`` labelled URLs, in the order of a hash. Block
-    rates cover all rows and all host suffixes. With one label only, that is the verdict.
+    Trees see at most ``max_rows`` labelled URLs of one half, in the order of a hash, with
+    block rates from the other half, so that no rate gives a URL's own label away. The rates used
+    for scoring cover all rows and all host suffixes. With one label only, that is the
+    verdict; with no URL in the trees' half, the usual verdict is.
     """
-    rates, usual = suffix_rates(pages)
+    rates, usual, learnable = suffix_rates(pages)
     model = UrlModel(rates, usual, None)
-    if 0 < usual < 1:
-        sample = pages.where("blocked IS NOT NULL").orderBy(F.xxhash64("page_id", "url"), "page_id", "url").limit(max_rows)
+    if 0 < usual < 1 and learnable:
+        sample = pages.where(F.col("blocked").isNotNull() & ~for_rates()).orderBy(F.xxhash64("page_id", "url"), "page_id", "url").limit(max_rows)
         columns = [*FEATURES, "suffix1", "suffix2"]
         steps = [VectorAssembler(inputCols=columns, outputCol="features"),
                  GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=3, seed=1)]
-        model.trees = Pipeline(stages=steps).fit(model.features(sample).select(*columns, F.col("blocked").cast("double")))
+        model.trees = Pipeline(stages=steps).fit(model.features(sample, "learning").select(*columns, F.col("blocked").cast("double")))
     return model
 
 

@@ -117,15 +117,19 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 
     Of equal payloads of ``LEAST_SHARED`` bytes or more, the largest
     ``page_id`` keeps it; rows that repeat that id keep it too. NULL html is an
-    empty payload. Digests of copies are joined to all pages; a payload that
-    very many pages share is split by Spark's handling of skewed joins.
+    empty payload. Digests of copies are joined to all pages, where small payloads
+    get keys of their own, so that equal ones, such as all empty ones, stay spread. A large payload
+    that very many pages share is split by Spark's handling of skewed joins.
     """
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).select(
         "*", F.sha1("payload").alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"))
     shared = (rows.where(F.col("payload_bytes") >= LEAST_SHARED).groupBy("payload_digest")
-              .agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+              .agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select(F.col("payload_digest").alias("key"), "holder"))
+    own = F.concat_ws(" ", "payload_digest", "page_id", "url")
+    key = F.when(F.col("payload_bytes") >= LEAST_SHARED, F.col("payload_digest")).otherwise(own)
     revisit = F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder"))
-    return rows.join(shared, "payload_digest", "left").select(
+    return rows.withColumn("key", key).join(shared, "key", "left").select(
         "page_id", "url", "payload_digest", "payload_bytes", F.when(~revisit, F.col("payload")).alias("payload"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, F.col("holder")).alias("refers_to"))
