@@ -109,6 +109,32 @@ def keyed_values(v_sql: str, text_sql: str) -> str:
     )
 
 
+ELEMENT_TYPE = "ARRAY<STRUCT<array_path: ARRAY<STRING>, positions: ARRAY<INT>, value: VARIANT>>"
+
+
+def array_elements(v_sql: str, text_sql: str) -> str:
+    """Every element of every array inside a document, at any depth.
+
+    Returns ``array<struct<array_path: array<string>, positions: array<int>, value: variant>>``: the keys from the root to
+    the array, and the 1-based positions of the elements around this one and its
+    own. An array inside an array adds a position but no key. Steps are bounded as in ``keyed_values``.
+    """
+    keys = (f"transform(map_entries({as_object('e.value')}), kv -> named_struct("
+            f"'array_path', concat(e.array_path, array(kv.key)), 'positions', e.positions, 'value', kv.value))")
+    elements = (f"transform({as_array('e.value')}, (x, i) -> named_struct("
+                f"'array_path', e.array_path, 'positions', concat(e.positions, array(i + 1)), 'value', x))")
+    none = f"CAST(array() AS {ELEMENT_TYPE})"
+    root = (f"array(named_struct('array_path', CAST(array() AS ARRAY<STRING>), 'positions', CAST(array() AS ARRAY<INT>), "
+            f"'value', {v_sql}))")
+    steps = f"1 + length({text_sql}) - length(replace(replace({text_sql}, '{{', ''), '[', ''))"
+    step = (
+        "(acc, i) -> IF(size(acc.pending) = 0, acc, named_struct("
+        f"'done', concat(acc.done, flatten(transform(acc.pending, e -> coalesce({elements}, {none})))), "
+        f"'pending', flatten(transform(acc.pending, e -> coalesce({keys}, {elements}, {none})))))"
+    )
+    return f"aggregate(sequence(1, {steps}), named_struct('done', {none}, 'pending', {root}), {step}, acc -> acc.done)"
+
+
 def path_label(path_sql: str) -> str:
     """Dotted label of a key path."""
     return f"array_join({path_sql}, '.')"
@@ -200,6 +226,7 @@ def named_map(objects_sql: str, name_key: str, title: str) -> str:
 
 
 __all__ = [
+    "array_elements",
     "embedded_object",
     "embedded_object_list",
     "keyed_entries",

@@ -118,8 +118,15 @@ def publish_view(spark: SparkSession, view: WideView, name: str | None = None,
 
 
 def publish_views(spark: SparkSession, views: Sequence[WideView], **kwargs) -> dict[str, str]:
-    """Publish several views under unique catalog names; ``{view: name}``."""
+    """Publish several views under unique catalog names; ``{view: name}``.
+
+    Spark checks the statements of all views before the first view is replaced,
+    so if one of them is refused, every old view stays in place.
+    """
+    configure(spark)
     names = unique_catalog_names(v.view for v in views)
+    for view in views:
+        spark.sql(view.select_sql())
     return {v.view: publish_view(spark, v, name=names[v.view], **kwargs) for v in views}
 
 

@@ -47,6 +47,8 @@ EMBEDDED_OBJECTS = (("prev_cntcts", "previous_contacts"), ("attention_f_facts",
 TASKS_SECTION = "open_t_tasks"
 TASKS_FIELD = "open_test_tasks"
 TASK_NAME_KEY = "key"
+# Section of a catalogue that counts the rows themselves.
+ROWS = "rows"
 # Details fields copied as text into the contact visit view.
 DETAIL_TEXT_FIELDS = ("Contact", "form_submission_ids")
 
@@ -86,8 +88,8 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
 
     ``parts`` names what to look for: ``top`` gives the section of top-level keys,
     ``obs`` that of flattened observation keys, and ``visit`` the sections ``prev_cntcts``,
-    ``attention_f_facts`` and ``open_t_tasks`` of contact visits. Only the asked-for maps
-    are built. ``event_type`` is NULL for events without a string
+    ``attention_f_facts`` and ``open_t_tasks`` of contact visits; ``rows`` gives one entry that every
+    event has. Only the asked-for maps are built. ``event_type`` is NULL for events without a string
     type; those only count towards ``event_view``.
     """
     configure(spark)
@@ -101,6 +103,7 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
         "visit": f"IF({visit}, concat({D.section_keys('prev_cntcts', 'map_keys(_prev)')}, "
                  f"{D.section_keys('attention_f_facts', 'map_keys(_aff)')}, "
                  f"{D.section_keys(TASKS_SECTION, 'map_keys(_tasks)')}), {_empty_sections()})",
+        ROWS: D.section_keys(ROWS, "array('')"),
     }
     # Copies go before the keys are exploded: one small row per event is shuffled, and the counts combine early.
     entries = (rel.selectExpr("_type AS event_type", "id", "server_version", f"concat({', '.join(map(sections.get, parts))}) AS entries")
@@ -109,18 +112,29 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
     return entries.groupBy("event_type", "section", "key").agg(*aggs)
 
 
-def client_catalogue(spark: SparkSession, source: DocumentSource) -> DataFrame:
-    """One pass over current clients: ``(section, key, clients)`` for top keys and sub-object keys."""
+def event_counts(spark: SparkSession, source: DocumentSource) -> DataFrame:
+    """``event_catalogue`` with all of its sections, the number of events included."""
+    return event_catalogue(spark, source, parts=("top", "obs", "visit", ROWS))
+
+
+def client_keys(spark: SparkSession, source: DocumentSource) -> DataFrame:
+    """``id, server_version, keys`` of every current client: its top keys and sub-object keys, and one entry that all have."""
     configure(spark)
-    sections = [D.section_keys("top", key_set(DOC))] + [
+    sections = [D.section_keys("top", key_set(DOC)), D.section_keys(ROWS, "array('')")] + [
         D.section_keys(p, f"map_keys({as_object(get(DOC, [p]))})") for p in CLIENT_PARENTS
     ]
-    keys = source.values_frame(spark, [("id", "id"), ("keys", f"concat({', '.join(sections)})")])
-    return (
-        keys.selectExpr("explode_outer(keys) AS e").where("e IS NOT NULL")
-        .groupBy(F.col("e.section").alias("section"), F.col("e.key").alias("key"))
-        .agg(F.count(F.lit(1)).alias("clients"))
-    )
+    return source.values_frame(spark, [("id", "id"), ("server_version", "server_version"),
+                                       ("keys", f"concat({', '.join(sections)})")])
+
+
+def count_client_keys(keys: DataFrame) -> DataFrame:
+    """``section, key, clients`` from one row of ``keys`` per client."""
+    return keys.selectExpr("inline(keys)").groupBy("section", "key").agg(F.count(F.lit(1)).alias("clients"))
+
+
+def client_catalogue(spark: SparkSession, source: DocumentSource) -> DataFrame:
+    """One pass over current clients: ``(section, key, clients)`` for top keys and sub-object keys."""
+    return count_client_keys(client_keys(spark, source)).where(F.col("section") != ROWS)
 
 
 # ---------------------------------------------------------------- manifests
@@ -271,18 +285,23 @@ def build_views(spark: SparkSession, client: DocumentSource | None, event: Docum
                 include: tuple[str, ...] = ("client", "nested", "flat", "types", "visit")) -> CommunityViews:
     """Discover keys (one pass per table) and build the requested views without publishing them."""
     configure(spark)
-    by_view: dict[str, list] = {}
+    clients, events = [], []
     if client is not None and ({"client", "nested"} & set(include)):
-        keys = _collect(client_catalogue(spark, client).select("section", "key"))
-        for view, items in _client_view_entries(keys).items():
-            if (view == CLIENT_VIEW and "client" in include) or (view == CLIENT_DETAILED_VIEW and "nested" in include):
-                by_view[view] = items
+        clients = _collect(client_catalogue(spark, client).select("section", "key"))
     if event is not None and ({"flat", "types", "visit"} & set(include)):
         parts = ("top", *(part for part, view in (("obs", "types"), ("visit", "visit")) if view in include))
-        keys = _collect(event_catalogue(spark, event, parts=parts).select("event_type", "section", "key"))
-        by_view.update(_event_view_entries(keys, include))
-    rows = N.assign_columns(by_view, COMMUNITY_REGULAR, ["rank", "key"])
-    built = _wide_views(rows, client, event)
+        events = _collect(event_catalogue(spark, event, parts=parts).select("event_type", "section", "key"))
+    return views_of_keys(spark, client, event, clients, events, include)
+
+
+def views_of_keys(spark: SparkSession, client: DocumentSource | None, event: DocumentSource | None, client_keys: list,
+                  event_keys: list, include: tuple[str, ...] = ("client", "nested", "flat", "types", "visit")) -> CommunityViews:
+    """Build the requested views from collected rows of the two key catalogues."""
+    wanted = {view for view, part in ((CLIENT_VIEW, "client"), (CLIENT_DETAILED_VIEW, "nested")) if part in include}
+    entries = _client_view_entries([r for r in client_keys if r["section"] != ROWS])
+    by_view = {view: items for view, items in entries.items() if view in wanted}
+    by_view.update(_event_view_entries([r for r in event_keys if r["section"] != ROWS], include))
+    built = _wide_views(N.assign_columns(by_view, COMMUNITY_REGULAR, ["rank", "key"]), client, event)
     return CommunityViews(client, event, built, manifest_frame(spark, built))
 
 
@@ -391,41 +410,3 @@ def community_view_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered columns of every client and event view: ``(view, position, column, key)``."""
     built = build_views(spark, client_source(base_dir), event_source(base_dir))
     return built.manifest
-
-
-def refresh_views(spark: SparkSession, client: DocumentSource, event: DocumentSource,
-                  persistent: bool = False, schema: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rediscover keys and republish every client and event view.
-
-    All discovery finishes before any view is replaced. Views of event types
-    that no longer occur are left in place. Returns ``(summary, manifest)``:
-    one row per republished view with its column and row counts, and the
-    column manifest of every view.
-    """
-    built = build_views(spark, client, event)
-    publish_views(spark, built.views, persistent=persistent, schema=schema)
-    names = [v.view for v in built.views]
-    columns = built.manifest.groupBy("view").agg(F.count(F.lit(1)).cast("int").alias("column_count"))
-    clients = client.rows_frame(spark).agg(F.count(F.lit(1)).alias("n"))
-    client_counts = clients.select(F.explode(F.array(
-        F.struct(F.lit(CLIENT_VIEW).alias("view"), F.col("n").alias("row_count")),
-        F.struct(F.lit(CLIENT_DETAILED_VIEW).alias("view"), F.col("n").alias("row_count")))).alias("c")).select("c.*")
-    typed = (spark.sql(f"SELECT DISTINCT id, _type FROM ({event_relation(replace(event, rows='all'), ())})")
-             .groupBy("_type").agg(F.count(F.lit(1)).alias("n")))
-    event_counts = typed.select(F.explode(F.array(
-        F.struct(F.lit(EVENT_VIEW).alias("view"), F.col("n").alias("row_count")),
-        F.struct(F.when(F.col("_type").isNotNull(), F.concat(F.lit("event_"), F.col("_type"), F.lit("_view"))).alias("view"),
-                 F.col("n").alias("row_count")),
-        F.struct(F.when(F.col("_type") == CONTACT_VISIT, F.lit(CONTACT_VIEW)).alias("view"),
-                 F.col("n").alias("row_count")))).alias("c")).select("c.*").where("view IS NOT NULL")
-    event_counts = event_counts.groupBy("view").agg(F.sum("row_count").alias("row_count"))
-    rows = client_counts.unionByName(event_counts)
-    summary = (columns.join(rows, "view").where(F.col("view").isin(*names))
-               .select("view", "column_count", F.col("row_count").cast("bigint").alias("row_count")))
-    return summary, built.manifest.select(*N.MANIFEST_COLUMNS)
-
-
-def refresh_community_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Republish every client and event view; one row per view with column and row counts."""
-    summary, _ = refresh_views(spark, client_source(base_dir), event_source(base_dir))
-    return summary

@@ -141,6 +141,11 @@ def client_source(base_dir: str) -> DocumentSource:
                           rows="latest", key="id", version="server_version")
 
 
+def raw_client_source(base_dir: str) -> DocumentSource:
+    """Every stored client row: all versions, copies included."""
+    return DocumentSource(parquet_relation(table_path(base_dir, "core_client")), COMMUNITY_REGULAR, "json")
+
+
 def event_source(base_dir: str) -> DocumentSource:
     """Service events; rows sharing an id are copies, so exact copies are dropped."""
     return DocumentSource(parquet_relation(table_path(base_dir, "core_event")), COMMUNITY_REGULAR, "json",

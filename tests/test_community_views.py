@@ -4,6 +4,7 @@ import pytest
 
 import brute as B
 from docspread.plans import community as C
+from docspread.plans import refresh
 
 
 def cells(df):
@@ -134,7 +135,7 @@ def test_manifest_names_and_order(spark, odd_dir):
 
 
 def test_refresh_counts(spark, odd_dir):
-    summary = {r["view"]: (r["column_count"], r["row_count"]) for r in C.refresh_community_views(spark, odd_dir).collect()}
+    summary = {r["view"]: (r["column_count"], r["row_count"]) for r in refresh.refresh_community_views(spark, odd_dir).collect()}
     manifest = C.community_view_manifest(spark, odd_dir).groupBy("view").count().collect()
     assert {r["view"]: r["count"] for r in manifest} == {v: c for v, (c, _) in summary.items()}
     assert summary["event_view"][1] == len(B.distinct_events(odd_dir))
