@@ -2,6 +2,7 @@
 
 Questions sit in items, which nest in other items and in answers to any depth
 and may repeat. A question's column lists all of its answers in document order.
+Responses are parsed once and stored, and the views read that copy.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.json import as_array, as_object, get, get_string, quote_ident, quote_str
 from ..operators.naming import assign_columns
 from ..operators.views import ViewColumn, WideView, publish_views
-from ..session import configure
-from ..sources.tables import PARSED, RESOURCE_REGULAR, DocumentSource, resource_source
+from ..session import fresh_location
+from ..sources.tables import PARSED, RESOURCE_REGULAR, DocumentSource, frame_relation, resource_source
 
 ITEMS = "ARRAY<STRUCT<at: ARRAY<INT>, item: VARIANT>>"
 
@@ -45,22 +46,26 @@ def answered_items(v_sql: str, text_sql: str) -> str:
             f"'answers', {texts})))")
 
 
-def response_relation(source: DocumentSource) -> str:
-    """Responses that are one JSON object, with ``_questionnaire`` and ``_items``."""
-    return (f"SELECT *, {get_string(PARSED, ['questionnaire'])} AS _questionnaire, "
-            f"{answered_items(PARSED, quote_ident(source.doc))} AS _items FROM ({source.parsed_sql()}) p "
-            f"WHERE res_type = 'QuestionnaireResponse' AND {as_object(PARSED)} IS NOT NULL")
+def store_responses(spark: SparkSession, source: DocumentSource, folder: str) -> DataFrame:
+    """Write the regular columns, ``_questionnaire`` and ``_items`` of all responses that are one JSON object; read them back.
+
+    Sorted by questionnaire, so a view of one skips the row groups of the others.
+    """
+    responses = source.parsed_frame(spark).where(f"res_type = 'QuestionnaireResponse' AND {as_object(PARSED)} IS NOT NULL")
+    stored = responses.selectExpr(*map(quote_ident, RESOURCE_REGULAR), f"{get_string(PARSED, ['questionnaire'])} AS _questionnaire",
+                                  f"{answered_items(PARSED, quote_ident(source.doc))} AS _items")
+    stored.hint("rebalance", "_questionnaire").sortWithinPartitions("_questionnaire").write.parquet(folder)
+    return spark.read.schema(stored.schema).parquet(folder)
 
 
-def response_views(spark: SparkSession, source: DocumentSource) -> list[WideView]:
-    """Build (without publishing) a view per questionnaire; responses that name none share one.
+def response_views(responses: DataFrame) -> list[WideView]:
+    """Build (without publishing) a view per questionnaire over stored responses; those that name none share one.
 
     Each question's column is an array of texts, NULL without an answer. The columns are
     found in one pass, in which responses with the same questions count once.
     """
-    configure(spark)
-    relation, entries = response_relation(source), {}
-    asked = (spark.sql(f"SELECT DISTINCT _questionnaire AS questionnaire, array_sort(array_distinct(_items.link_id)) AS ids FROM ({relation}) r")
+    relation, entries = frame_relation(responses, "questionnaire_responses"), {}
+    asked = (responses.selectExpr("_questionnaire AS questionnaire", "array_sort(array_distinct(_items.link_id)) AS ids").distinct()
              .select("questionnaire", F.explode_outer("ids").alias("link_id")).distinct())
     for r in asked.collect():
         listed = entries.setdefault(r.questionnaire, [])
@@ -80,10 +85,10 @@ def response_views(spark: SparkSession, source: DocumentSource) -> list[WideView
 
 
 def questionnaire_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish a view per questionnaire; return ``questionnaire, pid, link_id, answers`` from one pass."""
-    source = resource_source(base_dir)
-    publish_views(spark, response_views(spark, source))
-    items = spark.sql(f"SELECT _questionnaire AS questionnaire, pid, inline(_items) FROM ({response_relation(source)}) r")
+    """Store all responses, publish a view per questionnaire, and return ``questionnaire, pid, link_id, answers``."""
+    responses = store_responses(spark, resource_source(base_dir), fresh_location(spark, "questionnaire_responses"))
+    publish_views(spark, response_views(responses))
+    items = responses.selectExpr("_questionnaire AS questionnaire", "pid", "inline(_items)")
     grouped = items.where("link_id IS NOT NULL AND size(answers) > 0").groupBy("questionnaire", "pid", "link_id").agg(
         F.array_sort(F.collect_list(F.struct("at", "answers"))).alias("found"))
     return grouped.select("questionnaire", "pid", "link_id", F.flatten("found.answers").alias("answers"))
