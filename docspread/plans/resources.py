@@ -33,17 +33,17 @@ def unzipped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([None if pages is None else unzip(pages) for pages in bodies.to_pylist()], pa.string())
 
 
-def fhir_stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The document of every resource version, whether stored inline or as a compressed large object.
+def stored_documents(versions: DataFrame, objects: DataFrame) -> DataFrame:
+    """The document of each of ``versions``, whether stored inline or as a compressed large object in pages of ``objects``.
 
     ``status`` tells where it was found (``inline``, ``external``) or why there
     is none: ``none`` was stored, its pages are ``missing``, or it is ``damaged``.
     """
-    configure(spark)
-    ship_package(spark)
-    versions = read_table(spark, base_dir, "hfj_res_ver").select("pid", "res_id", "res_type", "res_ver", "res_text", "res_text_vc")
+    configure(versions.sparkSession)
+    ship_package(versions.sparkSession)
+    versions = versions.select("pid", "res_id", "res_type", "res_ver", "res_text", "res_text_vc")
     needed = versions.where("res_text_vc IS NULL AND res_text IS NOT NULL").select(F.col("res_text").alias("loid")).distinct()
-    pages = read_table(spark, base_dir, "pg_largeobject").join(needed, "loid", "left_semi").dropDuplicates(["loid", "pageno"])
+    pages = objects.join(needed, "loid", "left_semi").dropDuplicates(["loid", "pageno"])
     bodies = pages.groupBy("loid").agg(F.sort_array(F.collect_list(F.struct("pageno", "data"))).alias("pages"))
     texts = bodies.select(F.col("loid").alias("res_text"), F.lit(True).alias("found"),
                           F.arrow_udf(unzipped, "string")(F.col("pages.data")).alias("body"))
@@ -60,6 +60,11 @@ def fhir_stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.expr("CAST(to_variant_object(object) AS STRING)").alias("document"))
 
 
+def fhir_stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document of every resource version."""
+    return stored_documents(read_table(spark, base_dir, "hfj_res_ver"), read_table(spark, base_dir, "pg_largeobject"))
+
+
 def patient_latest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest measured value of each kind for each patient; entries made in error are left out."""
     current = fhir_current_versions(spark, base_dir).where("res_type = 'Observation'").select("pid")
