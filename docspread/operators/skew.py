@@ -63,17 +63,15 @@ def hot_keys(df: DataFrame, key: str | Sequence[str], share: float) -> DataFrame
     return counts.where(present & (F.col("rows") >= F.lit(total * share))).select(*keys)
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], salt_of: Sequence[str],
-                     salt_buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
-    """``left.join(right, key, 'left')`` that splits keys holding a large share of ``left``.
+def salted(left: DataFrame, right: DataFrame, key: str | Sequence[str], salt_of: Sequence[str],
+           salt_buckets: int = 32, hot_share: float = 0.001) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a left join with a column ``_salt`` that splits keys holding a large share of ``left``.
 
     Keys holding at least ``hot_share`` of the left rows (at most
     ``1 / hot_share`` keys, so the list is broadcast) are salted: their left
     rows get a bucket from a hash of ``salt_of`` columns and their right rows
     are copied into every bucket. Left rows without a key match nothing and are
-    spread over the buckets too. Other keys join as usual. Rows and matches
-    are the same as the plain left join; the hash keeps buckets stable when a
-    lost task is recomputed.
+    spread over the buckets too. The hash keeps buckets stable when a lost task is recomputed.
     """
     keys = [key] if isinstance(key, str) else list(key)
     hot = F.broadcast(hot_keys(left, keys, hot_share).withColumn("_hot", F.lit(True)))
@@ -86,4 +84,12 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]
           .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                                          .otherwise(F.array(F.lit(0)))))
           .drop("_hot"))
+    return l2, r2
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], salt_of: Sequence[str],
+                     salt_buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
+    """``left.join(right, key, 'left')`` that splits hot keys (see ``salted``); rows and matches are the same."""
+    keys = [key] if isinstance(key, str) else list(key)
+    l2, r2 = salted(left, right, keys, salt_of, salt_buckets, hot_share)
     return l2.join(r2, [*keys, "_salt"], "left").drop("_salt")

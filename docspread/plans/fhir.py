@@ -344,6 +344,15 @@ def deep_views(spark: SparkSession, base_dir: str, source: DocumentSource | None
     return out
 
 
+# The reference string of version ``p``, given the number ``_n`` of its client-assigned ids and the first, ``_forced``.
+REFERENCE = (
+    "CASE WHEN l._n > 1 THEN CAST(raise_error(concat('two client-assigned ids for resource ', "
+    "CAST(p.res_id AS STRING))) AS STRING) "
+    "WHEN l._n = 1 THEN concat(p.res_type, '/', coalesce(l._forced, '')) "
+    "ELSE concat(p.res_type, '/', CAST(p.res_id AS STRING)) END"
+)
+
+
 def deep_relation(spark: SparkSession, base_dir: str, source: DocumentSource | None = None) -> str:
     """Parsed versions with their reference string ``_reference``, as self-contained SQL.
 
@@ -352,13 +361,7 @@ def deep_relation(spark: SparkSession, base_dir: str, source: DocumentSource | N
     """
     src = source or resource_source(base_dir)
     lookup = parquet_relation(table_path(base_dir, "hfj_forced_id"))
-    reference = (
-        "CASE WHEN l._n > 1 THEN CAST(raise_error(concat('two client-assigned ids for resource ', "
-        "CAST(p.res_id AS STRING))) AS STRING) "
-        "WHEN l._n = 1 THEN concat(p.res_type, '/', coalesce(l._forced, '')) "
-        "ELSE concat(p.res_type, '/', CAST(p.res_id AS STRING)) END"
-    )
-    return (f"SELECT p.*, {reference} AS _reference FROM ({src.parsed_sql()}) p LEFT JOIN "
+    return (f"SELECT p.*, {REFERENCE} AS _reference FROM ({src.parsed_sql()}) p LEFT JOIN "
             f"(SELECT resource_pid, count(1) AS _n, first(forced_id) AS _forced FROM {lookup} GROUP BY resource_pid) l "
             f"ON p.res_id = l.resource_pid")
 

@@ -3,15 +3,16 @@
 Filters on a key inside a JSON document cannot reach the Parquet scan, so
 every row is parsed. Promoting the key to a real column and laying the table
 out on it lets partition pruning (``partition_by``) and bucket pruning
-(``bucket_by``) skip files and buckets instead.
+(``bucket_by``) skip files and buckets instead, and Bloom filters skip row
+groups that lack a looked-up value.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import get_text, parse, quote_ident
@@ -29,15 +30,24 @@ def with_promoted_keys(rows: DataFrame, doc: str, keys: Mapping[str, Sequence[st
                                for name, path in keys.items()])
 
 
+def with_bloom_filters(writer: DataFrameWriter, columns: Iterable[str]) -> DataFrameWriter:
+    """Have each row group store which values these columns may hold; a filter is made no larger than its values need."""
+    writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for column in columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    return writer
+
+
 def promote_json_keys(spark: SparkSession, rows: DataFrame, doc: str, keys: Mapping[str, Sequence[str]],
                       table: str | None = None, partition_by: str | None = None, bucket_by: str | None = None,
-                      buckets: int = 16) -> DataFrame:
+                      buckets: int = 16, lookups: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` with promoted key columns as a catalog table; return the table.
 
     ``partition_by`` gives one folder per value; ``bucket_by`` hashes rows
     into ``buckets`` files per partition, sorted on the key. Rows of one
     folder and bucket are brought together first, so each gets one file, or
-    several where Spark splits a large one. The table must not exist yet;
+    several where Spark splits a large one. The columns ``lookups``, and that of
+    ``bucket_by``, get Bloom filters. The table must not exist yet;
     without a name a new one is made for this run.
     """
     configure(spark)
@@ -52,7 +62,7 @@ def promote_json_keys(spark: SparkSession, rows: DataFrame, doc: str, keys: Mapp
         together.append("_bucket")
     if together:
         df = df.hint("rebalance", *together).drop("_bucket")
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = with_bloom_filters(df.write.mode("errorifexists").format("parquet"), {*lookups, bucket_by} - {None})
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if bucket_by:
