@@ -29,7 +29,9 @@ def refresh_from_feed(spark: SparkSession, feed: DataFrame, root: str, batches:
     pending = feed if lower is None else feed.where(F.col("server_version") > F.lit(lower))
     for upper in versioned.batch_bounds(pending, "server_version", batches):
         part = pending.where(F.col("server_version") <= F.lit(upper))
-        add_events(spark, root, part if lower is None else part.where(F.col("server_version") > F.lit(lower)), upper)
+        part = part if lower is None else part.where(F.col("server_version") > F.lit(lower))
+        # Copies go before the documents are parsed; brought together first, no task sorts a whole file.
+        add_events(spark, root, part.repartition("id").dropDuplicates(["id"]), upper)
         lower = upper
     tables = TypeTables.load(spark, root)
     tables.publish(spark)

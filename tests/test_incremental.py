@@ -37,6 +37,11 @@ def test_each_type_table_reads_its_own_events(spark, odd_dir):
     assert len(types) > 1 and all(type_tables.type_folder(*r.types) == r[type_tables.FOLDER] for r in types)
 
 
+def test_streamed_events_are_parsed_without_a_second_shuffle(spark, odd_dir):
+    events = type_tables.parsed_events(spark, spark.read.parquet(f"{odd_dir}/core_event.parquet"))
+    assert "Exchange" not in events._jdf.queryExecution().executedPlan().toString()
+
+
 def test_resumes_after_a_killed_write(spark, odd_dir, tmp_path, monkeypatch):
     feed, full = spark.read.parquet(f"{odd_dir}/core_event.parquet"), cells(C.event_type_views(spark, odd_dir))
     root, written = str(tmp_path / "tables"), []
