@@ -30,7 +30,7 @@ from ..operators import discover as D
 from ..operators import naming as N
 from ..operators.views import ViewColumn, WideView, keyed_cells, long_form, manifest_frame, publish_views
 from ..session import configure
-from ..sources.tables import COMMUNITY_REGULAR, PARSED, DocumentSource, client_source, event_source
+from ..sources.tables import COMMUNITY_REGULAR, PARSED, DocumentSource, client_source, copies_together, event_source
 
 DOC = PARSED
 CONTACT_VISIT = "Contact Visit"
@@ -361,7 +361,7 @@ def event_type_cells(spark: SparkSession, views: list[WideView], event: Document
         f"coalesce(transform(map_entries(_obs), kv -> {entry.format(s=quote_str('obs'))}), array()))"
     )
     relation = (f"SELECT id, any_value(_type) AS _type, any_value(entries) AS entries FROM (SELECT id, _type, "
-                f"{entries} AS entries FROM ({event_relation(replace(event, rows='all'), ('obs',))}) e) k GROUP BY id")
+                f"{entries} AS entries FROM ({event_relation(copies_together(spark, event), ('obs',))}) e) k GROUP BY id")
     return keyed_cells(spark, typed, relation, "id", "_type", "entries")
 
 

@@ -50,7 +50,8 @@ class DocumentSource:
 
     ``rows``: ``"all"`` keeps every row; ``"distinct"`` drops exact copies;
     ``"latest"`` keeps, per ``key``, the row with the greatest ``version``.
-    ``spread_to`` deals the rows out to that many tasks before they are parsed;
+    ``spread_to`` deals the rows out to that many tasks before they are parsed,
+    those of one ``spread_by`` value to the same task;
     it suits a few large files that cannot be split, and costs a shuffle.
     """
 
@@ -61,6 +62,7 @@ class DocumentSource:
     key: str | None = None
     version: str | None = None
     spread_to: int | None = None
+    spread_by: str | None = None
 
     def with_relation(self, relation: str) -> DocumentSource:
         return replace(self, relation=relation)
@@ -72,7 +74,8 @@ class DocumentSource:
     def rows_sql(self) -> str:
         cols = ", ".join(quote_ident(c) for c in self.columns)
         if self.rows == "all":
-            hint = f"/*+ REPARTITION({self.spread_to}) */ " if self.spread_to else ""
+            by = f", {quote_ident(self.spread_by)}" if self.spread_by else ""
+            hint = f"/*+ REPARTITION({self.spread_to}{by}) */ " if self.spread_to else ""
             return f"SELECT {hint}{cols} FROM {self.relation}"
         if self.rows == "distinct":
             return f"SELECT DISTINCT {cols} FROM {self.relation}"
@@ -122,6 +125,21 @@ class DocumentSource:
         return spark.sql(self.parsed_sql())
 
 
+# Document text that one task gets where copies are brought together.
+TASK_BYTES = 32 << 20
+
+
+def copies_together(spark: SparkSession, source: DocumentSource) -> DocumentSource:
+    """All rows of ``source``, those of one id in the same task.
+
+    Copies can then be dropped after parsing without another shuffle. The number of tasks follows
+    the size of the documents, so what one task sorts depends neither on file sizes nor on settings.
+    """
+    size = spark.sql(f"SELECT sum(octet_length({quote_ident(source.doc)})) FROM {source.relation}").first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + size // TASK_BYTES)
+    return replace(source, rows="all", spread_to=tasks, spread_by="id")
+
+
 # Regular columns of the tables the presets read, in output order.
 COMMUNITY_REGULAR = ("id", "date_deleted", "server_version")
 RESOURCE_REGULAR = (

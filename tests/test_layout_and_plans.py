@@ -57,6 +57,14 @@ def test_type_cells_read_events_once(spark, odd_dir):
     assert "BroadcastHashJoin" in plan
 
 
+def test_copies_meet_before_documents_are_parsed(spark, odd_dir):
+    """No task sorts the parsed documents of a whole file: below the shuffle, rows are only read."""
+    event = event_source(odd_dir)
+    built = C.build_views(spark, None, event, include=("types",))
+    plan = plan_of(C.event_type_cells(spark, built.views, event))
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(id"):]
+
+
 def test_rank_within_groups_matches_window(spark):
     df = spark.range(0, 5000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("g"),
