@@ -82,18 +82,10 @@ def _empty_sections() -> str:
     return "CAST(array() AS ARRAY<STRUCT<section: STRING, key: STRING>>)"
 
 
-def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: list | None = None,
-                    parts: tuple[str, ...] = ("top", "obs", "visit")) -> DataFrame:
-    """One pass over the events: ``(event_type, section, key, events)``.
-
-    ``parts`` names what to look for: ``top`` gives the section of top-level keys,
-    ``obs`` that of flattened observation keys, and ``visit`` the sections ``prev_cntcts``,
-    ``attention_f_facts`` and ``open_t_tasks`` of contact visits; ``rows`` gives one entry that every
-    event has. Only the asked-for maps are built. ``event_type`` is NULL for events without a string
-    type; those only count towards ``event_view``.
-    """
+def _event_entries(spark: SparkSession, source: DocumentSource, parts: tuple[str, ...]) -> DataFrame:
+    """``event_type, id, server_version, entries`` of every row of ``source``; for ``parts`` see ``event_catalogue``."""
     configure(spark)
-    rel = spark.sql(event_relation(replace(source, rows="all"), parts))
+    rel = spark.sql(event_relation(source, parts))
     visit = f"_type = {quote_str(CONTACT_VISIT)}"
     if parts == ("visit",):
         rel = rel.where(visit)
@@ -105,9 +97,29 @@ def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: lis
                  f"{D.section_keys(TASKS_SECTION, 'map_keys(_tasks)')}), {_empty_sections()})",
         ROWS: D.section_keys(ROWS, "array('')"),
     }
-    # Copies go before the keys are exploded: one small row per event is shuffled, and the counts combine early.
-    entries = (rel.selectExpr("_type AS event_type", "id", "server_version", f"concat({', '.join(map(sections.get, parts))}) AS entries")
-               .dropDuplicates(["id"]).selectExpr("event_type", "id", "server_version", "inline(entries)"))
+    return rel.selectExpr("_type AS event_type", "id", "server_version", f"concat({', '.join(map(sections.get, parts))}) AS entries")
+
+
+def event_keys(spark: SparkSession, source: DocumentSource, parts: tuple[str, ...]) -> DataFrame:
+    """The distinct ``(event_type, section, key)`` of ``event_catalogue``. Copies of events add none, so they need not be found."""
+    rows = _event_entries(spark, replace(source, rows="all"), parts)
+    return (rows.selectExpr("event_type", "explode_outer(entries) AS e").where("e IS NOT NULL")
+            .select("event_type", "e.section", "e.key").distinct())
+
+
+def event_catalogue(spark: SparkSession, source: DocumentSource, extra_aggs: list | None = None,
+                    parts: tuple[str, ...] = ("top", "obs", "visit")) -> DataFrame:
+    """One pass over the events: ``(event_type, section, key, events)``.
+
+    ``parts`` names what to look for: ``top`` gives the section of top-level keys,
+    ``obs`` that of flattened observation keys, and ``visit`` the sections ``prev_cntcts``,
+    ``attention_f_facts`` and ``open_t_tasks`` of contact visits; ``rows`` gives one entry that every
+    event has. Only the asked-for maps are built. ``event_type`` is NULL for events without a string
+    type; those only count towards ``event_view``.
+    """
+    # Copies go before the keys are exploded.
+    entries = (_event_entries(spark, copies_together(spark, source), parts).dropDuplicates(["id"])
+               .selectExpr("event_type", "id", "server_version", "inline(entries)"))
     aggs = [F.count(F.lit(1)).alias("events")] + list(extra_aggs or [])
     return entries.groupBy("event_type", "section", "key").agg(*aggs)
 
@@ -290,7 +302,7 @@ def build_views(spark: SparkSession, client: DocumentSource | None, event: Docum
         clients = _collect(client_catalogue(spark, client).select("section", "key"))
     if event is not None and ({"flat", "types", "visit"} & set(include)):
         parts = ("top", *(part for part, view in (("obs", "types"), ("visit", "visit")) if view in include))
-        events = _collect(event_catalogue(spark, event, parts=parts).select("event_type", "section", "key"))
+        events = _collect(event_keys(spark, event, parts))
     return views_of_keys(spark, client, event, clients, events, include)
 
 

@@ -65,6 +65,15 @@ def test_copies_meet_before_documents_are_parsed(spark, odd_dir):
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(id"):]
 
 
+def test_keys_of_views_move_no_documents(spark, odd_dir):
+    event = event_source(odd_dir)
+    assert "hashpartitioning(id" not in plan_of(C.event_keys(spark, event, ("top", "obs")))
+    plan = plan_of(C.event_catalogue(spark, event, parts=("top", "obs")))
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(id"):]
+    keys = [C.event_keys(spark, event, ("top", "obs")), C.event_catalogue(spark, event, parts=("top", "obs")).drop("events")]
+    assert sorted(map(str, keys[0].collect())) == sorted(map(str, keys[1].collect()))
+
+
 def test_rank_within_groups_matches_window(spark):
     df = spark.range(0, 5000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("g"),
