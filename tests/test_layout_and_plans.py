@@ -57,21 +57,36 @@ def test_type_cells_read_events_once(spark, odd_dir):
     assert "BroadcastHashJoin" in plan
 
 
-def test_copies_meet_before_documents_are_parsed(spark, odd_dir):
-    """No task sorts the parsed documents of a whole file: below the shuffle, rows are only read."""
-    event = event_source(odd_dir)
-    built = C.build_views(spark, None, event, include=("types",))
-    plan = plan_of(C.event_type_cells(spark, built.views, event))
-    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(id"):]
+def copied_events(spark, folder):
+    """A source of events made up for the tests; the first is stored twice."""
+    rows = [(i, None, i, '{"eventType":"A","k%d":1,"obs":[{"formSubmissionField":"f","v":2}]}' % i) for i in (1, 1, 2)]
+    spark.createDataFrame(rows, "id long, date_deleted timestamp, server_version long, json string").write.parquet(
+        f"{folder}/core_event.parquet")
+    return event_source(str(folder))
 
 
-def test_keys_of_views_move_no_documents(spark, odd_dir):
-    event = event_source(odd_dir)
-    assert "hashpartitioning(id" not in plan_of(C.event_keys(spark, event, ("top", "obs")))
-    plan = plan_of(C.event_catalogue(spark, event, parts=("top", "obs")))
-    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(id"):]
-    keys = [C.event_keys(spark, event, ("top", "obs")), C.event_catalogue(spark, event, parts=("top", "obs")).drop("events")]
-    assert sorted(map(str, keys[0].collect())) == sorted(map(str, keys[1].collect()))
+def below_shuffle_by_id(df) -> str:
+    plan = plan_of(df)
+    return plan[plan.index("Exchange hashpartitioning(id"):]
+
+
+def test_copies_meet_before_documents_are_parsed(spark, tmp_path):
+    """No task sorts the parsed documents of a whole file: below the shuffle, rows are only read."""
+    event = copied_events(spark, tmp_path)
+    cells = C.event_type_cells(spark, C.build_views(spark, None, event, include=("types",)).views, event)
+    assert "Aggregate" not in below_shuffle_by_id(cells)
+    assert sorted((r.id, r.key) for r in cells.collect()) == [
+        (1, "eventType"), (1, "k1"), (1, "obs.f.v"), (2, "eventType"), (2, "k2"), (2, "obs.f.v")]
+
+
+def test_keys_of_views_move_no_documents(spark, tmp_path):
+    event, parts = copied_events(spark, tmp_path), ("top", "obs")
+    keys, counted = C.event_keys(spark, event, parts), C.event_catalogue(spark, event, parts=parts)
+    assert "hashpartitioning(id" not in plan_of(keys)
+    assert "Aggregate" not in below_shuffle_by_id(counted)
+    want = {("top", "eventType"): 2, ("top", "obs"): 2, ("top", "k1"): 1, ("top", "k2"): 1, ("obs", "obs.f.v"): 2}
+    assert {(r.section, r.key): r.events for r in counted.collect()} == want
+    assert sorted((r.section, r.key) for r in keys.collect()) == sorted(want)
 
 
 def test_rank_within_groups_matches_window(spark):
