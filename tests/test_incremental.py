@@ -31,14 +31,21 @@ def test_incremental_refresh_matches_full_build(spark, odd_dir, tmp_path):
     assert versioned.committed(spark, store) == before
 
 
-def test_each_type_table_reads_its_own_events(spark, odd_dir):
-    events = type_tables.parsed_by_type(spark, spark.read.parquet(f"{odd_dir}/core_event.parquet"))
-    types = events.groupBy(type_tables.FOLDER).agg(F.collect_set("_type").alias("types")).collect()
-    assert len(types) > 1 and all(type_tables.type_folder(*r.types) == r[type_tables.FOLDER] for r in types)
+def made_up_events(spark):
+    """Events made up for the tests: two types and one event without a type."""
+    texts = ['{"eventType":"A","a":1}', '{"eventType":"B","b":2}', '{"eventType":"A","c":3}', '{"d":4}']
+    return spark.createDataFrame([(i, None, i, text) for i, text in enumerate(texts)],
+                                 "id long, date_deleted timestamp, server_version long, json string")
 
 
-def test_streamed_events_are_parsed_without_a_second_shuffle(spark, odd_dir):
-    events = type_tables.parsed_events(spark, spark.read.parquet(f"{odd_dir}/core_event.parquet"))
+def test_each_type_table_reads_its_own_events(spark):
+    events = type_tables.parsed_by_type(spark, made_up_events(spark))
+    ids = {r[type_tables.FOLDER]: sorted(r.ids) for r in events.groupBy(type_tables.FOLDER).agg(F.collect_list("id").alias("ids")).collect()}
+    assert ids == {type_tables.type_folder("A"): [0, 2], type_tables.type_folder("B"): [1]}
+
+
+def test_streamed_events_are_parsed_without_a_second_shuffle(spark):
+    events = type_tables.parsed_events(spark, made_up_events(spark))
     assert "Exchange" not in events._jdf.queryExecution().executedPlan().toString()
 
 
